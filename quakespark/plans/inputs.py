@@ -77,3 +77,79 @@ def clean(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_flagged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parsed messages with ``is_clean``, the batch ETL's keep-or-drop decision."""
     return parsed(spark, source_dir).withColumn("is_clean", F.coalesce(is_clean(), F.lit(False)))
+
+
+# Reference SQL (DuckDB dialect) for the parsed and clean events, used to test the
+# jobs above.  ``PARSED_EVENTS_CTES`` reads table ``quake_log`` and defines ``parsed``
+# (one row per message, fields null when absent or of the wrong JSON type);
+# ``CLEAN_EVENTS_CTES`` adds ``clean``.
+def _json_field(name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    if kind == "text":
+        test, value = f"json_type(v, {path}) = 'VARCHAR'", f"json_extract_string(v, {path})"
+    elif kind == "double":
+        test = f"json_type(v, {path}) IN ('DOUBLE', 'UBIGINT', 'BIGINT')"
+        value = f"CAST(json_extract(v, {path}) AS DOUBLE)"
+    else:
+        test = f"json_type(v, {path}) IN ('UBIGINT', 'BIGINT')"
+        value = f"CAST(json_extract(v, {path}) AS {'BIGINT' if kind == 'bigint' else 'INTEGER'})"
+    return f"CASE WHEN {test} THEN {value} END AS {name}"
+
+
+_PARSED_KINDS = [
+    ("event_id", "text"), ("mag", "double"), ("place", "text"), ("time_ms", "bigint"),
+    ("time_iso", "text"), ("latitude", "double"), ("longitude", "double"), ("depth_km", "double"),
+    ("gap", "double"), ("rms", "double"), ("nst", "int"), ("sig", "int"), ("net", "text"),
+    ("mag_type", "text"), ("event_type", "text"), ("alert", "text"), ("tsunami", "int"),
+    ("ingested_at", "text"),
+]
+
+PARSED_EVENTS_CTES = (
+    """raw_log AS (
+  SELECT "offset", "partition", "timestamp", key, value, TRY(decode(value)) AS v FROM quake_log
+),
+object_log AS (
+  SELECT "offset", "partition", "timestamp", key, value,
+    CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE FALSE END AS is_object, v AS text
+  FROM raw_log
+),
+parsed AS (
+  SELECT "offset", "partition", "timestamp", key, value, is_object,
+    """
+    + ",\n    ".join(_json_field(n, k) for n, k in _PARSED_KINDS)
+    + """
+  FROM (SELECT *, CASE WHEN is_object THEN text END AS v FROM object_log)
+)"""
+)
+
+CLEAN_EVENTS_CTES = (
+    PARSED_EVENTS_CTES
+    + """,
+clean AS (
+  SELECT event_id, mag, depth_km, latitude, longitude,
+    CASE WHEN depth_km < 70 THEN 'shallow' WHEN depth_km < 300 THEN 'intermediate' ELSE 'deep' END AS depth_band,
+    CASE WHEN mag < 2.5 THEN 'micro' WHEN mag < 4 THEN 'minor' WHEN mag < 5 THEN 'light'
+         WHEN mag < 6 THEN 'moderate' WHEN mag < 7 THEN 'strong' ELSE 'major' END AS mag_class,
+    COALESCE(gap, 180) AS gap, COALESCE(rms, 0) AS rms, COALESCE(nst, 0) AS nst, sig,
+    COALESCE(tsunami, 0) AS tsunami_flag, COALESCE(net, 'unknown') AS net, time_iso,
+    "offset", "partition", "timestamp"
+  FROM parsed
+  WHERE event_type = 'earthquake' AND mag IS NOT NULL AND latitude IS NOT NULL
+    AND longitude IS NOT NULL AND depth_km IS NOT NULL
+)"""
+)
+
+# Rounding half up as the jobs do it: fix to nine decimals first.
+def round_sql(expr: str, places: int) -> str:
+    return f"CAST(ROUND(CAST({expr} AS DECIMAL(28,9)), {places}) AS DOUBLE)"
+
+
+CLEAN_EVENTS_SQL = f"""WITH {CLEAN_EVENTS_CTES}
+SELECT event_id, mag, depth_km, latitude, longitude, depth_band, mag_class, gap, rms, nst, sig,
+       tsunami_flag, net, time_iso
+FROM clean"""
+
+PARSE_EVENTS_SQL = f"""WITH {PARSED_EVENTS_CTES}
+SELECT "offset", event_id, mag, place, time_ms, time_iso, latitude, longitude, depth_km, gap, rms,
+       nst, sig, net, mag_type, event_type, alert, tsunami, ingested_at
+FROM parsed"""
