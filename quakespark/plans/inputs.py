@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quakespark.config import output_dir, use_utc
 from quakespark.functions import is_json_object, utf8
 from quakespark.operators.clean import clean_events, is_clean
 from quakespark.operators.parse import parse_events
-from quakespark.schemas import CLEAN_SCHEMA, EVENT_STORE_SCHEMA, SNAPSHOT_SCHEMA, WAVEFORM_SCHEMA
+from quakespark.schemas import (
+    ARRIVAL_ORDER,
+    CLEAN_SCHEMA,
+    EVENT_STORE_SCHEMA,
+    LOG_SCHEMA,
+    SNAPSHOT_SCHEMA,
+    WAVEFORM_SCHEMA,
+)
 from quakespark.sources.log import read_log
 from quakespark.sources.store import materialize, read_dataset, write_dataset
 
 
+CLEAN_WITH_ARRIVAL_SCHEMA = StructType(CLEAN_SCHEMA.fields + [LOG_SCHEMA[c] for c in ARRIVAL_ORDER])
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -56,13 +67,26 @@ def clean_path(spark: SparkSession, source_dir: str) -> str:
     return output_dir(spark, source_dir, "clean_events")
 
 
+def _clean_dataset_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    # The dataset also records each row's arrival (timestamp, partition, offset),
+    # which the keyed-table loads use as the row version; readers of the fixed
+    # 14-column schema do not see it.
+    return clean_from_log(spark, source_dir, keep=tuple(ARRIVAL_ORDER))
+
+
 def write_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch ETL: parse the whole log, clean it, replace the clean events dataset, read it back."""
     path = clean_path(spark, source_dir)
-    write_dataset(clean_from_log(spark, source_dir), path)
+    write_dataset(_clean_dataset_rows(spark, source_dir), path)
     return read_dataset(spark, path, CLEAN_SCHEMA)
 
 
+def clean_with_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean events with the arrival order of the message each row came from."""
+    clean(spark, source_dir)
+    return read_dataset(spark, clean_path(spark, source_dir), CLEAN_WITH_ARRIVAL_SCHEMA)
+
+
 def clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clean events dataset with its fixed schema, written by the ETL if not there yet.
 
@@ -70,7 +94,7 @@ def clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     use_utc(spark)
     return materialize(
-        spark, clean_path(spark, source_dir), lambda: clean_from_log(spark, source_dir), CLEAN_SCHEMA
+        spark, clean_path(spark, source_dir), lambda: _clean_dataset_rows(spark, source_dir), CLEAN_SCHEMA
     )
 
 

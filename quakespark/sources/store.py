@@ -120,14 +120,18 @@ def upsert(
     below every new row.
     """
     new = rows.withColumn(_VERSION, F.struct(F.lit(1).alias("_rank"), *[F.col(c) for c in version]))
-    new = new.drop(*version)
-    cols = [c for c in new.columns]
+    cols = list(new.columns)
     exists = is_complete(spark, path)
     if exists:
         stored = spark.read.parquet(path).select(*cols)
     elif base is not None:
-        null_version = F.struct(F.lit(0).alias("_rank"), *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in version])
-        stored = base.withColumn(_VERSION, null_version).select(*cols)
+        seeded = base.select(
+            *[F.col(c) if c in base.columns else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns]
+        )
+        null_version = F.struct(
+            F.lit(0).alias("_rank"), *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in version]
+        )
+        stored = seeded.withColumn(_VERSION, null_version).select(*cols)
     else:
         stored = None
 
