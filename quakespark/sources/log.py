@@ -44,10 +44,20 @@ def read_kafka_log(
 def read_log_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Unbounded read of a log kept as Parquet files: each new file is new input."""
+    """Unbounded read of a log kept as Parquet files: each new file is new input.
+
+    ``path`` is a folder of log files, or a single file (then its folder is
+    watched for that file name only).
+    """
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        reader = reader.option("pathGlobFilter", hpath.getName())
+        path = hpath.getParent().toString()
     return reader.parquet(path)
 
 
