@@ -10,7 +10,7 @@ from quakespark.functions import utf8
 from quakespark.operators import feed, waveform
 from quakespark.plans import inputs
 from quakespark.sources.log import write_log
-from quakespark.sources.store import table_rows, upsert
+from quakespark.sources.store import read_dataset, table_rows, upsert, write_dataset
 
 LOG_TOPIC = "seismic-events"
 # Clock of the waveform store's retention check.
@@ -53,7 +53,9 @@ def publish_feed_log(spark: SparkSession, source_dir: str) -> DataFrame:
     bytes) and returned with their snapshot and position.
     """
     _, published = _published(spark, source_dir)
-    messages = feed.wire_message(published)
+    path = output_dir(spark, source_dir, "published_messages")
+    write_dataset(feed.wire_message(published), path)
+    messages = read_dataset(spark, path)
     write_log(messages, output_dir(spark, source_dir, "published_log"), LOG_TOPIC)
     return messages
 

@@ -15,6 +15,7 @@ from quakespark.schemas import (
     CLEAN_SCHEMA,
     EVENT_STORE_SCHEMA,
     LOG_SCHEMA,
+    PARSED_SCHEMA,
     SNAPSHOT_SCHEMA,
     WAVEFORM_SCHEMA,
 )
@@ -23,6 +24,7 @@ from quakespark.sources.store import materialize, read_dataset, write_dataset
 
 
 CLEAN_WITH_ARRIVAL_SCHEMA = StructType(CLEAN_SCHEMA.fields + [LOG_SCHEMA[c] for c in ARRIVAL_ORDER])
+PARSED_LOG_SCHEMA = StructType([LOG_SCHEMA[c] for c in ("offset", "partition", "timestamp")] + PARSED_SCHEMA.fields)
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -49,13 +51,39 @@ def event_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(EVENT_STORE_SCHEMA).parquet(table_path(source_dir, "event_store"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cores when a scan yields fewer partitions than there are cores.
+
+    JSON parsing is CPU-bound; a log of a few large files would otherwise
+    be parsed by a few tasks.  A log of many files already has enough
+    partitions and is left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def parse_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every log message parsed with the wire schema (computed from the raw log)."""
+    return parse_events(spread(log(spark, source_dir)))
+
+
 def parsed(spark: SparkSession, source_dir: str, with_object_flag: bool = False) -> DataFrame:
-    """Every log message parsed with the wire schema, keyed by offset, with its arrival order."""
-    rows = log(spark, source_dir)
+    """Every log message parsed with the wire schema, keyed by offset, with its arrival order.
+
+    The JSON is parsed once per input: the parsed log is kept as a
+    columnar dataset that later jobs scan with column pruning.
+    ``with_object_flag`` adds ``is_object`` (whether the message is a JSON
+    object), computed from the raw log.
+    """
     if with_object_flag:
-        rows = rows.withColumn("is_object", is_json_object(utf8("value")))
+        rows = spread(log(spark, source_dir)).withColumn("is_object", is_json_object(utf8("value")))
         return parse_events(rows, keep=("offset", "partition", "timestamp", "is_object"))
-    return parse_events(rows)
+    use_utc(spark)
+    return materialize(
+        spark, output_dir(spark, source_dir, "parsed_log"), lambda: parse_log(spark, source_dir), PARSED_LOG_SCHEMA
+    )
 
 
 def clean_from_log(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -12,7 +12,15 @@ from quakespark.models import magnitude as mm
 from quakespark.plans import inputs, log_jobs
 from quakespark.plans.inputs import CLEAN_EVENTS_CTES
 from quakespark.schemas import ARRIVAL_ORDER, PREDICTION_FIELDS, PREDICTION_KEY
-from quakespark.sources.store import is_complete, path_exists, read_dataset, table_rows, upsert, write_dataset
+from quakespark.sources.store import (
+    is_complete,
+    materialize,
+    path_exists,
+    read_dataset,
+    table_rows,
+    upsert,
+    write_dataset,
+)
 
 _log = logging.getLogger(__name__)
 # Fixed clock of the stand-in prediction rows.
@@ -38,9 +46,17 @@ def standardized_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_input(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deduplicated clean events (first arrival per id) with the label and regression features."""
-    rows = log_jobs.dedup_clean(spark, source_dir)
-    return mm.regression_features(rows, keep=("depth_band",))
+    """Deduplicated clean events (first arrival per id) with the label, regression features and split side.
+
+    Kept as a dataset per input, so that fitting, scoring and the split
+    sizes scan it instead of deduplicating the log again.
+    """
+
+    def build() -> DataFrame:
+        rows = mm.regression_features(log_jobs.dedup_clean(spark, source_dir), keep=("depth_band",))
+        return rows.withColumn("side", mm.side())
+
+    return materialize(spark, output_dir(spark, source_dir, "model_input"), build)
 
 
 def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +67,7 @@ def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def magnitude_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on the train side, save the model, upsert test predictions by event id and return them."""
     paths = _paths(spark, source_dir)
-    rows = model_input(spark, source_dir).withColumn("side", mm.side())
+    rows = model_input(spark, source_dir)
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     model = mm.fit_magnitude_model(train)
@@ -102,7 +118,7 @@ def model_reload_scoring(spark: SparkSession, source_dir: str, n: int = RELOAD_R
     """Load the stored model and score the ``n`` model-input rows with the smallest event ids."""
     paths = ensure_trained(spark, source_dir)
     model = mm.load_model(paths["model"])
-    sample = model_input(spark, source_dir).orderBy("event_id").limit(n)
+    sample = model_input(spark, source_dir).drop("side").orderBy("event_id").limit(n)
     return model.transform(sample).select("event_id", "prediction")
 
 

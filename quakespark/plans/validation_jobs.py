@@ -64,7 +64,7 @@ def validation_report(spark: SparkSession, source_dir: str, run_missing: bool =
 
     def reload_rows() -> int:
         model = mm.load_model(paths["model"])
-        sample = model_jobs.model_input(spark, source_dir).orderBy("event_id").limit(RELOAD_ROWS)
+        sample = model_jobs.model_input(spark, source_dir).drop("side").orderBy("event_id").limit(RELOAD_ROWS)
         return row_count(model.transform(sample).select("event_id", "prediction"))
 
     timed = clean.where(F.col("time_iso").isNotNull() & (F.col("time_iso") != ""))

@@ -22,9 +22,8 @@ def json_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def export_log_json(log: DataFrame, path: str) -> dict[str, int]:
-    """Write one JSON line per valid message to a JSON Lines dataset; return lines written and skipped."""
-    lines = json_lines(log)
+def export_log_json(lines: DataFrame, path: str) -> dict[str, int]:
+    """Write the lines of :func:`json_lines` as a JSON Lines dataset; return lines written and skipped."""
     lines.where("ok").select("line").write.mode("overwrite").text(path)
     counts = lines.agg(F.count_if("ok").alias("written"), F.count_if(~F.col("ok")).alias("skipped")).first()
     return {"written": int(counts["written"]), "skipped": int(counts["skipped"])}

@@ -42,11 +42,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def _laid_out(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their folder before a partitioned write.
+
+    Without it every task writes a file into every folder it has rows
+    for.  The rebalance hint co-locates each folder's rows while letting
+    adaptive execution split a folder that is much larger than the others.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_dataset(
     df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
     """Replace a dataset with ``df``."""
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = _laid_out(df, partition_by).write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -135,9 +145,24 @@ def upsert(
     else:
         stored = None
 
-    if stored is not None and partition_by and exists:
-        touched = new.select(*partition_by).distinct()
-        stored = stored.join(F.broadcast(touched), list(partition_by), "left_semi")
+    if exists:
+        if partition_by:
+            touched = new.select(*partition_by).distinct()
+            stored = stored.join(F.broadcast(touched), list(partition_by), "left_semi")
+        # Only a row that beats the stored version of its key changes the
+        # table: a replayed batch ends here without rewriting any file.
+        new = latest_per_key(new, key, [_VERSION]).select(*cols)
+        current = stored.select(*key, F.col(_VERSION).alias("_stored"))
+        new = (
+            new.join(current, list(key), "left_outer")
+            .where(F.col("_stored").isNull() | (F.col("_stored") < F.col(_VERSION)))
+            .select(*cols)
+        )
+        if new.isEmpty():
+            return spark.read.parquet(path)
+        if partition_by:
+            touched = new.select(*partition_by).distinct()
+            stored = stored.join(F.broadcast(touched), list(partition_by), "left_semi")
 
     merged = new if stored is None else stored.unionByName(new)
     merged = latest_per_key(merged, key, [_VERSION]).select(*cols)
@@ -148,7 +173,7 @@ def upsert(
         staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
         write_dataset(merged, staging, partition_by=partition_by)
         staged = spark.read.parquet(staging).select(*cols)
-        writer = staged.write.mode("overwrite")
+        writer = _laid_out(staged, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
