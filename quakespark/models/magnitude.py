@@ -50,22 +50,36 @@ def side(event_id: Column | str = "event_id", test_fraction: float = TEST_FRACTI
     return F.when(bucket < int(round(test_fraction * 10_000)), F.lit("test")).otherwise(F.lit("train"))
 
 
-def magnitude_pipeline(num_trees: int = 100, max_depth: int = 8, seed: int = SEED) -> Pipeline:
-    """Assembler, standard scaler (fitted on training rows) and random forest regressor."""
+def magnitude_pipeline(
+    num_trees: int = 100, max_depth: int = 8, seed: int = SEED, max_memory_mb: int = 1024
+) -> Pipeline:
+    """Assembler, standard scaler (fitted on training rows) and random forest regressor.
+
+    ``max_memory_mb`` bounds the split statistics gathered per pass; a
+    larger budget grows more tree nodes per pass over the data without
+    changing the fitted trees.
+    """
     return Pipeline(
         stages=[
             assembler(),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             RandomForestRegressor(
                 featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-                numTrees=num_trees, maxDepth=max_depth, seed=seed,
+                numTrees=num_trees, maxDepth=max_depth, seed=seed, maxMemoryInMB=max_memory_mb,
             ),
         ]
     )
 
 
 def fit_magnitude_model(train: DataFrame, **params) -> PipelineModel:
-    """Fit the pipeline; the training rows are cached for the forest's repeated passes."""
+    """Fit the pipeline; the training rows are cached for the forest's repeated passes.
+
+    Training rows held in fewer partitions than there are cores are spread
+    first, so every core works on each pass.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
     cached = train.persist()
     try:
         return magnitude_pipeline(**params).fit(cached)

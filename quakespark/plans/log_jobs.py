@@ -64,13 +64,17 @@ def unparsable_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedup_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     """First arrival of each event id: its offset, append time and magnitude."""
-    first = dedup.first_arrival(inputs.parsed(spark, source_dir))
-    return first.select("event_id", "offset", "timestamp", "mag")
+    # Only the needed columns enter the aggregate's packed row.
+    candidates = inputs.parsed(spark, source_dir).select("event_id", "offset", "partition", "timestamp", "mag")
+    return dedup.first_arrival(candidates).select("event_id", "offset", "timestamp", "mag")
 
 
 def dedup_clean(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean rules applied to the first arrival of each event id only."""
-    return clean_events(dedup.first_arrival(inputs.parsed(spark, source_dir)), keep=keep)
+    needed = ["event_id", "offset", "partition", "timestamp", "mag", "latitude", "longitude", "depth_km", "gap",
+              "rms", "nst", "sig", "net", "event_type", "tsunami", "time_iso"]
+    candidates = inputs.parsed(spark, source_dir).select(*needed)
+    return clean_events(dedup.first_arrival(candidates), keep=keep)
 
 
 def dedup_clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
