@@ -39,3 +39,29 @@ def revised_events(parsed: DataFrame) -> DataFrame:
 def approx_distinct_events(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct event ids per network (HyperLogLog++, relative error about ``rsd``)."""
     return clean.groupBy("net").agg(F.approx_count_distinct("event_id", rsd).alias("approx_events"))
+
+
+def revision_lag(parsed: DataFrame) -> DataFrame:
+    """Events whose magnitude was revised: first and last arrival with a magnitude, lag and change.
+
+    ``lag_hours`` runs from the first to the last message carrying a
+    magnitude; ``mag_change`` is the last published value minus the first.
+    """
+    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    per_event = (
+        parsed.where(F.col("event_id").isNotNull() & F.col("mag").isNotNull())
+        .groupBy("event_id")
+        .agg(
+            F.count_distinct("mag").alias("distinct_mags"),
+            F.min("timestamp").alias("first_at"),
+            F.max("timestamp").alias("last_at"),
+            F.min_by("mag", arrival).alias("first_mag"),
+            F.max_by("mag", arrival).alias("last_mag"),
+        )
+        .where(F.col("distinct_mags") >= 2)
+    )
+    lag = (F.unix_micros("last_at") - F.unix_micros("first_at")) / F.lit(3_600_000_000.0)
+    return per_event.select(
+        "event_id", "first_at", "last_at", lag.alias("lag_hours"), "first_mag", "last_mag",
+        (F.col("last_mag") - F.col("first_mag")).alias("mag_change"),
+    )

@@ -35,3 +35,29 @@ def waveform_rows(samples: DataFrame, as_of: str | Column, ttl_days: int = TTL_D
     )
     newest = latest_per_key(keyed, ["row_key"], ["received_at", "packet_id"])
     return newest.select("row_key", "amplitude", "meta", "quality", "received_at", "packet_id")
+
+
+def station_quality(samples: DataFrame, as_of: str | Column, ttl_days: int = TTL_DAYS) -> DataFrame:
+    """Per station and sample day, over the newest live version of each packet key.
+
+    Packets, mean signal-to-noise ratio and completeness (nulls ignored),
+    total gap count and the number of packets with a missing channel.
+    """
+    cutoff = (F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of) - F.expr(f"INTERVAL {ttl_days} DAYS")
+    live = samples.where(F.col("received_at") > cutoff).select(
+        row_key().alias("row_key"), "received_at", "packet_id", "station_id", "timestamp_ms",
+        "snr", "completeness_pct", "gaps_count",
+        (F.col("bhz").isNull() | F.col("bhn").isNull() | F.col("bhe").isNull()).alias("missing_channel"),
+    )
+    newest = latest_per_key(live.where(F.col("row_key").isNotNull()), ["row_key"], ["received_at", "packet_id"])
+    return (
+        newest.withColumn("sample_date", F.to_date(F.timestamp_millis("timestamp_ms")))
+        .groupBy("station_id", "sample_date")
+        .agg(
+            F.count(F.lit(1)).alias("packets"),
+            F.avg("snr").alias("mean_snr"),
+            F.avg("completeness_pct").alias("mean_completeness_pct"),
+            F.sum("gaps_count").cast("bigint").alias("gaps"),
+            F.count_if("missing_channel").alias("packets_missing_channel"),
+        )
+    )

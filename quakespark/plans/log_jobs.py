@@ -134,16 +134,21 @@ first_arrival AS (
 DEDUP_FIRST_SEEN_SQL = f"""WITH {_FIRST_ARRIVAL_CTES}
 SELECT event_id, "offset", "timestamp", mag FROM first_arrival"""
 
-DEDUP_CLEAN_EVENTS_SQL = f"""WITH {_FIRST_ARRIVAL_CTES}
-SELECT event_id, mag, depth_km, latitude, longitude,
-  CASE WHEN depth_km < 70 THEN 'shallow' WHEN depth_km < 300 THEN 'intermediate' ELSE 'deep' END AS depth_band,
-  CASE WHEN mag < 2.5 THEN 'micro' WHEN mag < 4 THEN 'minor' WHEN mag < 5 THEN 'light'
-       WHEN mag < 6 THEN 'moderate' WHEN mag < 7 THEN 'strong' ELSE 'major' END AS mag_class,
-  COALESCE(gap, 180) AS gap, COALESCE(rms, 0) AS rms, COALESCE(nst, 0) AS nst, sig,
-  COALESCE(tsunami, 0) AS tsunami_flag, COALESCE(net, 'unknown') AS net, time_iso
-FROM first_arrival
-WHERE event_type = 'earthquake' AND mag IS NOT NULL AND latitude IS NOT NULL
-  AND longitude IS NOT NULL AND depth_km IS NOT NULL"""
+DEDUP_CLEAN_CTES = f"""{_FIRST_ARRIVAL_CTES},
+dedup_clean AS (
+  SELECT event_id, mag, depth_km, latitude, longitude,
+    CASE WHEN depth_km < 70 THEN 'shallow' WHEN depth_km < 300 THEN 'intermediate' ELSE 'deep' END AS depth_band,
+    CASE WHEN mag < 2.5 THEN 'micro' WHEN mag < 4 THEN 'minor' WHEN mag < 5 THEN 'light'
+         WHEN mag < 6 THEN 'moderate' WHEN mag < 7 THEN 'strong' ELSE 'major' END AS mag_class,
+    COALESCE(gap, 180) AS gap, COALESCE(rms, 0) AS rms, COALESCE(nst, 0) AS nst, sig,
+    COALESCE(tsunami, 0) AS tsunami_flag, COALESCE(net, 'unknown') AS net, time_iso
+  FROM first_arrival
+  WHERE event_type = 'earthquake' AND mag IS NOT NULL AND latitude IS NOT NULL
+    AND longitude IS NOT NULL AND depth_km IS NOT NULL
+)"""
+
+DEDUP_CLEAN_EVENTS_SQL = f"""WITH {DEDUP_CLEAN_CTES}
+SELECT * FROM dedup_clean"""
 
 REPUBLISH_PROFILE_SQL = f"""WITH {PARSED_EVENTS_CTES},
 c AS (SELECT event_id, count(*) AS copies FROM parsed WHERE event_id IS NOT NULL GROUP BY event_id)
