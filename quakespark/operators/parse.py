@@ -5,10 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
+
 from quakespark.functions import is_json_object, utf8
 from quakespark.schemas import PARSED_FIELDS, PARSED_SCHEMA
 
 ENVELOPE = ["offset", "partition", "timestamp"]
+_TEXT_FIELDS = {f.name for f in PARSED_SCHEMA.fields if isinstance(f.dataType, StringType)}
+# Text fields are read as variants so that their JSON type can be checked: Spark's
+# JSON reader would otherwise turn a number or boolean into its text.
+_READ_SCHEMA = StructType(
+    [StructField(f.name, VariantType() if f.name in _TEXT_FIELDS else f.dataType, True) for f in PARSED_SCHEMA.fields]
+)
+
+
+def _typed(name: str):
+    c = F.col(f"_e.{name}")
+    if name in _TEXT_FIELDS:
+        return F.when(F.schema_of_variant(c) == F.lit("STRING"), F.variant_get(c, "$", "string"))
+    return c
 
 
 def parse_events(log: DataFrame, keep: tuple[str, ...] = ("offset", "partition", "timestamp")) -> DataFrame:
@@ -21,8 +36,8 @@ def parse_events(log: DataFrame, keep: tuple[str, ...] = ("offset", "partition",
     The schema is fixed, never inferred.  ``keep`` names envelope columns
     carried along (arrival order is timestamp, partition, offset).
     """
-    parsed = F.from_json(utf8("value"), PARSED_SCHEMA)
-    return log.select(*keep, parsed.alias("_e")).select(*keep, *[F.col(f"_e.{f}").alias(f) for f in PARSED_FIELDS])
+    parsed = F.from_json(utf8("value"), _READ_SCHEMA)
+    return log.select(*keep, parsed.alias("_e")).select(*keep, *[_typed(f).alias(f) for f in PARSED_FIELDS])
 
 
 def peek_fields(log: DataFrame) -> DataFrame:

@@ -65,3 +65,24 @@ def test_export_lines_round_trip(spark):
     for offset, text in valid:
         assert "\n" not in lines[offset]
         assert json.loads(lines[offset]) == json.loads(text)
+
+
+def test_parse_rules_on_hand_written_messages(spark):
+    from quakespark.operators.parse import parse_events
+    from quakespark.schemas import LOG_SCHEMA
+
+    # Made-up messages: mistyped fields, non-objects, case-sensitive names, padding.
+    values = [
+        '{"event_id": "a1", "mag": 2.5, "nst": 3, "place": " x "}',
+        '{"event_id": 12, "mag": "2.3", "nst": 3.5, "place": true, "gap": 20}',
+        '[]', 'null', '', '{bad', '{"Event_ID": "up", "mag": 1e2}', None,
+        '  {"event_id": "pad", "net": "ab"}  ',
+    ]
+    rows = [(None, v.encode() if v is not None else None, "t", 0, i, None) for i, v in enumerate(values)]
+    got = {r["offset"]: r for r in parse_events(spark.createDataFrame(rows, LOG_SCHEMA)).collect()}
+    assert (got[0]["event_id"], got[0]["mag"], got[0]["nst"], got[0]["place"]) == ("a1", 2.5, 3, " x ")
+    assert (got[1]["event_id"], got[1]["mag"], got[1]["nst"], got[1]["place"], got[1]["gap"]) == (None, None, None, None, 20.0)
+    for i in (2, 3, 4, 5, 7):
+        assert all(got[i][f] is None for f in ("event_id", "mag", "place", "net")), i
+    assert got[6]["event_id"] is None and got[6]["mag"] == 100.0
+    assert got[8]["event_id"] == "pad" and got[8]["net"] == "ab"
