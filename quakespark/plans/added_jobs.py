@@ -26,7 +26,7 @@ def revision_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.revision_lag(inputs.parsed(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect), used to test the jobs above.
+# Expected-result SQL (DuckDB dialect), used to test the jobs above.
 MAGNITUDE_B_VALUE_SQL = f"""WITH {DEDUP_CLEAN_CTES},
 binned AS (
   SELECT net, mag, CAST(CAST(floor(round(mag / 0.1, 6)) * 0.1 AS DECIMAL(10,1)) AS DOUBLE) AS bin

@@ -86,7 +86,7 @@ def waveform_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_rows(stored).select("row_key", "amplitude", "meta", "quality", "received_at")
 
 
-# Reference SQL (DuckDB dialect over table feed_snapshots and quake_log), used to test the jobs.
+# Expected-result SQL (DuckDB dialect over table feed_snapshots and quake_log), used to test the jobs.
 _FLAT_CTES = """snap AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id) AS copy FROM feed_snapshots) WHERE copy = 1
 ),

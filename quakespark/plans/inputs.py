@@ -131,7 +131,7 @@ def clean_flagged(spark: SparkSession, source_dir: str) -> DataFrame:
     return parsed(spark, source_dir).withColumn("is_clean", F.coalesce(is_clean(), F.lit(False)))
 
 
-# Reference SQL (DuckDB dialect) for the parsed and clean events, used to test the
+# Expected-result SQL (DuckDB dialect) for the parsed and clean events, used to test the
 # jobs above.  ``PARSED_EVENTS_CTES`` reads table ``quake_log`` and defines ``parsed``
 # (one row per message, fields null when absent or of the wrong JSON type);
 # ``CLEAN_EVENTS_CTES`` adds ``clean``.

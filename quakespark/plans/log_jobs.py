@@ -98,7 +98,7 @@ def route_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return routing.route_events(inputs.parsed(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect over table quake_log), used to test the jobs above.
+# Expected-result SQL (DuckDB dialect over table quake_log), used to test the jobs above.
 DECODE_ENVELOPE_SQL = """SELECT "offset", TRY(decode(key)) AS event_id, TRY(decode(value)) AS raw_json, "timestamp"
 FROM quake_log"""
 

@@ -144,7 +144,7 @@ def prediction_rows_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_rows(stored).select(*PREDICTION_FIELDS)
 
 
-# Reference SQL (DuckDB dialect over quake_log), used to test the jobs above.
+# Expected-result SQL (DuckDB dialect over quake_log), used to test the jobs above.
 _REGRESSION_CTES = f"""{CLEAN_EVENTS_CTES},
 features AS (
   SELECT event_id, mag AS label, depth_km, COALESCE(gap, 180) AS gap, COALESCE(rms, 0.5) AS rms,

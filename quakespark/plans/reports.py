@@ -66,7 +66,7 @@ def daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.daily_trend(inputs.clean(spark, source_dir))
 
 
-# Reference SQL (DuckDB dialect over table quake_log) for each report, used to test the jobs.
+# Expected-result SQL (DuckDB dialect over table quake_log) for each report, used to test the jobs.
 _R = round_sql
 STAGE_COUNTS_SQL = f"""WITH {CLEAN_EVENTS_CTES}
 SELECT (SELECT count(*) FROM quake_log) AS raw_messages, (SELECT count(*) FROM clean) AS clean_events"""

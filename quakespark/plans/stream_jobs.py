@@ -72,7 +72,7 @@ def dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return dedup.dedup_within_horizon(messages)
 
 
-# Reference SQL (DuckDB dialect over quake_log), used to test the jobs above.
+# Expected-result SQL (DuckDB dialect over quake_log), used to test the jobs above.
 _R = round_sql
 _STREAM_CTES = f"""{PARSED_EVENTS_CTES},
 stream AS (

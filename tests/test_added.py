@@ -1,4 +1,4 @@
-"""Seismicity, waveform quality and revision lag jobs against reference SQL."""
+"""Seismicity, waveform quality and revision lag jobs against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_added_jobs_match_reference_sql(spark, name, scale):
+def test_added_jobs_match_expected_sql(spark, name, scale):
     job, sql = CASES[name]
     src = scale_dir(scale)
     assert_same_rows(job(spark, src).collect(), duck(src).sql(sql).fetchall())

@@ -1,4 +1,4 @@
-"""Feed, waveform and keyed-table jobs against reference SQL, plus round trips and replays."""
+"""Feed, waveform and keyed-table jobs against expected-result SQL, plus round trips and replays."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def _flat(rows):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_feed_and_table_jobs_match_reference_sql(spark, name, scale):
+def test_feed_and_table_jobs_match_expected_sql(spark, name, scale):
     job, sql = CASES[name]
     src = scale_dir(scale)
     got = _flat(job(spark, src).collect())

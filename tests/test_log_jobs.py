@@ -1,4 +1,4 @@
-"""Log jobs against their reference SQL, on the small and the odd tables."""
+"""Log jobs against their expected-result SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_log_job_matches_reference_sql(spark, name, scale):
+def test_log_job_matches_expected_sql(spark, name, scale):
     job, sql, ordered = CASES[name]
     src = scale_dir(scale)
     got = job(spark, src).collect()

@@ -1,4 +1,4 @@
-"""Magnitude model and zone jobs: reference SQL for fixed variants, invariants for learned ones."""
+"""Magnitude model and zone jobs: expected-result SQL for fixed variants, invariants for learned ones."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ FIXED = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(FIXED))
-def test_fixed_model_jobs_match_reference_sql(spark, name, scale):
+def test_fixed_model_jobs_match_expected_sql(spark, name, scale):
     job, sql, ordered = FIXED[name]
     src = scale_dir(scale)
     assert_same_rows(job(spark, src).collect(), duck(src).sql(sql).fetchall(), ordered=ordered)

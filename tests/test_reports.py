@@ -1,4 +1,4 @@
-"""Reports and the clean events ETL against their reference SQL, at two scales."""
+"""Reports and the clean events ETL against their expected-result SQL, at two scales."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_report_matches_reference_sql(spark, name, scale):
+def test_report_matches_expected_sql(spark, name, scale):
     job, sql, ordered = CASES[name]
     src = scale_dir(scale)
     got = job(spark, src).collect()
@@ -35,7 +35,7 @@ def test_report_matches_reference_sql(spark, name, scale):
     assert_same_rows(got, want, ordered=ordered)
 
 
-def test_parse_events_matches_reference_sql(spark):
+def test_parse_events_matches_expected_sql(spark):
     from quakespark.plans import log_jobs
 
     src = scale_dir("odd")

@@ -1,4 +1,4 @@
-"""Streaming jobs: reference SQL, window invariants, dedup bounds, late data and restarts."""
+"""Streaming jobs: expected-result SQL, window invariants, dedup bounds, late data and restarts."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_stream_jobs_match_reference_sql(spark, name, scale):
+def test_stream_jobs_match_expected_sql(spark, name, scale):
     job, sql = CASES[name]
     src = scale_dir(scale)
     assert_same_rows(job(spark, src).collect(), duck(src).sql(sql).fetchall())
