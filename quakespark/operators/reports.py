@@ -185,6 +185,18 @@ def daily_trend(clean: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def sql_over_events(clean: DataFrame, query: str, view: str = "seismic_events") -> DataFrame:
+    """Run Spark SQL over clean events exposed as the temporary view ``view``."""
+    clean.createOrReplaceTempView(view)
+    return clean.sparkSession.sql(query)
+
+
+def preview(df: DataFrame, n: int, order_by: list[str], columns: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` (a bounded top-k), optionally only some columns."""
+    top = df.orderBy(*order_by).limit(n)
+    return top.select(*columns) if columns else top
+
+
 def band_coverage(clean: DataFrame) -> DataFrame:
     """Clean rows and the sum of the three known bands' counts (equal for a well-formed dataset)."""
     return clean.agg(

@@ -184,3 +184,20 @@ def upsert(
 def table_rows(table: DataFrame) -> DataFrame:
     """The stored rows of a keyed table without its version column."""
     return table.drop(_VERSION)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Scan a keyed table written by :func:`upsert` (partition folders become columns)."""
+    return table_rows(spark.read.parquet(path))
+
+
+def write_events(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace a clean or clustered events dataset (Parquet by default, or JSON Lines)."""
+    write_dataset(df, path, fmt)
+
+
+def read_clean(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Scan clean events with the fixed 14-column schema, never inferred."""
+    from quakespark.schemas import CLEAN_SCHEMA
+
+    return read_dataset(spark, path, CLEAN_SCHEMA, fmt)

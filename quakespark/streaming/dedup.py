@@ -26,7 +26,13 @@ HORIZON_HOURS = 168
 
 
 def dedup_stream(messages: DataFrame, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
-    """Streaming dedup on ``event_id`` with state bounded by the horizon on arrival ``timestamp``."""
+    """Streaming dedup on ``event_id`` with state bounded by the horizon on arrival ``timestamp``.
+
+    An id leaves the state once the watermark of a finished micro-batch
+    has passed its first arrival plus the horizon; with steady traffic a
+    repeat more than twice the horizon later is therefore kept, while a
+    long pause in arrivals keeps ids in state until traffic resumes.
+    """
     return messages.withWatermark("timestamp", f"{horizon_hours} hours").dropDuplicatesWithinWatermark(["event_id"])
 
 

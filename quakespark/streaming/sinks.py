@@ -74,10 +74,21 @@ def start_monitor(events: DataFrame, fmt: str = "console", rows: int = 10, trigg
     return writer.trigger(processingTime=trigger or TRIGGER).start()
 
 
-def run_streams(events: DataFrame, alerts_table: str, stats_table: str, checkpoint_root: str) -> list[StreamingQuery]:
-    """Start the alert, statistics and monitor queries side by side over one event stream."""
+def run_streams(
+    events: DataFrame,
+    alerts_table: str,
+    stats_table: str,
+    checkpoint_root: str,
+    trigger: str | None = TRIGGER,
+    monitor_format: str = "console",
+) -> list[StreamingQuery]:
+    """Start the alert, statistics and monitor queries side by side over one event stream.
+
+    The keyed sinks resume from their own checkpoints under
+    ``checkpoint_root``; wait on them with ``spark.streams.awaitAnyTermination()``.
+    """
     return [
-        start_alert_sink(events, alerts_table, f"{checkpoint_root}/alerts"),
-        start_stats_sink(events, stats_table, f"{checkpoint_root}/region_stats"),
-        start_monitor(events),
+        start_alert_sink(events, alerts_table, f"{checkpoint_root}/alerts", trigger),
+        start_stats_sink(events, stats_table, f"{checkpoint_root}/region_stats", trigger),
+        start_monitor(events, fmt=monitor_format, trigger=trigger),
     ]

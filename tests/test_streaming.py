@@ -143,3 +143,67 @@ def test_alert_stream_resumes_without_loss_or_doubles(spark):
     run()
     got = table_rows(read_dataset(spark, table)).select(*ALERT_FIELDS).collect()
     assert_same_rows(got, duck(src).sql(stream_jobs.STREAM_ALERTS_SQL).fetchall())
+
+
+def _scenario_folder(spark):
+    """Made-up late-data scenario: four arrival batches, one file each, one minute apart."""
+    folder = tempfile.mkdtemp(prefix="scenario-")
+    day = dt.datetime(2024, 1, 1)
+    batches = [["00:01", "00:07"], ["00:40"], ["00:02", "00:41"], ["00:03", "00:42"]]
+    offset = 0
+    for i, times in enumerate(batches):
+        rows = []
+        for t in times:
+            rows.append((offset, day + dt.timedelta(hours=1, minutes=i), f"e{offset}", f"2024-01-01T{t}:00", 4.5))
+            offset += 1
+        _log_rows(spark, rows).coalesce(1).write.parquet(os.path.join(folder, "log", f"{i}"))
+    return folder
+
+
+def test_region_stats_sink_keeps_latest_window_per_band_and_date(spark):
+    folder = _scenario_folder(spark)
+    stream = read_log_stream(spark, os.path.join(folder, "log", "*"), max_files_per_trigger=1)
+    table = os.path.join(folder, "region_stats")
+    q = sinks.start_stats_sink(stream_events(parse_events(stream)), table, os.path.join(folder, "ck"), available_now=True)
+    q.awaitTermination()
+    got = {(r["stat_date"].isoformat(), r["event_count"]) for r in read_dataset(spark, table).collect()}
+    assert got == {("2023-12-31", 2), ("2024-01-01", 1)}
+
+
+def test_streams_run_side_by_side(spark):
+    folder = _scenario_folder(spark)
+    stream = read_log_stream(spark, os.path.join(folder, "log", "*"))
+    events = stream_events(parse_events(stream))
+    queries = sinks.run_streams(
+        events, os.path.join(folder, "alerts"), os.path.join(folder, "stats"), os.path.join(folder, "ck"),
+        trigger="1 second", monitor_format="memory",
+    )
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert spark.sql("SELECT count(*) FROM monitor").first()[0] == 7
+    alerts = table_rows(read_dataset(spark, os.path.join(folder, "alerts"))).collect()
+    assert len(alerts) == 7 and {r["alert_level"] for r in alerts} == {"green"}
+
+
+def test_streaming_dedup_suppresses_within_horizon(spark):
+    folder = tempfile.mkdtemp(prefix="dedup-")
+    base = dt.datetime(2024, 1, 1)
+    # Made-up arrivals: id a at 0 h and 1 h (within a 2 h horizon), other ids keep the
+    # watermark moving, then a again 11 h after its kept message.
+    hour = dt.timedelta(hours=1)
+    batches = [[(0, base, "a")], [(1, base + hour, "a"), (2, base + hour, "b")],
+               [(3, base + 5 * hour, "c")], [(4, base + 6 * hour, "d")], [(5, base + 11 * hour, "a")]]
+    for i, rows in enumerate(batches):
+        data = [(e.encode(), ('{"event_id": "%s"}' % e).encode(), "t", 0, o, ts) for o, ts, e in rows]
+        spark.createDataFrame(data, LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "log", str(i)))
+    stream = read_log_stream(spark, os.path.join(folder, "log", "*"), max_files_per_trigger=1)
+    messages = parse_events(stream).select("offset", "timestamp", "event_id")
+    q = (dedup.dedup_stream(messages, horizon_hours=2).writeStream.format("memory").queryName("deduped")
+         .option("checkpointLocation", os.path.join(folder, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    kept = sorted(r["offset"] for r in spark.sql("SELECT offset FROM deduped").collect())
+    assert kept == [0, 2, 3, 4, 5]
