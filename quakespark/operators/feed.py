@@ -26,7 +26,7 @@ def _prop(name: str) -> Column:
     return F.col(f"_f.properties.{name}")
 
 
-def flatten_features(snapshots: DataFrame) -> DataFrame:
+def flatten_features(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed wire-event row per feature of each snapshot row.
 
     ``position`` is the 0-based index in ``features``.  Coordinates are
@@ -36,8 +36,11 @@ def flatten_features(snapshots: DataFrame) -> DataFrame:
     or recased.
     """
     coords = F.col("_f.geometry.coordinates")
-    exploded = snapshots.select("snapshot_id", "feed", "fetched_at", F.posexplode("features").alias("position", "_f"))
+    exploded = snapshots.select(
+        "snapshot_id", "feed", "fetched_at", *keep, F.posexplode("features").alias("position", "_f")
+    )
     return exploded.select(
+        *keep,
         "snapshot_id",
         "feed",
         "fetched_at",
@@ -85,16 +88,18 @@ def producer_runs(snapshots: DataFrame) -> DataFrame:
     return meta.withColumn("run", F.sum(F.when(F.col("feed") == MONTH_FEED, 1).otherwise(0)).over(order))
 
 
-def published_features(features: DataFrame, runs: DataFrame) -> DataFrame:
+def published_features(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
     """Features the producer publishes: the first occurrence of each id within a run.
 
-    ``features`` comes from :func:`flatten_features` (copies of a document
-    may be present); ``runs`` from :func:`producer_runs`.  The join side
-    with one row per snapshot is small, and Spark broadcasts it when its
-    measured size allows.
+    ``snapshots`` are landed documents (copies of a document may be
+    present); ``runs`` comes from :func:`producer_runs`.  The run is
+    attached per document, before the features are exploded, so the join
+    has one or two rows per key even for a month document of many
+    features.
     """
-    tagged = features.join(runs.select("snapshot_id", "run"), "snapshot_id")
-    return earliest_per_key(tagged, ["run", "event_id"], OCCURRENCE_ORDER)
+    tagged = snapshots.join(runs.select("snapshot_id", "run"), "snapshot_id")
+    features = flatten_features(tagged, keep=("run",))
+    return earliest_per_key(features, ["run", "event_id"], OCCURRENCE_ORDER)
 
 
 def wire_message(published: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def b_values(
     # The most populated bin; ties go to the smaller magnitude.
     top = F.max(F.struct(F.col("_n").alias("n"), (-F.col("_bin")).alias("neg_bin")))
     mc = per_bin.groupBy("net").agg(top.alias("_top")).select("net", (-F.col("_top.neg_bin")).alias("completeness_mag"))
-    above = binned.join(mc, "net").where(F.col("_bin") >= F.col("completeness_mag"))
+    # One row per network; networks are few and skewed in size, so broadcast.
+    above = binned.join(F.broadcast(mc), "net").where(F.col("_bin") >= F.col("completeness_mag"))
     fitted = above.groupBy("net", "completeness_mag").agg(
         F.count(F.lit(1)).alias("events_above"), F.avg("mag").alias("mean_mag")
     )

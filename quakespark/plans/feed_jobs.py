@@ -43,7 +43,7 @@ def combine_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
 def _published(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     snaps = inputs.snapshots(spark, source_dir)
     runs = feed.producer_runs(snaps)
-    return runs, feed.published_features(feed.flatten_features(snaps), runs)
+    return runs, feed.published_features(snaps, runs)
 
 
 def publish_feed_log(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -86,7 +86,10 @@ def with_windows(
 def _bounded(events: DataFrame, delay_min: int) -> DataFrame:
     timed = arrival_batches(events.where(F.col("event_ts").isNotNull()))
     bounds = watermark_bounds(timed, delay_min)
-    return timed.join(bounds, "batch_start")
+    # One row per arrival minute of the log (525,600 per year at most), while a
+    # republication burst can put a large share of all rows in a few minutes:
+    # broadcasting the bounds keeps those minutes from landing in one task.
+    return timed.join(F.broadcast(bounds), "batch_start")
 
 
 def emitted_window_stats(
