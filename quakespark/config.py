@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 import tempfile
@@ -45,19 +44,6 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-@functools.lru_cache(maxsize=1)
-def _code_tag() -> str:
-    """Digest of this package's source, so outputs written by other code are not reused."""
-    digest = hashlib.sha1()
-    root = os.path.dirname(os.path.abspath(__file__))
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:8]
-
-
 def _source_tag(source_dir: str) -> str:
     """Short stable tag for an input folder, so outputs of different inputs never mix."""
     path = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
@@ -66,9 +52,16 @@ def _source_tag(source_dir: str) -> str:
         for name in sorted(os.listdir(path)):
             st = os.stat(os.path.join(path, name))
             stamp += f"{name}:{st.st_size}:{int(st.st_mtime)};"
-    return hashlib.sha1(f"{path}|{stamp}|{_code_tag()}".encode()).hexdigest()[:12]
+    return hashlib.sha1(f"{path}|{stamp}".encode()).hexdigest()[:12]
 
 
 def output_dir(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Where a job over ``source_dir`` keeps its output ``name`` (a table, a model, a checkpoint)."""
-    return f"{shared_dir(spark)}/quakespark/{_source_tag(source_dir)}/{name}"
+    """Where a job over ``source_dir`` keeps its output ``name`` (a dataset, table, model or checkpoint).
+
+    Outputs are grouped by Spark application, then by input folder, so a
+    job only ever replaces outputs written earlier in the same application
+    and never those of another run.  Within an application, later jobs
+    reuse what earlier jobs wrote (the parsed log, clean events, models).
+    """
+    app = spark.sparkContext.applicationId
+    return f"{shared_dir(spark)}/quakespark/{app}/{_source_tag(source_dir)}/{name}"
