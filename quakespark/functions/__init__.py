@@ -6,7 +6,7 @@ from quakespark.functions.classify import (
     mag_class,
     significance_flag,
 )
-from quakespark.functions.json import is_json_object, utf8
+from quakespark.functions.json import is_json_object, is_single_json_value, utf8
 from quakespark.functions.numeric import round_half_up
 from quakespark.functions.timefmt import iso_text, iso_text_from_millis, parse_iso_utc
 
@@ -14,6 +14,7 @@ __all__ = [
     "alert_level",
     "depth_band",
     "is_json_object",
+    "is_single_json_value",
     "iso_text",
     "iso_text_from_millis",
     "mag_class",

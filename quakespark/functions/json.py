@@ -12,11 +12,23 @@ def utf8(raw: Column | str) -> Column:
     return c.cast("string")
 
 
+def is_single_json_value(text: Column | str) -> Column:
+    """True when the text is exactly one JSON value of any kind (white space around it allowed).
+
+    Wrapped in brackets, such text is a JSON array of length one; text with
+    anything after the value, or that is empty, truncated or malformed, is
+    not.  A null input gives false.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a JSON object (white space around it allowed).
+    """True when the text is a single JSON object (white space around it allowed).
 
-    Empty text, arrays, scalars such as ``null``, truncated or other
-    malformed text give false, and so does a null input.
+    Empty text, arrays, scalars such as ``null``, truncated text, an
+    object followed by more text and other malformed text give false, and
+    so does a null input.
     """
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_object_keys(t).isNotNull(), F.lit(False))
+    return is_single_json_value(t) & F.coalesce(t.rlike(r"^[ \t\r\n]*\{"), F.lit(False))

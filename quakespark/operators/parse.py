@@ -36,7 +36,8 @@ def parse_events(log: DataFrame, keep: tuple[str, ...] = ("offset", "partition",
     The schema is fixed, never inferred.  ``keep`` names envelope columns
     carried along (arrival order is timestamp, partition, offset).
     """
-    parsed = F.from_json(utf8("value"), _READ_SCHEMA)
+    text = utf8("value")
+    parsed = F.when(is_json_object(text), F.from_json(text, _READ_SCHEMA))
     return log.select(*keep, parsed.alias("_e")).select(*keep, *[_typed(f).alias(f) for f in PARSED_FIELDS])
 
 

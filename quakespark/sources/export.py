@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quakespark.functions import utf8
+from quakespark.functions import is_single_json_value, utf8
 
 
 def json_lines(log: DataFrame) -> DataFrame:
-    """Each message whose value is valid JSON (any kind), re-serialised on one line.
+    """Each message whose value is one valid JSON value (any kind), on one line.
 
     ``ok`` tells whether the message yields a line; null, empty and invalid
-    values do not.  The line parses to a value equal to the original.
+    values do not.  JSON strings cannot hold a raw line break, so every
+    line break in valid JSON text lies between tokens: replacing them with
+    spaces gives one line that parses to a value equal to the original,
+    with text (and Unicode) kept as written.
     """
-    parsed = F.try_parse_json(utf8("value"))
-    return log.select("offset", parsed.alias("_j")).select(
+    text = utf8("value")
+    ok = is_single_json_value(text)
+    return log.select(
         "offset",
-        F.col("_j").isNotNull().alias("ok"),
-        F.when(F.col("_j").isNotNull(), F.to_json(F.col("_j"))).alias("line"),
+        ok.alias("ok"),
+        F.when(ok, F.trim(F.regexp_replace(text, r"[\r\n]+", " "))).alias("line"),
     )
 
 

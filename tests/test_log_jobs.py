@@ -86,3 +86,21 @@ def test_parse_rules_on_hand_written_messages(spark):
         assert all(got[i][f] is None for f in ("event_id", "mag", "place", "net")), i
     assert got[6]["event_id"] is None and got[6]["mag"] == 100.0
     assert got[8]["event_id"] == "pad" and got[8]["net"] == "ab"
+
+
+def test_object_detection_is_exact(spark):
+    from pyspark.sql import functions as F
+
+    from quakespark.functions import is_json_object, is_single_json_value
+
+    # Made-up payloads around the edges of the JSON grammar.
+    cases = [
+        ('{"a": 1}', True, True), ('  {"a": 1}\n', True, True), ('{"a": 1} tail', False, False),
+        ('{"a": 1}{"b": 2}', False, False), ('{"a": 1, "a": 2}', True, True), ("[]", False, True),
+        ("null", False, True), ('"text"', False, True), ("", False, False), ("{bad", False, False),
+        ('{"event_id": "', False, False), ("1, 2", False, False), (None, False, False),
+    ]
+    df = spark.createDataFrame([(c[0],) for c in cases], "v string")
+    got = df.select(is_json_object("v").alias("o"), is_single_json_value("v").alias("s")).collect()
+    assert [(r["o"], r["s"]) for r in got] == [(c[1], c[2]) for c in cases]
+    assert df.select(F.lit(1)).count() == len(cases)
