@@ -45,17 +45,19 @@ def peek_fields(log: DataFrame) -> DataFrame:
     """Read magnitude, place and depth from each message without a schema.
 
     A number written as a JSON string ("2.3") still reads as a number here;
-    text that is not a number, and messages that are not JSON, give null.
+    text that is not a number, and messages that are not a JSON object,
+    give null.
     ``messages`` is the total number of log rows, repeated on every row.
     """
     text = utf8("value")
+    obj = is_json_object(text)
     total = log.select(F.count(F.lit(1))).scalar()
     return log.select(
         "offset",
         utf8("key").alias("event_id"),
-        F.get_json_object(text, "$.mag").try_cast("double").alias("magnitude"),
-        F.get_json_object(text, "$.place").alias("place"),
-        F.get_json_object(text, "$.depth_km").try_cast("double").alias("depth_km"),
+        F.when(obj, F.get_json_object(text, "$.mag").try_cast("double")).alias("magnitude"),
+        F.when(obj, F.get_json_object(text, "$.place")).alias("place"),
+        F.when(obj, F.get_json_object(text, "$.depth_km").try_cast("double")).alias("depth_km"),
         "timestamp",
         total.alias("messages"),
     )

@@ -106,7 +106,7 @@ LOG_PREVIEW_SQL = """SELECT "offset", "timestamp", TRY(decode(key)) AS event_id,
 FROM quake_log ORDER BY "timestamp", "partition", "offset" LIMIT 15"""
 
 LOG_FIELD_PEEK_SQL = """WITH r AS (SELECT *, TRY(decode(value)) AS text FROM quake_log),
-t AS (SELECT *, CASE WHEN json_valid(text) THEN text END AS v FROM r)
+t AS (SELECT *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS v FROM r)
 SELECT "offset", TRY(decode(key)) AS event_id,
   TRY_CAST(json_extract_string(v, '$.mag') AS DOUBLE) AS magnitude,
   json_extract_string(v, '$.place') AS place,
