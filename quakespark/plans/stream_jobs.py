@@ -21,8 +21,20 @@ def _events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every stream event with its depth band and event time, as the console monitor shows them."""
-    return _events(spark, source_dir).select(*STREAM_EVENT_COLUMNS)
+    """Every stream event with its depth band and event time, as the monitor stream shows them.
+
+    Runs the monitor as a stream over the whole log (available-now trigger)
+    into a Parquet file sink with its own checkpoint, and reads it back.
+    """
+    use_utc(spark)
+    log = read_log_stream(spark, table_path(source_dir, "quake_log"))
+    events = stream_events(parse_events(log)).select(*STREAM_EVENT_COLUMNS)
+    path = output_dir(spark, source_dir, "monitor")
+    query = sinks.start_file_sink(events, path, output_dir(spark, source_dir, "checkpoints/monitor"))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.schema(events.schema).parquet(path)
 
 
 def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -74,6 +74,12 @@ def start_monitor(events: DataFrame, fmt: str = "console", rows: int = 10, trigg
     return writer.trigger(processingTime=trigger or TRIGGER).start()
 
 
+def start_file_sink(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append a stream to Parquet files (exactly once, tracked by the sink's own log and checkpoint)."""
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return _trigger(writer, None, available_now).outputMode("append").start()
+
+
 def run_streams(
     events: DataFrame,
     alerts_table: str,
