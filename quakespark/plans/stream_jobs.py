@@ -11,8 +11,9 @@ from quakespark.plans import inputs
 from quakespark.plans.inputs import PARSED_EVENTS_CTES, round_sql, table_path
 from quakespark.schemas import ALERT_FIELDS, REGION_STATS_FIELDS, REGION_STATS_KEY
 from quakespark.sources.log import read_log_stream
-from quakespark.sources.store import read_dataset, table_rows, upsert
+from quakespark.sources.store import is_complete, read_dataset, table_rows, upsert
 from quakespark.streaming import dedup, sinks, windows
+from quakespark.streaming.alerts import alerts
 from quakespark.streaming.events import STREAM_EVENT_COLUMNS, stream_events
 
 
@@ -53,6 +54,9 @@ def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    if not is_complete(spark, table):
+        # No alert-level event has streamed through yet: the table is empty.
+        return spark.createDataFrame([], alerts(events).schema)
     return table_rows(read_dataset(spark, table)).select(*ALERT_FIELDS)
 
 

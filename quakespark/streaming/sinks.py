@@ -1,6 +1,6 @@
 """Structured Streaming queries that keep the alerts and region_stats tables and show a monitor.
 
-Each keyed sink upserts every micro-batch with ``foreachBatch``: the
+Each keyed sink upserts every non-empty micro-batch with ``foreachBatch``: the
 version of a row (arrival order for alerts, window start for statistics)
 decides which row a key keeps, so a micro-batch replayed after a failure
 leaves the table unchanged.  Each query has its own checkpoint and resumes
@@ -39,6 +39,8 @@ def start_alert_sink(
     rows = alerts(events, keep=tuple(ARRIVAL_ORDER))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         upsert(batch.sparkSession, batch, table, key=ALERT_KEY, version=ARRIVAL_ORDER, partition_by=ALERT_LAYOUT)
 
     writer = rows.writeStream.foreachBatch(write).outputMode("append").option("checkpointLocation", checkpoint)
@@ -57,6 +59,8 @@ def start_stats_sink(
     stats = window_stats(events.withWatermark("event_ts", f"{delay_min} minutes"))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         rows = latest_window_per_day(region_stats_rows(batch))
         upsert(batch.sparkSession, rows, table, key=REGION_STATS_KEY, version=["window_start"])
 

@@ -207,3 +207,30 @@ def test_streaming_dedup_suppresses_within_horizon(spark):
     q.awaitTermination()
     kept = sorted(r["offset"] for r in spark.sql("SELECT offset FROM deduped").collect())
     assert kept == [0, 2, 3, 4, 5]
+
+
+def test_stats_sink_resumes_with_its_window_state(spark):
+    one_go = _scenario_folder(spark)
+    stream = read_log_stream(spark, os.path.join(one_go, "log", "*"), max_files_per_trigger=1)
+    q = sinks.start_stats_sink(stream_events(parse_events(stream)), os.path.join(one_go, "t"), os.path.join(one_go, "ck"), available_now=True)
+    q.awaitTermination()
+    want = sorted(table_rows(read_dataset(spark, os.path.join(one_go, "t"))).drop("updated_at").collect())
+
+    # The same batches with a stop after the first file, while its windows are still open:
+    # the restarted query must count those rows from its saved state.
+    staged = _scenario_folder(spark)
+    later = os.path.join(staged, "later")
+    os.makedirs(later)
+    for name in ("1", "2", "3"):
+        os.rename(os.path.join(staged, "log", name), os.path.join(later, name))
+    table, checkpoint = os.path.join(staged, "t"), os.path.join(staged, "ck")
+    for step in range(2):
+        stream = read_log_stream(spark, os.path.join(staged, "log", "*"), max_files_per_trigger=1)
+        q = sinks.start_stats_sink(stream_events(parse_events(stream)), table, checkpoint, available_now=True)
+        q.awaitTermination()
+        if step == 0:
+            assert not os.path.exists(table)
+            for name in ("1", "2", "3"):
+                os.rename(os.path.join(later, name), os.path.join(staged, "log", name))
+    got = sorted(table_rows(read_dataset(spark, table)).drop("updated_at").collect())
+    assert got == want
