@@ -27,8 +27,13 @@ def regression_features(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     return rows.na.fill(FEATURE_DEFAULTS)
 
 
-def assembler(output: str = "raw_features") -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURES, outputCol=output)
+def assembler(output: str = "raw_features", cols: list[str] = FEATURES) -> VectorAssembler:
+    return VectorAssembler(inputCols=cols, outputCol=output)
+
+
+def assemble_features(df: DataFrame, cols: list[str] = FEATURES, output: str = "raw_features") -> DataFrame:
+    """The feature columns as one vector column, in model order."""
+    return assembler(output, cols).transform(df)
 
 
 def standardized_features(rows: DataFrame) -> DataFrame:
@@ -37,7 +42,7 @@ def standardized_features(rows: DataFrame) -> DataFrame:
     Uses MLlib's StandardScaler, whose statistics are one distributed
     summary pass; the features come back as an array in model order.
     """
-    vec = assembler().transform(rows)
+    vec = assemble_features(rows)
     scaler = StandardScaler(inputCol="raw_features", outputCol="std_features", withMean=True, withStd=True).fit(vec)
     return scaler.transform(vec).select("event_id", LABEL, vector_to_array("std_features").alias("features"))
 
@@ -50,6 +55,17 @@ def side(event_id: Column | str = "event_id", test_fraction: float = TEST_FRACTI
     return F.when(bucket < int(round(test_fraction * 10_000)), F.lit("test")).otherwise(F.lit("train"))
 
 
+def split_train_test(
+    df: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED
+) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows, split by a seeded hash of ``event_id`` (an id never spans both)."""
+    sided = df.withColumn("_side", side("event_id", test_fraction, seed))
+    return (
+        sided.where(F.col("_side") == "train").drop("_side"),
+        sided.where(F.col("_side") == "test").drop("_side"),
+    )
+
+
 def magnitude_pipeline(
     num_trees: int = 100, max_depth: int = 8, seed: int = SEED, max_memory_mb: int = 1024
 ) -> Pipeline:
@@ -87,6 +103,11 @@ def fit_magnitude_model(train: DataFrame, **params) -> PipelineModel:
         cached.unpersist()
 
 
+def predict_magnitude(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Adds ``prediction`` (the model's magnitude) to every row."""
+    return model.transform(df)
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

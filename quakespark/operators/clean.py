@@ -31,6 +31,19 @@ def is_clean(required: Sequence[str] = REQUIRED) -> Column:
     return cond
 
 
+def filter_earthquakes(df: DataFrame) -> DataFrame:
+    """Rows whose event type is exactly 'earthquake'; malformed rows (null type) drop out."""
+    return df.where(is_earthquake())
+
+
+def require_fields(df: DataFrame, cols: Sequence[str] = REQUIRED) -> DataFrame:
+    """Rows with a value in every one of ``cols`` (the batch ETL needs magnitude, position and depth)."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
 def impute_defaults(df: DataFrame) -> DataFrame:
     """gap 180, rms 0, nst 0, net 'unknown'; tsunami_flag = tsunami or 0.  sig stays null."""
     return df.withColumns(
@@ -49,7 +62,7 @@ def clean_events(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     not removed, and there is no lower bound on magnitude or depth.
     ``keep`` carries extra columns (such as the arrival order) along.
     """
-    rows = parsed.where(is_clean())
+    rows = require_fields(filter_earthquakes(parsed))
     rows = impute_defaults(rows).withColumns(
         {"depth_band": depth_band("depth_km"), "mag_class": mag_class("mag")}
     )

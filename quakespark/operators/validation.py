@@ -44,3 +44,57 @@ def validation_report(spark: SparkSession, checks: list[Check]) -> DataFrame:
 
 def row_count(df: DataFrame) -> int:
     return int(df.count())
+
+
+# The checks.  Each takes a function returning its input, so that an input which cannot be
+# read fails that check alone.
+def check_log_not_empty(log: Callable[[], DataFrame]) -> Check:
+    return Check("log not empty", "messages > 0", lambda: row_count(log()), lambda v: v > 0)
+
+
+def check_no_null_mag(clean: Callable[[], DataFrame]) -> Check:
+    return Check(
+        "no null magnitude", "clean rows with null mag = 0",
+        lambda: int(clean().where("mag IS NULL").count()), lambda v: v == 0,
+    )
+
+
+def check_band_coverage(clean: Callable[[], DataFrame], bands: list[str]) -> Check:
+    """The three known bands' counts add up to all clean rows (a null band is not a band)."""
+
+    def measure():
+        from pyspark.sql import functions as F
+
+        row = clean().agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("depth_band").isin(*bands)).alias("banded")).first()
+        return (int(row["banded"]), int(row["rows"]))
+
+    return Check("depth band coverage", "shallow + intermediate + deep = clean rows", measure, lambda v: v[0] == v[1])
+
+
+def check_stored(name: str, table: Callable[[], DataFrame]) -> Check:
+    return Check(f"{name} stored", f"{name} table rows > 0", lambda: row_count(table()), lambda v: v > 0)
+
+
+def check_model_metrics(metrics: Callable[[], dict], max_rmse: float, min_r2: float, max_mae: float) -> list[Check]:
+    """RMSE, R2 and MAE of stored predictions against their gates (three checks)."""
+    return [
+        Check("model rmse", f"RMSE < {max_rmse}", lambda: float(metrics()["rmse"]), lambda v: v < max_rmse),
+        Check("model r2", f"R2 > {min_r2}", lambda: float(metrics()["r2"]), lambda v: v > min_r2),
+        Check("model mae", f"MAE < {max_mae}", lambda: float(metrics()["mae"]), lambda v: v < max_mae),
+    ]
+
+
+def check_model_reload(scored: Callable[[], DataFrame], n: int) -> Check:
+    return Check("model reload", f"reloaded model scores exactly {n} rows", lambda: row_count(scored()), lambda v: v == n)
+
+
+def check_reports(reports: dict[str, tuple[str, Callable[[], DataFrame]]]) -> list[Check]:
+    """Each named report query returns rows."""
+    return [
+        Check(name, criteria, (lambda q=query: row_count(q())), lambda v: v > 0)
+        for name, (criteria, query) in reports.items()
+    ]
+
+
+def check_volume(clean: Callable[[], DataFrame], minimum: int) -> Check:
+    return Check("clean volume", f"clean rows > {minimum}", lambda: row_count(clean()), lambda v: v > minimum)

@@ -74,7 +74,7 @@ def magnitude_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     mm.save_model(model, paths["model"])
     sizes = rows.groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
     write_dataset(sizes, paths["sizes"])
-    scored = model.transform(test)
+    scored = mm.predict_magnitude(model, test)
     stored = upsert(
         spark, mm.prediction_rows(scored), paths["predictions"], key=PREDICTION_KEY, version=["predicted_at"]
     )
@@ -119,7 +119,7 @@ def model_reload_scoring(spark: SparkSession, source_dir: str, n: int = RELOAD_R
     paths = ensure_trained(spark, source_dir)
     model = mm.load_model(paths["model"])
     sample = model_input(spark, source_dir).drop("side").orderBy("event_id").limit(n)
-    return model.transform(sample).select("event_id", "prediction")
+    return mm.predict_magnitude(model, sample).select("event_id", "prediction")
 
 
 def regression_metrics_fixed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from quakespark.config import output_dir
 from quakespark.functions.classify import DEPTH_BANDS
 from quakespark.models import magnitude as mm
 from quakespark.operators import reports
-from quakespark.operators.validation import Check, row_count, validation_report as report
+from quakespark.operators import validation as v
 from quakespark.plans import inputs, model_jobs, stream_jobs, table_jobs
-from quakespark.sources.store import is_complete, table_rows
+from quakespark.sources.store import is_complete, read_table
 
 # Acceptance thresholds.
 MAX_RMSE = 0.65
@@ -34,7 +34,6 @@ def validation_report(spark: SparkSession, source_dir: str, run_missing: bool =
     """Run every check; a failed check never stops the others, and metrics come from stored rows."""
     if run_missing:
         _ensure_outputs(spark, source_dir)
-    clean = inputs.clean(spark, source_dir)
     paths = {
         "events": table_jobs.events_table_path(spark, source_dir),
         "alerts": output_dir(spark, source_dir, "alerts"),
@@ -42,58 +41,44 @@ def validation_report(spark: SparkSession, source_dir: str, run_missing: bool =
         "model": output_dir(spark, source_dir, "magnitude_model"),
     }
 
-    clean_summary = {}
+    def clean() -> DataFrame:
+        return inputs.clean(spark, source_dir)
 
-    def clean_figures() -> dict:
-        if not clean_summary:
-            row = clean.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_if(F.col("mag").isNull()).alias("null_mag"),
-                F.count_if(F.col("depth_band").isin(*DEPTH_BANDS)).alias("banded"),
-            ).first()
-            clean_summary.update(row.asDict())
-        return clean_summary
-
-    metric_cache = {}
+    metric_cache: dict = {}
 
     def metrics() -> dict:
         if not metric_cache:
-            stored = table_rows(spark.read.parquet(paths["predictions"]))
-            metric_cache.update(mm.regression_metrics(stored).first().asDict())
+            metric_cache.update(mm.regression_metrics(read_table(spark, paths["predictions"])).first().asDict())
         return metric_cache
 
-    def reload_rows() -> int:
+    def reloaded() -> DataFrame:
         model = mm.load_model(paths["model"])
         sample = model_jobs.model_input(spark, source_dir).drop("side").orderBy("event_id").limit(RELOAD_ROWS)
-        return row_count(model.transform(sample).select("event_id", "prediction"))
+        return mm.predict_magnitude(model, sample).select("event_id", "prediction")
+
+    def hourly() -> DataFrame:
+        timed = clean().where(F.col("time_iso").isNotNull() & (F.col("time_iso") != ""))
+        return timed.groupBy(F.hour(F.try_to_timestamp("time_iso")).alias("h")).count().orderBy("h").limit(5)
 
-    timed = clean.where(F.col("time_iso").isNotNull() & (F.col("time_iso") != ""))
+    report_queries = {
+        "report top networks": ("top 5 networks return rows", lambda: reports.network_counts(clean(), 5)),
+        "report class counts": ("count per magnitude class returns rows", lambda: clean().groupBy("mag_class").count()),
+        "report band means": ("mean magnitude per depth band returns rows",
+                              lambda: clean().groupBy("depth_band").agg(F.avg("mag"))),
+        "report hourly counts": ("five hourly counts return rows", hourly),
+        "report tsunami networks": ("tsunami count per network returns rows",
+                                    lambda: clean().where(F.col("tsunami_flag") == 1).groupBy("net").count()),
+    }
     checks = [
-        Check("log not empty", "messages > 0", lambda: row_count(inputs.log(spark, source_dir)), lambda v: v > 0),
-        Check("no null magnitude", "clean rows with null mag = 0", lambda: clean_figures()["null_mag"], lambda v: v == 0),
-        Check(
-            "depth band coverage", "shallow + intermediate + deep = clean rows",
-            lambda: f"{clean_figures()['banded']} of {clean_figures()['rows']}",
-            lambda v: clean_figures()["banded"] == clean_figures()["rows"],
-        ),
-        Check("events stored", "events table rows > 0", lambda: row_count(spark.read.parquet(paths["events"])), lambda v: v > 0),
-        Check("predictions stored", "stored predictions > 0", lambda: row_count(spark.read.parquet(paths["predictions"])), lambda v: v > 0),
-        Check("alerts stored", "stored alerts > 0", lambda: row_count(spark.read.parquet(paths["alerts"])), lambda v: v > 0),
-        Check("model rmse", f"RMSE < {MAX_RMSE}", lambda: float(metrics()["rmse"]), lambda v: v < MAX_RMSE),
-        Check("model r2", f"R2 > {MIN_R2}", lambda: float(metrics()["r2"]), lambda v: v > MIN_R2),
-        Check("model mae", f"MAE < {MAX_MAE}", lambda: float(metrics()["mae"]), lambda v: v < MAX_MAE),
-        Check("model reload", f"reloaded model scores exactly {RELOAD_ROWS} rows", reload_rows, lambda v: v == RELOAD_ROWS),
-        Check("report top networks", "top 5 networks return rows",
-              lambda: row_count(reports.network_counts(clean, 5)), lambda v: v > 0),
-        Check("report class counts", "count per magnitude class returns rows",
-              lambda: row_count(clean.groupBy("mag_class").count()), lambda v: v > 0),
-        Check("report band means", "mean magnitude per depth band returns rows",
-              lambda: row_count(clean.groupBy("depth_band").agg(F.avg("mag"))), lambda v: v > 0),
-        Check("report hourly counts", "five hourly counts return rows",
-              lambda: row_count(timed.groupBy(F.hour(F.try_to_timestamp("time_iso")).alias("h")).count().orderBy("h").limit(5)),
-              lambda v: v > 0),
-        Check("report tsunami networks", "tsunami count per network returns rows",
-              lambda: row_count(clean.where(F.col("tsunami_flag") == 1).groupBy("net").count()), lambda v: v > 0),
-        Check("clean volume", f"clean rows > {MIN_CLEAN_ROWS}", lambda: clean_figures()["rows"], lambda v: v > MIN_CLEAN_ROWS),
+        v.check_log_not_empty(lambda: inputs.log(spark, source_dir)),
+        v.check_no_null_mag(clean),
+        v.check_band_coverage(clean, DEPTH_BANDS),
+        v.check_stored("events", lambda: spark.read.parquet(paths["events"])),
+        v.check_stored("predictions", lambda: spark.read.parquet(paths["predictions"])),
+        v.check_stored("alerts", lambda: spark.read.parquet(paths["alerts"])),
+        *v.check_model_metrics(metrics, MAX_RMSE, MIN_R2, MAX_MAE),
+        v.check_model_reload(reloaded, RELOAD_ROWS),
+        *v.check_reports(report_queries),
+        v.check_volume(clean, MIN_CLEAN_ROWS),
     ]
-    return report(spark, checks)
+    return v.validation_report(spark, checks)

@@ -20,6 +20,7 @@ from quakespark.streaming.windows import (
     latest_window_per_day,
     region_stats_rows,
     window_stats,
+    with_lateness,
 )
 
 TRIGGER = "30 seconds"
@@ -56,7 +57,7 @@ def start_stats_sink(
     delay_min: int = WATERMARK_DELAY_MIN,
 ) -> StreamingQuery:
     """Append closed windows' statistics to ``region_stats``, the latest window per band and date winning."""
-    stats = window_stats(events.withWatermark("event_ts", f"{delay_min} minutes"))
+    stats = window_stats(with_lateness(events, delay_min))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         if batch.isEmpty():

@@ -34,6 +34,11 @@ def _window_aggs() -> list[Column]:
     ]
 
 
+def with_lateness(events: DataFrame, delay_min: int = WATERMARK_DELAY_MIN) -> DataFrame:
+    """Watermark on event time: rows for windows that closed more than ``delay_min`` ago are dropped."""
+    return events.withWatermark("event_ts", f"{delay_min} minutes")
+
+
 def window_stats(events: DataFrame, size_min: int = WINDOW_SIZE_MIN, slide_min: int = WINDOW_SLIDE_MIN) -> DataFrame:
     """Per (window, depth band): count, largest and mean magnitude, mean depth, tsunami count."""
     w = F.window("event_ts", f"{size_min} minutes", f"{slide_min} minutes")
