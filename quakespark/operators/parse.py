@@ -34,11 +34,13 @@ def parse_events(log: DataFrame, keep: tuple[str, ...] = ("offset", "partition",
     while the row's other fields keep their values; a null value or a
     value that is not a JSON object gives a row whose fields are all null.
     The schema is fixed, never inferred.  ``keep`` names envelope columns
-    carried along (arrival order is timestamp, partition, offset).
+    carried along (arrival order is timestamp, partition, offset); keeping
+    ``is_object`` adds whether the message is a JSON object.
     """
     text = utf8("value")
-    parsed = F.when(is_json_object(text), F.from_json(text, _READ_SCHEMA))
-    return log.select(*keep, parsed.alias("_e")).select(*keep, *[_typed(f).alias(f) for f in PARSED_FIELDS])
+    flagged = log.withColumn("is_object", is_json_object(text))
+    parsed = F.when(F.col("is_object"), F.from_json(text, _READ_SCHEMA))
+    return flagged.select(*keep, parsed.alias("_e")).select(*keep, *[_typed(f).alias(f) for f in PARSED_FIELDS])
 
 
 def peek_fields(log: DataFrame) -> DataFrame:

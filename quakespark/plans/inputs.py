@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from quakespark.config import output_dir, use_utc
-from quakespark.functions import is_json_object, utf8
 from quakespark.operators.clean import clean_events, is_clean
 from quakespark.operators.parse import parse_events
 from quakespark.schemas import (
@@ -24,7 +23,12 @@ from quakespark.sources.store import materialize, read_dataset, write_dataset
 
 
 CLEAN_WITH_ARRIVAL_SCHEMA = StructType(CLEAN_SCHEMA.fields + [LOG_SCHEMA[c] for c in ARRIVAL_ORDER])
-PARSED_LOG_SCHEMA = StructType([LOG_SCHEMA[c] for c in ("offset", "partition", "timestamp")] + PARSED_SCHEMA.fields)
+PARSED_KEEP = ("offset", "partition", "timestamp", "is_object")
+PARSED_LOG_SCHEMA = StructType(
+    [LOG_SCHEMA[c] for c in ("offset", "partition", "timestamp")]
+    + [StructField("is_object", BooleanType(), True)]
+    + PARSED_SCHEMA.fields
+)
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -66,7 +70,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def parse_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every log message parsed with the wire schema (computed from the raw log)."""
-    return parse_events(spread(log(spark, source_dir)))
+    return parse_events(spread(log(spark, source_dir)), keep=PARSED_KEEP)
 
 
 def parsed(spark: SparkSession, source_dir: str, with_object_flag: bool = False) -> DataFrame:
@@ -74,16 +78,14 @@ def parsed(spark: SparkSession, source_dir: str, with_object_flag: bool = False)
 
     The JSON is parsed once per input: the parsed log is kept as a
     columnar dataset that later jobs scan with column pruning.
-    ``with_object_flag`` adds ``is_object`` (whether the message is a JSON
-    object), computed from the raw log.
+    ``with_object_flag`` keeps ``is_object`` (whether the message is a JSON
+    object), which the parse records alongside the fields.
     """
-    if with_object_flag:
-        rows = spread(log(spark, source_dir)).withColumn("is_object", is_json_object(utf8("value")))
-        return parse_events(rows, keep=("offset", "partition", "timestamp", "is_object"))
     use_utc(spark)
-    return materialize(
+    rows = materialize(
         spark, output_dir(spark, source_dir, "parsed_log"), lambda: parse_log(spark, source_dir), PARSED_LOG_SCHEMA
     )
+    return rows if with_object_flag else rows.drop("is_object")
 
 
 def clean_from_log(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
