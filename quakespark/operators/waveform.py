@@ -18,7 +18,8 @@ def row_key() -> Column:
 def waveform_rows(samples: DataFrame, as_of: str | Column, ttl_days: int = TTL_DAYS) -> DataFrame:
     """One row per row key from its newest version (latest received_at, then larger packet_id).
 
-    A key is dropped when its newest version expired (received_at + ttl <=
+    ``sample_date`` (the UTC day of the samples) is kept for laying out the
+    store.  A key is dropped when its newest version expired (received_at + ttl <=
     as_of).  Older versions were received earlier, so they are expired
     whenever the newest is: the expiry filter runs before the aggregate
     and reaches the Parquet scan.
@@ -32,9 +33,10 @@ def waveform_rows(samples: DataFrame, as_of: str | Column, ttl_days: int = TTL_D
         F.struct("bhz", "bhn", "bhe").alias("amplitude"),
         F.struct("sampling_rate", "units", "network_code").alias("meta"),
         F.struct("snr", "gaps_count", "completeness_pct").alias("quality"),
+        F.to_date(F.timestamp_millis("timestamp_ms")).alias("sample_date"),
     )
     newest = latest_per_key(keyed, ["row_key"], ["received_at", "packet_id"])
-    return newest.select("row_key", "amplitude", "meta", "quality", "received_at", "packet_id")
+    return newest.select("row_key", "amplitude", "meta", "quality", "received_at", "packet_id", "sample_date")
 
 
 def station_quality(samples: DataFrame, as_of: str | Column, ttl_days: int = TTL_DAYS) -> DataFrame:

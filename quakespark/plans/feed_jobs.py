@@ -74,7 +74,11 @@ def new_feed_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def waveform_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Waveform store rows: newest version per row key, expired keys dropped, upserted into the store."""
+    """Waveform store rows: newest version per row key, expired keys dropped, upserted into the store.
+
+    The store is laid out by sample day (part of the row key), so an
+    upsert rewrites only the days that receive packets.
+    """
     rows = waveform.waveform_rows(inputs.waveform_samples(spark, source_dir), WAVEFORM_AS_OF)
     stored = upsert(
         spark,
@@ -82,6 +86,7 @@ def waveform_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         output_dir(spark, source_dir, "waveforms"),
         key=["row_key"],
         version=["received_at", "packet_id"],
+        partition_by=["sample_date"],
     )
     return table_rows(stored).select("row_key", "amplitude", "meta", "quality", "received_at")
 
