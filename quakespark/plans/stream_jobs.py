@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quakespark.config import output_dir, use_utc
 from quakespark.operators.parse import parse_events
