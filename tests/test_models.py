@@ -138,3 +138,17 @@ def test_zone_clustering_meets_gates(spark):
     assert len(top) == min(10, len(anomalies))
     if len(top):
         assert top["magnitude"].iloc[0] == anomalies["magnitude"].max()
+
+
+def test_fitted_zone_reports_are_exact_given_the_clustering(spark):
+    src = scale_dir("sf0.01")
+    zone_jobs.quake_zone_clustering(spark, src)
+    con = duck(src)
+    pdf = zone_jobs.clustered_events(spark, src).toPandas()
+    con.register("zoned_events", pdf)
+    for job, sql, ordered in (
+        (zone_jobs.zone_profile, zone_jobs.ZONE_PROFILE_SQL, True),
+        (zone_jobs.zone_anomalies, zone_jobs.ZONE_ANOMALIES_SQL, False),
+        (zone_jobs.zone_top_anomalies, zone_jobs.ZONE_TOP_ANOMALIES_SQL, True),
+    ):
+        assert_same_rows(job(spark, src).collect(), con.sql(sql).fetchall(), ordered=ordered)
