@@ -10,7 +10,7 @@ from quakespark.functions import utf8
 from quakespark.operators import feed, waveform
 from quakespark.plans import inputs
 from quakespark.sources.log import write_log
-from quakespark.sources.store import read_dataset, table_rows, upsert, write_dataset
+from quakespark.sources.store import table_rows, upsert
 
 LOG_TOPIC = "seismic-events"
 # Clock of the waveform store's retention check.
@@ -49,15 +49,15 @@ def _published(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFra
 def publish_feed_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Producer job: publish each event id once per producer run as a log message.
 
-    The messages are appended to a Parquet log (key and value as UTF-8
-    bytes) and returned with their snapshot and position.
+    The messages are written to a Parquet log (key and value as UTF-8
+    bytes, with the snapshot and position they came from) and read back.
     """
     _, published = _published(spark, source_dir)
-    path = output_dir(spark, source_dir, "published_messages")
-    write_dataset(feed.wire_message(published), path)
-    messages = read_dataset(spark, path)
-    write_log(messages, output_dir(spark, source_dir, "published_log"), LOG_TOPIC)
-    return messages
+    path = output_dir(spark, source_dir, "published_log")
+    write_log(feed.wire_message(published), path, LOG_TOPIC, extra=("snapshot_id", "position"), mode="overwrite")
+    return spark.read.parquet(path).select(
+        "snapshot_id", "position", utf8("key").alias("key"), utf8("value").alias("value")
+    )
 
 
 def poll_publish_counts(spark: SparkSession, source_dir: str) -> DataFrame:

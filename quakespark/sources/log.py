@@ -98,25 +98,31 @@ def preview(log: DataFrame, n: int = 15) -> DataFrame:
     )
 
 
-def to_log_records(messages: DataFrame, topic: str) -> DataFrame:
+def to_log_records(messages: DataFrame, topic: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Messages with text ``key`` and ``value`` as log records: UTF-8 bytes plus the topic."""
     return messages.select(
         F.encode(F.col("key"), "UTF-8").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
+        *extra,
     )
 
 
-def write_log(messages: DataFrame, path: str, topic: str) -> None:
+def write_log(
+    messages: DataFrame, path: str, topic: str, extra: tuple[str, ...] = (), mode: str = "append"
+) -> None:
     """Append messages to a Parquet-backed log.
 
     Offsets and append times belong to the log; a Parquet log records the
     write time as the timestamp and leaves offsets to the reader.
+    ``extra`` columns (such as where a message came from) are stored
+    beside the envelope; readers of the fixed log schema do not see them.
+    ``mode="overwrite"`` replaces the log instead of appending to it.
     """
     (
-        to_log_records(messages, topic)
+        to_log_records(messages, topic, extra)
         .withColumn("timestamp", F.current_timestamp())
-        .write.mode("append")
+        .write.mode(mode)
         .parquet(path)
     )
 

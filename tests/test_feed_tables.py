@@ -59,3 +59,10 @@ def test_load_is_idempotent(spark):
     first = sorted(table_jobs.load_event_table(spark, src).collect())
     second = sorted(table_jobs.load_event_table(spark, src).collect())
     assert first == second
+
+
+def test_publishing_twice_gives_the_same_messages(spark):
+    src = scale_dir("odd")
+    first = sorted(feed_jobs.publish_feed_log(spark, src).collect())
+    second = sorted(feed_jobs.publish_feed_log(spark, src).collect())
+    assert first == second
