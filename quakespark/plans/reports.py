@@ -119,8 +119,8 @@ SELECT net, count(*) AS tsunami_events, {_R('avg(mag)', 2)} AS avg_mag,
 FROM clean WHERE tsunami_flag = 1 GROUP BY net ORDER BY tsunami_events DESC, net"""
 
 MOST_SIGNIFICANT_SQL = f"""WITH {CLEAN_EVENTS_CTES}
-SELECT CAST(row_number() OVER (ORDER BY sig DESC NULLS LAST, event_id, mag DESC, time_iso,
-         depth_km, net, tsunami_flag) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY sig DESC NULLS LAST, event_id NULLS FIRST, mag DESC NULLS LAST,
+         time_iso NULLS FIRST, depth_km NULLS FIRST, net NULLS FIRST, tsunami_flag NULLS FIRST) AS INTEGER) AS rank,
        event_id, mag, depth_km, depth_band, net, sig, tsunami_flag, time_iso
 FROM clean ORDER BY rank LIMIT 10"""
 
