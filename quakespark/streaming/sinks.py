@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quakespark.operators.clean import clean_events
+from quakespark.operators.parse import parse_events
 from quakespark.schemas import ALERT_KEY, ALERT_LAYOUT, ARRIVAL_ORDER, REGION_STATS_KEY
 from quakespark.sources.store import upsert
 from quakespark.streaming.alerts import alerts
@@ -85,6 +87,21 @@ def start_file_sink(rows: DataFrame, path: str, checkpoint: str, available_now:
     return _trigger(writer, None, available_now).outputMode("append").start()
 
 
+def start_clean_sink(
+    log: DataFrame, path: str, checkpoint: str, trigger: str | None = TRIGGER, available_now: bool = False
+) -> StreamingQuery:
+    """Keep the clean events dataset up to date from a log stream.
+
+    Each micro-batch parses and cleans only the messages that arrived since
+    the last one and appends them (with their arrival order) to the
+    dataset, exactly once through the file sink's own log; a growing log
+    is never parsed again as a whole.
+    """
+    rows = clean_events(parse_events(log), keep=tuple(ARRIVAL_ORDER))
+    writer = rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger, available_now).outputMode("append").queryName("clean_events").start()
+
+
 def run_streams(
     events: DataFrame,
     alerts_table: str,

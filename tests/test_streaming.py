@@ -234,3 +234,21 @@ def test_stats_sink_resumes_with_its_window_state(spark):
                 os.rename(os.path.join(later, name), os.path.join(staged, "log", name))
     got = sorted(table_rows(read_dataset(spark, table)).drop("updated_at").collect())
     assert got == want
+
+
+def test_clean_stream_equals_batch_etl(spark):
+    from quakespark.plans import reports
+    from quakespark.schemas import CLEAN_SCHEMA
+
+    src = scale_dir("odd")
+    folder = tempfile.mkdtemp(prefix="clean-stream-")
+    log = inputs.log(spark, src)
+    log.where("offset % 3 = 0").write.parquet(os.path.join(folder, "log", "a"))
+    out, checkpoint = os.path.join(folder, "clean"), os.path.join(folder, "ck")
+    for extra in ("offset % 3 = 1", "offset % 3 = 2", None):
+        stream = read_log_stream(spark, os.path.join(folder, "log", "*"))
+        sinks.start_clean_sink(stream, out, checkpoint, available_now=True).awaitTermination()
+        if extra:
+            log.where(extra).write.parquet(os.path.join(folder, "log", extra[-1]))
+    got = spark.read.schema(CLEAN_SCHEMA).parquet(out).collect()
+    assert sorted(got) == sorted(reports.clean_events_etl(spark, src).collect())
