@@ -102,3 +102,31 @@ def test_upsert_keeps_latest_version_in_any_order(spark, batches, seed):
             want[k] = max(want.get(k, (v, p)), (v, p))
     got = {r["k"]: (r["v"], r["payload"]) for r in read_table(spark, path).collect()}
     assert got == want
+
+
+_arrivals = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 40 * 60)), min_size=1, max_size=30)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(arrivals=_arrivals)
+def test_horizon_dedup_bounds_hold_for_any_arrivals(spark, arrivals):
+    import datetime as dt
+
+    from quakespark.streaming.dedup import dedup_within_horizon
+
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, 0, base + dt.timedelta(minutes=m), e) for i, (e, m) in enumerate(arrivals)]
+    df = spark.createDataFrame(rows, "offset long, partition int, timestamp timestamp, event_id string")
+    kept = {r["offset"] for r in dedup_within_horizon(df, horizon_hours=2).collect()}
+    horizon = dt.timedelta(hours=2)
+    for event in {e for e, _ in arrivals}:
+        mine = sorted((r for r in rows if r[3] == event), key=lambda r: (r[2], r[1], r[0]))
+        assert mine[0][0] in kept
+        last = None
+        for offset, _, ts, _ in mine:
+            if last is not None and ts - last < horizon:
+                assert offset not in kept
+            if last is not None and ts - last > 2 * horizon:
+                assert offset in kept
+            if offset in kept:
+                last = ts
