@@ -66,6 +66,7 @@ e AS (
     arg_max(mag, ("timestamp", "partition", "offset")) AS last_mag
   FROM m GROUP BY event_id HAVING count(DISTINCT mag) >= 2
 )
-SELECT event_id, first_at, last_at, (epoch_us(last_at) - epoch_us(first_at)) / 3600000000.0 AS lag_hours,
+SELECT event_id, timezone('UTC', first_at) AS first_at, timezone('UTC', last_at) AS last_at,
+  (epoch_us(last_at) - epoch_us(first_at)) / 3600000000.0 AS lag_hours,
   first_mag, last_mag, last_mag - first_mag AS mag_change
 FROM e"""

@@ -114,7 +114,7 @@ flat AS (
     f.properties.gap AS gap, f.properties.rms AS rms, f.properties.nst AS nst, f.properties.dmin AS dmin,
     f.properties.sig AS sig, f.properties.net AS net, f.properties.magType AS mag_type,
     f.properties.type AS event_type, f.properties.alert AS alert, f.properties.tsunami AS tsunami,
-    f.properties.felt AS felt, f.properties.status AS status, fetched_at AS ingested_at
+    f.properties.felt AS felt, f.properties.status AS status, timezone('UTC', fetched_at) AS ingested_at
   FROM feat
 )"""
 
@@ -142,7 +142,8 @@ published AS (
 
 POLL_PUBLISH_COUNTS_SQL = f"""WITH {_PUBLISHED_CTES},
 per AS (SELECT snapshot_id, count(*) AS n FROM published GROUP BY snapshot_id)
-SELECT runs.snapshot_id, runs.feed, runs.fetched_at, CAST(COALESCE(per.n, 0) AS BIGINT) AS new_events,
+SELECT runs.snapshot_id, runs.feed, timezone('UTC', runs.fetched_at) AS fetched_at,
+  CAST(COALESCE(per.n, 0) AS BIGINT) AS new_events,
   CAST(sum(COALESCE(per.n, 0)) OVER (PARTITION BY runs.run ORDER BY runs.fetched_at, runs.snapshot_id
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_seen
 FROM runs LEFT JOIN per USING (snapshot_id)"""
@@ -152,13 +153,14 @@ SELECT snapshot_id, position, event_id AS key FROM published"""
 
 NEW_FEED_EVENTS_SQL = f"""WITH {_FLAT_CTES},
 keys AS (SELECT DISTINCT TRY(decode(key)) AS event_id FROM quake_log WHERE key IS NOT NULL)
-SELECT event_id, min(fetched_at) AS first_seen_at, count(DISTINCT snapshot_id) AS snapshots
+SELECT event_id, min(timezone('UTC', fetched_at)) AS first_seen_at, count(DISTINCT snapshot_id) AS snapshots
 FROM flat WHERE event_id IS NOT NULL AND event_id NOT IN (SELECT event_id FROM keys WHERE event_id IS NOT NULL)
 GROUP BY event_id"""
 
 WAVEFORM_ROWS_SQL = """SELECT row_key, {'bhz': bhz, 'bhn': bhn, 'bhe': bhe} AS amplitude,
   {'sampling_rate': sampling_rate, 'units': units, 'network_code': network_code} AS meta,
-  {'snr': snr, 'gaps_count': gaps_count, 'completeness_pct': completeness_pct} AS quality, received_at
+  {'snr': snr, 'gaps_count': gaps_count, 'completeness_pct': completeness_pct} AS quality,
+  timezone('UTC', received_at) AS received_at
 FROM (
   SELECT *, event_id || '#' || station_id || '#' || CAST(timestamp_ms AS VARCHAR) AS row_key,
     row_number() OVER (PARTITION BY event_id || '#' || station_id || '#' || CAST(timestamp_ms AS VARCHAR)

@@ -99,10 +99,12 @@ def route_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB dialect over table quake_log), used to test the jobs above.
-DECODE_ENVELOPE_SQL = """SELECT "offset", TRY(decode(key)) AS event_id, TRY(decode(value)) AS raw_json, "timestamp"
+DECODE_ENVELOPE_SQL = """SELECT "offset", TRY(decode(key)) AS event_id, TRY(decode(value)) AS raw_json,
+  timezone('UTC', "timestamp") AS "timestamp"
 FROM quake_log"""
 
-LOG_PREVIEW_SQL = """SELECT "offset", "timestamp", TRY(decode(key)) AS event_id, TRY(decode(value)) AS raw_json
+LOG_PREVIEW_SQL = """SELECT "offset", timezone('UTC', "timestamp") AS "timestamp", TRY(decode(key)) AS event_id,
+  TRY(decode(value)) AS raw_json
 FROM quake_log ORDER BY "timestamp", "partition", "offset" LIMIT 15"""
 
 LOG_FIELD_PEEK_SQL = """WITH r AS (SELECT *, TRY(decode(value)) AS text FROM quake_log),
@@ -111,7 +113,7 @@ SELECT "offset", TRY(decode(key)) AS event_id,
   TRY_CAST(json_extract_string(v, '$.mag') AS DOUBLE) AS magnitude,
   json_extract_string(v, '$.place') AS place,
   TRY_CAST(json_extract_string(v, '$.depth_km') AS DOUBLE) AS depth_km,
-  "timestamp", count(*) OVER () AS messages
+  timezone('UTC', "timestamp") AS "timestamp", count(*) OVER () AS messages
 FROM t"""
 
 FLAG_SIGNIFICANT_SQL = f"""WITH {PARSED_EVENTS_CTES}
@@ -120,7 +122,8 @@ SELECT "offset", event_id, mag, COALESCE(place, 'Unknown') AS place, substr(time
 FROM parsed WHERE is_object"""
 
 UNPARSABLE_MESSAGES_SQL = f"""WITH {PARSED_EVENTS_CTES}
-SELECT "offset", "partition", "timestamp", TRY(decode(key)) AS event_id, TRY(decode(value)) AS raw,
+SELECT "offset", "partition", timezone('UTC', "timestamp") AS "timestamp", TRY(decode(key)) AS event_id,
+  TRY(decode(value)) AS raw,
   CASE WHEN value IS NULL THEN 'null value' ELSE 'not a JSON object' END AS reason
 FROM parsed WHERE NOT is_object"""
 
@@ -132,7 +135,7 @@ first_arrival AS (
 )"""
 
 DEDUP_FIRST_SEEN_SQL = f"""WITH {_FIRST_ARRIVAL_CTES}
-SELECT event_id, "offset", "timestamp", mag FROM first_arrival"""
+SELECT event_id, "offset", timezone('UTC', "timestamp") AS "timestamp", mag FROM first_arrival"""
 
 DEDUP_CLEAN_CTES = f"""{_FIRST_ARRIVAL_CTES},
 dedup_clean AS (

@@ -171,5 +171,5 @@ latest AS (
 )
 SELECT event_id, mag AS actual_mag, sqrt(COALESCE(sig, 0) * 650.0) / 100 AS predicted_mag,
   abs(mag - sqrt(COALESCE(sig, 0) * 650.0) / 100) AS prediction_error, depth_km, depth_band, nst, gap, rms,
-  TIMESTAMPTZ '{FIXED_PREDICTED_AT}+00' AS predicted_at
+  TIMESTAMP '{FIXED_PREDICTED_AT}' AS predicted_at
 FROM latest"""

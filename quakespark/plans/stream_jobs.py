@@ -136,7 +136,8 @@ WHERE (bound IS NULL OR window_end > bound)
 GROUP BY window_start, window_end, depth_band"""
 
 STREAM_LATE_DROPS_SQL = f"""WITH {_STREAM_CTES}
-SELECT "offset", event_id, event_ts, batch_start AS batch_minute, CAST(count(*) AS INTEGER) AS dropped_windows
+SELECT "offset", event_id, event_ts, timezone('UTC', batch_start) AS batch_minute,
+  CAST(count(*) AS INTEGER) AS dropped_windows
 FROM win WHERE bound IS NOT NULL AND window_end <= bound
 GROUP BY "offset", event_id, event_ts, batch_start"""
 
