@@ -18,10 +18,6 @@ MONTH_FEED = "all_month"
 SNAPSHOT_ORDER = ["fetched_at", "snapshot_id"]
 OCCURRENCE_ORDER = ["fetched_at", "snapshot_id", "position"]
 
-# Feed property -> wire field, for the properties that are renamed.
-_RENAMED = {"time": "time_ms", "updated": "updated_ms", "magType": "mag_type", "type": "event_type"}
-
-
 def _prop(name: str) -> Column:
     return F.col(f"_f.properties.{name}")
 
