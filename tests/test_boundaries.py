@@ -130,3 +130,23 @@ def test_horizon_dedup_bounds_hold_for_any_arrivals(spark, arrivals):
                 assert offset in kept
             if offset in kept:
                 last = ts
+
+
+def test_results_do_not_depend_on_row_order(spark):
+    from tests.conftest import scale_dir
+
+    from quakespark.operators import feed, waveform
+    from quakespark.operators.dedup import first_arrival
+    from quakespark.plans import inputs
+
+    src = scale_dir("odd")
+    parsed = inputs.parsed(spark, src)
+    snaps = inputs.snapshots(spark, src)
+    samples = inputs.waveform_samples(spark, src)
+    for build, table in (
+        (lambda t: first_arrival(t), parsed),
+        (lambda t: feed.combine_feeds(feed.flatten_features(t)), snaps),
+        (lambda t: waveform.waveform_rows(t, "2027-04-20 00:00:00"), samples),
+    ):
+        shuffled = table.repartition(7, F.rand(seed=3))
+        assert sorted(build(table).collect()) == sorted(build(shuffled).collect())
