@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quakespark.config import output_dir, use_utc
 from quakespark.operators.parse import parse_events
@@ -56,7 +57,9 @@ def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     if not is_complete(spark, table):
         # No alert-level event has streamed through yet: the table is empty.
         return spark.createDataFrame([], alerts(events).schema)
-    return table_rows(read_dataset(spark, table)).select(*ALERT_FIELDS)
+    schema = alerts(events).schema
+    # Folder columns come back typed by partition inference; state the types.
+    return table_rows(read_dataset(spark, table)).select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in ALERT_FIELDS])
 
 
 def window_stats(spark: SparkSession, source_dir: str) -> DataFrame:

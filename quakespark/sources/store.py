@@ -133,7 +133,8 @@ def upsert(
     cols = list(new.columns)
     exists = is_complete(spark, path)
     if exists:
-        stored = spark.read.parquet(path).select(*cols)
+        # The stored rows have the new rows' schema; stating it types the folder columns.
+        stored = spark.read.schema(new.schema).parquet(path).select(*cols)
     elif base is not None:
         seeded = base.select(
             *[F.col(c) if c in base.columns else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns]
