@@ -27,3 +27,28 @@ def test_missing_tables_fail_their_checks_only(spark):
         assert rows[name]["status"] == "FAIL", name
     passed = sum(1 for n, r in rows.items() if n != "pass rate" and r["status"] == "PASS")
     assert rows["pass rate"]["value"] == f"{passed * 100 / 16:.1f}"
+
+
+def test_each_check_fails_on_input_built_to_break_it(spark):
+    from quakespark.operators import validation as v
+
+    # Made-up clean rows: a null magnitude, a row without a known band, too few rows.
+    clean = spark.createDataFrame(
+        [("a", None, "shallow", "n1", 1), ("b", 2.0, None, "n1", 0)],
+        "event_id string, mag double, depth_band string, net string, tsunami_flag int",
+    )
+    empty_log = spark.createDataFrame([], "offset long")
+    bad_metrics = {"rmse": 2.0, "r2": 0.1, "mae": 1.5}
+    checks = [
+        v.check_log_not_empty(lambda: empty_log),
+        v.check_no_null_mag(lambda: clean),
+        v.check_band_coverage(lambda: clean, ["shallow", "intermediate", "deep"]),
+        v.check_stored("events", lambda: spark.read.parquet("/nonexistent/events")),
+        *v.check_model_metrics(lambda: bad_metrics, 0.65, 0.70, 0.45),
+        v.check_model_reload(lambda: clean.limit(3), 100),
+        *v.check_reports({"report tsunami networks": ("rows", lambda: clean.where("tsunami_flag = 5"))}),
+        v.check_volume(lambda: clean, 500),
+    ]
+    results = [v.run_check(c) for c in checks]
+    assert [r[1] for r in results] == ["FAIL"] * len(checks), results
+    assert results[3][2].startswith("error:")
