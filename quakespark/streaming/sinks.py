@@ -42,9 +42,13 @@ def start_alert_sink(
     rows = alerts(events, keep=tuple(ARRIVAL_ORDER))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert(batch.sparkSession, batch, table, key=ALERT_KEY, version=ARRIVAL_ORDER, partition_by=ALERT_LAYOUT)
+        # The upsert reads the micro-batch more than once; keep it for the duration.
+        rows = batch.persist()
+        try:
+            if not rows.isEmpty():
+                upsert(rows.sparkSession, rows, table, key=ALERT_KEY, version=ARRIVAL_ORDER, partition_by=ALERT_LAYOUT)
+        finally:
+            rows.unpersist()
 
     writer = rows.writeStream.foreachBatch(write).outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger, available_now).queryName("alerts").start()
@@ -62,10 +66,13 @@ def start_stats_sink(
     stats = window_stats(with_lateness(events, delay_min))
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = latest_window_per_day(region_stats_rows(batch))
-        upsert(batch.sparkSession, rows, table, key=REGION_STATS_KEY, version=["window_start"])
+        closed = batch.persist()
+        try:
+            if not closed.isEmpty():
+                rows = latest_window_per_day(region_stats_rows(closed))
+                upsert(closed.sparkSession, rows, table, key=REGION_STATS_KEY, version=["window_start"])
+        finally:
+            closed.unpersist()
 
     writer = stats.writeStream.foreachBatch(write).outputMode("append").option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger, available_now).queryName("region_stats").start()
