@@ -17,6 +17,10 @@ from quakespark.streaming.alerts import alerts
 from quakespark.streaming.events import STREAM_EVENT_COLUMNS, stream_events
 
 
+# Largest number of log files one micro-batch takes, so a long backlog is read in bounded batches.
+LOG_FILES_PER_BATCH = 1000
+
+
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_events(inputs.parsed(spark, source_dir))
 
@@ -28,7 +32,7 @@ def stream_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     into a Parquet file sink with its own checkpoint, and reads it back.
     """
     use_utc(spark)
-    log = read_log_stream(spark, table_path(source_dir, "quake_log"))
+    log = read_log_stream(spark, table_path(source_dir, "quake_log"), LOG_FILES_PER_BATCH)
     events = stream_events(parse_events(log)).select(*STREAM_EVENT_COLUMNS)
     path = output_dir(spark, source_dir, "monitor")
     query = sinks.start_file_sink(events, path, output_dir(spark, source_dir, "checkpoints/monitor"))
@@ -45,7 +49,7 @@ def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     it and finds nothing new, so the table stays as it is.
     """
     use_utc(spark)
-    log = read_log_stream(spark, table_path(source_dir, "quake_log"))
+    log = read_log_stream(spark, table_path(source_dir, "quake_log"), LOG_FILES_PER_BATCH)
     events = stream_events(parse_events(log))
     table = output_dir(spark, source_dir, "alerts")
     query = sinks.start_alert_sink(
