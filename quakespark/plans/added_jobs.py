@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quakespark.operators import audit, seismicity, waveform
-from quakespark.plans import inputs, log_jobs
+from quakespark.plans import inputs, log_jobs, stream_jobs
 from quakespark.plans.feed_jobs import WAVEFORM_AS_OF
 from quakespark.plans.inputs import PARSED_EVENTS_CTES
 from quakespark.plans.log_jobs import DEDUP_CLEAN_CTES
@@ -21,6 +22,20 @@ def waveform_station_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return waveform.station_quality(inputs.waveform_samples(spark, source_dir), WAVEFORM_AS_OF)
 
 
+def alert_level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored alerts per day and colour level, with the largest magnitude and tsunami-flagged alerts."""
+    stored = stream_jobs.stream_alerts(spark, source_dir)
+    return (
+        stored.groupBy("alert_date", "alert_level")
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.max("mag").alias("max_mag"),
+            F.count_if(F.col("tsunami_flag") == 1).alias("tsunami_alerts"),
+        )
+        .orderBy("alert_date", "alert_level")
+    )
+
+
 def revision_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per revised event: how long its magnitude kept changing, and by how much."""
     return audit.revision_lag(inputs.parsed(spark, source_dir))
@@ -70,3 +85,8 @@ SELECT event_id, timezone('UTC', first_at) AS first_at, timezone('UTC', last_at)
   (epoch_us(last_at) - epoch_us(first_at)) / 3600000000.0 AS lag_hours,
   first_mag, last_mag, last_mag - first_mag AS mag_change
 FROM e"""
+
+ALERT_LEVEL_COUNTS_SQL = f"""WITH {stream_jobs.STORED_ALERTS_CTES}
+SELECT alert_date, alert_level, count(*) AS alerts, max(mag) AS max_mag,
+  count(*) FILTER (WHERE tsunami_flag = 1) AS tsunami_alerts
+FROM stored_alerts GROUP BY alert_date, alert_level ORDER BY alert_date, alert_level"""

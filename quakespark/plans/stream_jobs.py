@@ -122,14 +122,19 @@ _WINDOW_AGGS = f"""count(*) AS event_count, max(mag) AS max_mag, {_R('avg(mag)',
 STREAM_MONITOR_SQL = f"""WITH {_STREAM_CTES}
 SELECT "offset", event_id, mag, place, depth_band, depth_km, net, tsunami_flag, event_ts FROM stream"""
 
-STREAM_ALERTS_SQL = f"""WITH {_STREAM_CTES}
-SELECT alert_date, alert_time, event_id, mag, alert_level, tsunami_flag, place, latitude, longitude FROM (
-  SELECT CAST(event_ts AS DATE) AS alert_date, event_ts AS alert_time, event_id, mag,
-    CASE WHEN mag >= 7 THEN 'red' WHEN mag >= 6 THEN 'orange' WHEN mag >= 5 THEN 'yellow' ELSE 'green' END AS alert_level,
-    tsunami_flag, place, latitude, longitude,
-    row_number() OVER (PARTITION BY CAST(event_ts AS DATE), event_ts, event_id
-                       ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
-  FROM stream WHERE mag >= 4.0 AND event_ts IS NOT NULL) WHERE rn = 1"""
+STORED_ALERTS_CTES = f"""{_STREAM_CTES},
+stored_alerts AS (
+  SELECT alert_date, alert_time, event_id, mag, alert_level, tsunami_flag, place, latitude, longitude FROM (
+    SELECT CAST(event_ts AS DATE) AS alert_date, event_ts AS alert_time, event_id, mag,
+      CASE WHEN mag >= 7 THEN 'red' WHEN mag >= 6 THEN 'orange' WHEN mag >= 5 THEN 'yellow' ELSE 'green' END AS alert_level,
+      tsunami_flag, place, latitude, longitude,
+      row_number() OVER (PARTITION BY CAST(event_ts AS DATE), event_ts, event_id
+                         ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM stream WHERE mag >= 4.0 AND event_ts IS NOT NULL) WHERE rn = 1
+)"""
+
+STREAM_ALERTS_SQL = f"""WITH {STORED_ALERTS_CTES}
+SELECT * FROM stored_alerts"""
 
 WINDOW_STATS_SQL = f"""WITH {_STREAM_CTES}
 SELECT window_start, window_end, depth_band, {_WINDOW_AGGS}

@@ -13,6 +13,7 @@ CASES = {
     "magnitude_b_value": (added_jobs.magnitude_b_value, added_jobs.MAGNITUDE_B_VALUE_SQL),
     "waveform_station_quality": (added_jobs.waveform_station_quality, added_jobs.WAVEFORM_STATION_QUALITY_SQL),
     "revision_lag": (added_jobs.revision_lag, added_jobs.REVISION_LAG_SQL),
+    "alert_level_counts": (added_jobs.alert_level_counts, added_jobs.ALERT_LEVEL_COUNTS_SQL),
 }
 
 
