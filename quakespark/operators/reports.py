@@ -185,6 +185,24 @@ def daily_trend(clean: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def band_class_matrix(clean: DataFrame) -> DataFrame:
+    """Clean events per (depth band, magnitude class), with a subtotal per band and a grand total.
+
+    One rollup aggregate: subtotal rows have a null ``mag_class``, the
+    grand total also a null ``depth_band``; ``level`` tells them apart
+    (0 for a cell, 1 for a band subtotal, 3 for the grand total).
+    """
+    return (
+        clean.rollup("depth_band", "mag_class")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            round_half_up(F.avg("mag"), 3).alias("avg_mag"),
+            F.grouping_id().cast("int").alias("level"),
+        )
+        .orderBy(F.asc_nulls_last("depth_band"), F.asc_nulls_last("mag_class"))
+    )
+
+
 def sql_over_events(clean: DataFrame, query: str, view: str = "seismic_events") -> DataFrame:
     """Run Spark SQL over clean events exposed as the temporary view ``view``."""
     clean.createOrReplaceTempView(view)

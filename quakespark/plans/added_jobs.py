@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.operators import audit, seismicity, waveform
+from quakespark.operators import audit, reports, seismicity, waveform
 from quakespark.plans import inputs, log_jobs, stream_jobs
 from quakespark.plans.feed_jobs import WAVEFORM_AS_OF
-from quakespark.plans.inputs import PARSED_EVENTS_CTES
+from quakespark.plans.inputs import CLEAN_EVENTS_CTES, PARSED_EVENTS_CTES, round_sql
 from quakespark.plans.log_jobs import DEDUP_CLEAN_CTES
 
 
@@ -36,6 +36,11 @@ def alert_level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def band_class_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean events per depth band and magnitude class, with band subtotals and a grand total."""
+    return reports.band_class_matrix(inputs.clean(spark, source_dir))
+
+
 def revision_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per revised event: how long its magnitude kept changing, and by how much."""
     return audit.revision_lag(inputs.parsed(spark, source_dir))
@@ -90,3 +95,9 @@ ALERT_LEVEL_COUNTS_SQL = f"""WITH {stream_jobs.STORED_ALERTS_CTES}
 SELECT alert_date, alert_level, count(*) AS alerts, max(mag) AS max_mag,
   count(*) FILTER (WHERE tsunami_flag = 1) AS tsunami_alerts
 FROM stored_alerts GROUP BY alert_date, alert_level ORDER BY alert_date, alert_level"""
+
+BAND_CLASS_MATRIX_SQL = f"""WITH {CLEAN_EVENTS_CTES}
+SELECT depth_band, mag_class, count(*) AS events, {round_sql('avg(mag)', 3)} AS avg_mag,
+  CAST(grouping(depth_band, mag_class) AS INTEGER) AS level
+FROM clean GROUP BY ROLLUP (depth_band, mag_class)
+ORDER BY depth_band NULLS LAST, mag_class NULLS LAST"""

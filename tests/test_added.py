@@ -14,6 +14,7 @@ CASES = {
     "waveform_station_quality": (added_jobs.waveform_station_quality, added_jobs.WAVEFORM_STATION_QUALITY_SQL),
     "revision_lag": (added_jobs.revision_lag, added_jobs.REVISION_LAG_SQL),
     "alert_level_counts": (added_jobs.alert_level_counts, added_jobs.ALERT_LEVEL_COUNTS_SQL),
+    "band_class_matrix": (added_jobs.band_class_matrix, added_jobs.BAND_CLASS_MATRIX_SQL),
 }
 
 
