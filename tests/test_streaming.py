@@ -252,3 +252,16 @@ def test_clean_stream_equals_batch_etl(spark):
             log.where(extra).write.parquet(os.path.join(folder, "log", extra[-1]))
     got = spark.read.schema(CLEAN_SCHEMA).parquet(out).collect()
     assert sorted(got) == sorted(reports.clean_events_etl(spark, src).collect())
+
+
+def test_stated_watermark_rule_on_the_late_data_scenario(spark):
+    folder = _scenario_folder(spark)
+    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(folder, "log", "*"))
+    events = stream_events(parse_events(log))
+    # Batch bounds: none, 23:52, 00:25, 00:26.  The 00:02 row of the third batch is already
+    # past both its windows (ends 00:05 and 00:10), unlike in Spark's own stream, which filters
+    # by the previous batch's watermark.  Emitted: windows ending by 00:42 - 15 min = 00:27.
+    got = {(r["window_start"].strftime("%H:%M"), r["event_count"]) for r in windows.emitted_window_stats(events).collect()}
+    assert got == {("23:55", 1), ("00:00", 2), ("00:05", 1)}
+    drops = {r["event_id"]: r["dropped_windows"] for r in windows.late_drops(events).collect()}
+    assert drops == {"e3": 2, "e5": 2}
