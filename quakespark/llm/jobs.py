@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.llm import exact_dedup, packing, quality
+from quakespark.llm import bpe, exact_dedup, language, line_dedup, packing, quality, toxicity
+from quakespark.llm.texts import fold
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,11 +21,49 @@ def tokenizer_file(name: str) -> str:
         return file.read()
 
 
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of each document's BPE ids and of the text decoded from them."""
+    docs, vocabulary = read_documents(spark, folder), tokenizer_file("word_bpe_49k.json")
+    encoded = bpe.encode(docs, vocabulary, bpe.share_lexicon(docs, vocabulary))
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences of at most 1024 tokens: where each piece of each document lies."""
     return packing.pack(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
 
 
+def learn_toxicity(spark: SparkSession, folder: str, docs: DataFrame) -> toxicity.Lexicon:
+    """The lexicon learned from labelled documents outside the held-out fifth."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return toxicity.learn(docs, labels.where(fold(F.col("doc_id"), 5) != 0))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, from 0 to 1. One fifth of the documents never serves for learning."""
+    docs = read_documents(spark, folder)
+    scored = toxicity.score(docs, learn_toxicity(spark, folder, docs))
+    return scored.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def predict_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that one quarter of them never serves to learn."""
+    docs = read_documents(spark, folder)
+    model = language.learn(docs.where(fold(F.col("doc_id"), 4) != 2))
+    found = language.identify(docs, model)
+    return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts and a digest of each document after repeated lines are gone from all but one document."""
+    docs = read_documents(spark, folder)
+    cleaned = line_dedup.drop_lines(docs, line_dedup.new_index(docs))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality statistics of each document and whether it survives line-first cleaning."""
     return quality.clean_lines(read_documents(spark, folder), with_text=False)

@@ -27,7 +27,23 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only `doc_id` (long) and `text`, null texts as empty ones."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select(*id_and_text_columns())
+
+
+def id_and_text_columns() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")]
+
+
+def with_rest(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text` as in `id_and_text`, and all other columns packed in `rest`, so that none of their
+    names can clash with an operator's own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select(*id_and_text_columns(), F.struct(*(others or [F.lit(0).alias("none")])).alias("rest"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own `columns` again, from rows made by `with_rest`."""
+    return rows.select(*(F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in columns))
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -77,3 +93,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{shared_dir(rows.sparkSession)}/quakespark-llm/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def training_rows(labelled: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` of the rows (`doc_id` and few narrow columns), chosen by a hash of the id and so
+    spread evenly over the table. The bound makes the result small enough to broadcast."""
+    return F.broadcast(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
