@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import math
 import pickle
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -37,10 +39,10 @@ def grams(word: str, length: int) -> list[str]:
 
 class Model(dict):
     """Remembers a row of log frequencies, one per language, for each of the last words seen. `tables` holds
-    one table per unit: whole words under 0, n-grams under their length."""
+    for whole words under 0, and for n-grams under their length, the row of each in `logs`."""
 
-    def __init__(self, languages: list[str], tables: dict[int, dict[str, list[float]]]):
-        self.languages, self.tables = languages, tables
+    def __init__(self, languages: list[str], tables: dict[int, dict[str, int]], logs: np.ndarray):
+        self.languages, self.tables, self.logs = languages, tables, logs
         self.rows = np.zeros((REMEMBERED_WORDS + 1, len(languages)))
 
     def __missing__(self, word: str) -> int:
@@ -52,11 +54,11 @@ class Model(dict):
 
     def frequencies(self, word: str) -> np.ndarray:
         if (known := self.tables[0].get(word)) is not None:
-            return np.array(known)
+            return self.logs[known]
         for length in LENGTHS:
             table = self.tables[length]
             if found := [table[g] for g in grams(word, length) if g in table]:
-                return np.mean(found, axis=0)
+                return self.logs[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -108,27 +110,38 @@ def learn(docs: DataFrame, limit: int = TRAINING_DOCS) -> Model:
         for units, size in (("unit = 0", WORDS_PER_LANGUAGE), ("unit > 0", GRAMS_PER_LANGUAGE)):
             top = counts.where((F.col("lang") == lang) & F.expr(units) & (F.col("count") > 1)).orderBy(F.desc("count"), "unit", "gram").limit(size)
             kept = top if kept is None else kept.unionByName(top)
-    found: dict[int, dict[str, dict[str, int]]] = {unit: defaultdict(dict) for unit in (0, *LENGTHS)}
-    for row in kept.collect() if kept is not None else []:
-        found[row.unit][row.gram][row.lang] = row["count"]
+    tables: dict[int, dict[str, int]] = {unit: {} for unit in (0, *LENGTHS)}
+    sizes = np.array([[totals.get((lang, unit), 0) + 1 for lang in languages] for unit in range(max(LENGTHS) + 1)], float)
+    top = kept.toPandas() if kept is not None else None
     counts.unpersist()
-    tables = {
-        unit: {gram: [math.log((own.get(lang, 0) + 0.5) / (totals.get((lang, unit), 0) + 1)) for lang in languages] for gram, own in by_gram.items()}
-        for unit, by_gram in found.items()
-    }
-    return Model(languages, tables)
+    if top is None or not len(top):
+        return Model([], tables, np.zeros((0, 0)))
+    found, rows = np.unique(pd.util.hash_array(top["gram"].to_numpy()) ^ top["unit"].to_numpy().astype(np.uint64), return_inverse=True)
+    logs = np.zeros((len(found), len(languages)))
+    logs[rows, np.searchsorted(languages, top["lang"])] = top["count"]
+    units = np.zeros(len(found), int)
+    units[rows] = top["unit"]
+    for unit in tables:
+        own = (top["unit"] == unit).to_numpy()
+        tables[unit] = dict(zip(top["gram"][own], rows[own].tolist()))
+    return Model(languages, tables, np.log((logs + 0.5) / sizes[units]))
+
+
+#: The model that this process loaded last, by its name.
+_loaded: dict[str, Model] = {}
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """`doc_id`, `lang_pred` and `score` (0 to 1) of every document. A text that is null or has no letter is
     `und` with score 0, as is every text if nothing was learned."""
-    data = docs.sparkSession.sparkContext.broadcast(pickle.dumps((model.languages, model.tables)))
-    held: list[Model] = []
+    data = docs.sparkSession.sparkContext.broadcast(pickle.dumps((model.languages, model.tables, model.logs)))
+    name = uuid.uuid4().hex
 
     def process(part: pa.RecordBatch) -> dict:
-        if not held:
-            held.append(Model(*pickle.loads(data.value)))
-        found = [held[0].predict(text.decode("utf-8", "replace")) for text in as_bytes(part.column("text"))]
+        if name not in _loaded:
+            _loaded.clear()
+            _loaded[name] = Model(*pickle.loads(data.value))
+        found = [_loaded[name].predict(text.decode("utf-8", "replace")) for text in as_bytes(part.column("text"))]
         return {"doc_id": part.column("doc_id"), "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]}
 
     return map_texts(id_and_text(docs), process, "doc_id long, lang_pred string, score double")
