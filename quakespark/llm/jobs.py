@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.llm import bpe, exact_dedup, language, line_dedup, packing, quality, toxicity
+from quakespark.llm import bpe, exact_dedup, language, line_dedup, near_dedup, packing, quality, toxicity
 from quakespark.llm.texts import fold
 
 
@@ -21,6 +21,11 @@ def tokenizer_file(name: str) -> str:
         return file.read()
 
 
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 per cent of their word pairs; one of each group stays."""
+    return near_dedup.near_groups(read_documents(spark, folder))
+
+
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of each document's BPE ids and of the text decoded from them."""
     docs, vocabulary = read_documents(spark, folder), tokenizer_file("word_bpe_49k.json")
