@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.llm import bpe, exact_dedup, language, line_dedup, near_dedup, packing, quality, toxicity
+from quakespark.llm import bpe, exact_dedup, language, language_model, line_dedup, near_dedup, packing, quality, repeats, toxicity
 from quakespark.llm.texts import fold
 
 
@@ -21,6 +21,12 @@ def tokenizer_file(name: str) -> str:
         return file.read()
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes and a digest of each document after all passages of 400 bytes that occur elsewhere are cut out."""
+    cleaned = repeats.remove_repeats(read_documents(spark, folder).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("data", 256).alias("kept_sha256"))
+
+
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 per cent of their word pairs; one of each group stays."""
     return near_dedup.near_groups(read_documents(spark, folder))
@@ -62,6 +68,13 @@ def predict_language(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a model that one tenth of them never serves to learn."""
+    part = fold(F.col("doc_id"), 10)
+    role = F.when(part == 0, language_model.SCORED).when(part == 1, language_model.DELETED).otherwise(language_model.COUNTED)
+    return language_model.score_texts(read_documents(spark, folder), role)
+
+
 def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts and a digest of each document after repeated lines are gone from all but one document."""
     docs = read_documents(spark, folder)
