@@ -27,9 +27,12 @@ def ascii_lower(text: Column) -> Column:
 
 
 def _named(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Add `name`, the place of the row's `keys` in their sorted order. Names are materialised, so that
-    losing an executor cannot change them."""
-    names = rows.select(*keys).distinct().orderBy(*keys).withColumn("name", F.monotonically_increasing_id())
+    """Add `name`, the place of the row's `keys` in sorted order: by checksum, then by the keys themselves, so
+    that common beginnings spread over all tasks. Names are materialised, so that losing an executor cannot
+    change them."""
+    names = rows.select(*keys).distinct().withColumn("checksum_", F.xxhash64(*keys))
+    names = names.repartitionByRange("checksum_").sortWithinPartitions("checksum_", *keys).drop("checksum_")
+    names = names.withColumn("name", F.monotonically_increasing_id())
     return rows.join(materialize(names), keys)
 
 
