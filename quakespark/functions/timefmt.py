@@ -10,12 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
+_FULL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 
 
 def parse_iso_utc(text: Column | str) -> Column:
-    """Zone-less ISO text (with or without a fraction) to a timestamp; null if empty or invalid."""
+    """Zone-less ISO text (with or without a fraction) to a timestamp; null for anything else.
+
+    Spark would also read a time without a date (as today's), a year alone or text with a zone.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(t)
+    return F.when(t.rlike(_FULL), F.try_to_timestamp(t))
 
 
 def iso_text(ts: Column | str) -> Column:

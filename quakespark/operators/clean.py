@@ -33,7 +33,7 @@ def is_clean(required: Sequence[str] = REQUIRED) -> Column:
 
 def filter_earthquakes(df: DataFrame) -> DataFrame:
     """Rows whose event type is exactly 'earthquake'; malformed rows (null type) drop out."""
-    return df.where(is_earthquake())
+    return df.where(F.col("event_type") == EARTHQUAKE)
 
 
 def require_fields(df: DataFrame, cols: Sequence[str] = REQUIRED) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from quakespark.functions import is_json_object, utf8
+from quakespark.functions.json import STRICT_JSON
 from quakespark.schemas import PARSED_FIELDS, PARSED_SCHEMA
 
 ENVELOPE = ["offset", "partition", "timestamp"]
@@ -39,10 +40,15 @@ def parse_events(log: DataFrame, keep: tuple[str, ...] = ("offset", "partition",
     """
     text = utf8("value")
     flagged = log.withColumn("is_object", is_json_object(text))
-    parsed = F.when(F.col("is_object"), F.from_json(text, _READ_SCHEMA))
+    parsed = F.when(F.col("is_object"), F.from_json(text, _READ_SCHEMA, STRICT_JSON))
     return flagged.select(*keep, parsed.alias("_e")).select(*keep, *[_typed(f).alias(f) for f in PARSED_FIELDS])
 
 
+def _number(text: Column) -> Column:
+    """Text of a decimal number as a double; null for other text, ``NaN`` and ``12d`` included."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def peek_fields(log: DataFrame) -> DataFrame:
     """Read magnitude, place and depth from each message without a schema.
 
@@ -57,9 +63,9 @@ def peek_fields(log: DataFrame) -> DataFrame:
     return log.select(
         "offset",
         utf8("key").alias("event_id"),
-        F.when(obj, F.get_json_object(text, "$.mag").try_cast("double")).alias("magnitude"),
+        F.when(obj, _number(F.get_json_object(text, "$.mag"))).alias("magnitude"),
         F.when(obj, F.get_json_object(text, "$.place")).alias("place"),
-        F.when(obj, F.get_json_object(text, "$.depth_km").try_cast("double")).alias("depth_km"),
+        F.when(obj, _number(F.get_json_object(text, "$.depth_km"))).alias("depth_km"),
         "timestamp",
         total.alias("messages"),
     )
