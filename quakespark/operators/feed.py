@@ -84,17 +84,19 @@ def producer_runs(snapshots: DataFrame) -> DataFrame:
     return meta.withColumn("run", F.sum(F.when(F.col("feed") == MONTH_FEED, 1).otherwise(0)).over(order))
 
 
-def published_features(snapshots: DataFrame, runs: DataFrame) -> DataFrame:
+def published_features(snapshots: DataFrame, runs: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
     """Features the producer publishes: the first occurrence of each id within a run.
 
     ``snapshots`` are landed documents (copies of a document may be
     present); ``runs`` comes from :func:`producer_runs`.  The run is
     attached per document, before the features are exploded, so the join
     has one or two rows per key even for a month document of many
-    features.
+    features.  ``columns`` limits the features' fields to those named.
     """
     tagged = snapshots.join(runs.select("snapshot_id", "run"), "snapshot_id")
     features = flatten_features(tagged, keep=("run",))
+    if columns:
+        features = features.select(*dict.fromkeys(["run", "event_id", *OCCURRENCE_ORDER, *columns]))
     return earliest_per_key(features, ["run", "event_id"], OCCURRENCE_ORDER)
 
 

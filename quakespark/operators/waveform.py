@@ -15,6 +15,12 @@ def row_key() -> Column:
     return F.concat(F.col("event_id"), F.lit("#"), F.col("station_id"), F.lit("#"), F.col("timestamp_ms").cast("string"))
 
 
+def live(rows: DataFrame, as_of: str | Column, ttl_days: int = TTL_DAYS) -> DataFrame:
+    """Rows received less than the time to live before ``as_of``."""
+    cutoff = (F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of) - F.expr(f"INTERVAL {ttl_days} DAYS")
+    return rows.where(F.col("received_at") > cutoff)
+
+
 def waveform_rows(samples: DataFrame, as_of: str | Column, ttl_days: int = TTL_DAYS) -> DataFrame:
     """One row per row key from its newest version (latest received_at, then larger packet_id).
 
@@ -24,9 +30,7 @@ def waveform_rows(samples: DataFrame, as_of: str | Column, ttl_days: int = TTL_D
     whenever the newest is: the expiry filter runs before the aggregate
     and reaches the Parquet scan.
     """
-    cutoff = (F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of) - F.expr(f"INTERVAL {ttl_days} DAYS")
-    live = samples.where(F.col("received_at") > cutoff)
-    keyed = live.select(
+    keyed = live(samples, as_of, ttl_days).select(
         row_key().alias("row_key"),
         "received_at",
         "packet_id",
@@ -45,13 +49,12 @@ def station_quality(samples: DataFrame, as_of: str | Column, ttl_days: int = TTL
     Packets, mean signal-to-noise ratio and completeness (nulls ignored),
     total gap count and the number of packets with a missing channel.
     """
-    cutoff = (F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of) - F.expr(f"INTERVAL {ttl_days} DAYS")
-    live = samples.where(F.col("received_at") > cutoff).select(
+    rows = live(samples, as_of, ttl_days).select(
         row_key().alias("row_key"), "received_at", "packet_id", "station_id", "timestamp_ms",
         "snr", "completeness_pct", "gaps_count",
         (F.col("bhz").isNull() | F.col("bhn").isNull() | F.col("bhe").isNull()).alias("missing_channel"),
     )
-    newest = latest_per_key(live.where(F.col("row_key").isNotNull()), ["row_key"], ["received_at", "packet_id"])
+    newest = latest_per_key(rows.where(F.col("row_key").isNotNull()), ["row_key"], ["received_at", "packet_id"])
     return (
         newest.withColumn("sample_date", F.to_date(F.timestamp_millis("timestamp_ms")))
         .groupBy("station_id", "sample_date")

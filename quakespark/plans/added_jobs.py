@@ -59,7 +59,7 @@ fitted AS (
   FROM binned b JOIN mc USING (net) WHERE b.bin >= mc.completeness_mag GROUP BY b.net, mc.completeness_mag
 ),
 valued AS (
-  SELECT *, log10(exp(1)) / (mean_mag - (completeness_mag - 0.005)) AS b_value FROM fitted WHERE events_above >= 50
+  SELECT *, log10(exp(1)) / (mean_mag - (completeness_mag - 0.005)) AS b_value FROM fitted
 )
 SELECT net, completeness_mag, events_above, mean_mag, b_value, b_value / sqrt(events_above) AS b_stderr,
   log10(events_above) + b_value * completeness_mag AS a_value

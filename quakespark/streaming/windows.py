@@ -91,10 +91,7 @@ def with_windows(
 def _bounded(events: DataFrame, delay_min: int) -> DataFrame:
     timed = arrival_batches(events.where(F.col("event_ts").isNotNull()))
     bounds = watermark_bounds(timed, delay_min)
-    # One row per arrival minute of the log (525,600 per year at most), while a
-    # republication burst can put a large share of all rows in a few minutes:
-    # broadcasting the bounds keeps those minutes from landing in one task.
-    return timed.join(F.broadcast(bounds), "batch_start")
+    return timed.join(bounds, "batch_start")
 
 
 def emitted_window_stats(
@@ -109,13 +106,25 @@ def emitted_window_stats(
     bound; a window is emitted once the latest event time overall minus
     the delay has passed its end.
     """
-    rows = with_windows(_bounded(events, delay_min), size_min, slide_min)
+    timed = arrival_batches(events.where(F.col("event_ts").isNotNull()))
+    # Events are added up per arrival minute first, so that a minute in which a large share
+    # of the log arrived is a few rows when it meets its bound.
+    window = ["window_start", "window_end", "depth_band"]
+    parts = with_windows(timed, size_min, slide_min).groupBy("batch_start", *window).agg(
+        F.count(F.lit(1)).alias("event_count"), F.max("mag").alias("max_mag"), F.sum("tsunami_flag").alias("tsunami_count"),
+        *[f(c).alias(f"{name}_{c}") for c in ("mag", "depth_km") for name, f in (("sum", F.sum), ("n", F.count))],
+    )
+    rows = parts.join(watermark_bounds(timed, delay_min), "batch_start")
     counted = rows.where(F.col("bound").isNull() | (F.col("window_end") > F.col("bound")))
+    mean = lambda c: round_half_up(F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")), 2)
     final_mark = events.select(F.max("event_ts") - F.expr(f"INTERVAL {delay_min} MINUTES")).scalar()
     return (
         counted.where(F.col("window_end") <= final_mark)
-        .groupBy("window_start", "window_end", "depth_band")
-        .agg(*_window_aggs())
+        .groupBy(*window)
+        .agg(
+            F.sum("event_count").alias("event_count"), F.max("max_mag").alias("max_mag"), mean("mag").alias("avg_mag"),
+            mean("depth_km").alias("avg_depth"), F.sum("tsunami_count").cast("bigint").alias("tsunami_count"),
+        )
     )
 
 

@@ -152,3 +152,11 @@ def test_fitted_zone_reports_are_exact_given_the_clustering(spark):
         (zone_jobs.zone_top_anomalies, zone_jobs.ZONE_TOP_ANOMALIES_SQL, True),
     ):
         assert_same_rows(job(spark, src).collect(), con.sql(sql).fetchall(), ordered=ordered)
+
+
+def test_silhouette_of_more_than_ten_thousand_clusters(spark):
+    rows = [(i, float(i), 0.0, 0.0, 0.0) for i in range(10_001)] + [(0, 0.1, 0.0, 0.0, 0.0)]
+    points = spark.createDataFrame(rows, "cluster_id int, latitude double, longitude double, depth_km double, mag double")
+    # Only the two points of cluster 0 score: 0.01 apart in squares, and 1 and 0.81 from the next cluster.
+    want = ((1 - 0.01 / 1) + (1 - 0.01 / 0.81)) / len(rows)
+    assert zones.silhouette(points.repartition(8)).first()["silhouette"] == pytest.approx(want, rel=1e-6)
