@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,24 +43,44 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def _source_tag(source_dir: str) -> str:
-    """Short stable tag for an input folder, so outputs of different inputs never mix."""
-    path = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
-    stamp = ""
-    if os.path.isdir(path):
-        for name in sorted(os.listdir(path)):
-            st = os.stat(os.path.join(path, name))
-            stamp += f"{name}:{st.st_size}:{int(st.st_mtime)};"
-    return hashlib.sha1(f"{path}|{stamp}".encode()).hexdigest()[:12]
+def _tag(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
 def output_dir(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Where a job over ``source_dir`` keeps its output ``name`` (a dataset, table, model or checkpoint).
+    """Where jobs over ``source_dir`` keep the table or stream checkpoint ``name``.
 
-    Outputs are grouped by Spark application, then by input folder, so a
-    job only ever replaces outputs written earlier in the same application
-    and never those of another run.  Within an application, later jobs
-    reuse what earlier jobs wrote (the parsed log, clean events, models).
+    The place depends on nothing but the input folder, so that a later
+    application goes on where an earlier one ended.
     """
-    app = spark.sparkContext.applicationId
-    return f"{shared_dir(spark)}/quakespark/{app}/{_source_tag(source_dir)}/{name}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_dir)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    return f"{shared_dir(spark)}/quakespark/{_tag(full.toString())}/{name}"
+
+
+def derived_dir(spark: SparkSession, source_dir: str, name: str, table: str = "quake_log") -> str:
+    """Where jobs keep ``name``, made from the input table as it is now.
+
+    The place changes with the table's files, so that nothing made from an
+    older state of the table is taken for current.
+    """
+    state = "\n".join(sorted(input_files(spark, f"{source_dir.rstrip('/')}/{table}.parquet")))
+    return output_dir(spark, source_dir, f"{_tag(state)}/{name}")
+
+
+def input_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Data files under ``path`` by a key that changes when a file does (path, size and time of change).
+
+    Hadoop's file system lists them, so any store that Spark reads will do.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    if fs.exists(root):
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            name = status.getPath().toString()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found[f"{name}|{status.getLen()}|{status.getModificationTime()}"] = name
+    return found

@@ -87,16 +87,17 @@ def magnitude_pipeline(
     )
 
 
+TRAINING_PARTITIONS = 64
+
+
 def fit_magnitude_model(train: DataFrame, **params) -> PipelineModel:
     """Fit the pipeline; the training rows are cached for the forest's repeated passes.
 
-    Training rows held in fewer partitions than there are cores are spread
-    first, so every core works on each pass.
+    The forest samples rows by their place, so each row gets a fixed one: the
+    same rows give the same model on any number of cores.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
-    cached = train.persist()
+    placed = train.repartition(TRAINING_PARTITIONS, "event_id").sortWithinPartitions(*train.columns)
+    cached = placed.persist()
     try:
         return magnitude_pipeline(**params).fit(cached)
     finally:

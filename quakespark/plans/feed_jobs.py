@@ -62,7 +62,10 @@ def publish_feed_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def poll_publish_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fetched snapshot: events published and ids its producer run had seen so far."""
-    runs, published = _published(spark, source_dir)
+    snaps = inputs.snapshots(spark, source_dir)
+    runs = feed.producer_runs(snaps)
+    # Counting takes ids and their order only, none of the features' other fields.
+    published = feed.published_features(snaps, runs, ("snapshot_id",))
     return feed.poll_counts(runs, published)
 
 
@@ -88,7 +91,8 @@ def waveform_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         version=["received_at", "packet_id"],
         partition_by=["sample_date"],
     )
-    return table_rows(stored).select("row_key", "amplitude", "meta", "quality", "received_at")
+    # Keys that expired since they were stored are not part of the store any more.
+    return waveform.live(table_rows(stored), WAVEFORM_AS_OF).select("row_key", "amplitude", "meta", "quality", "received_at")
 
 
 # Expected-result SQL (DuckDB dialect over table feed_snapshots and quake_log), used to test the jobs.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from quakespark.config import output_dir, use_utc
+from quakespark.config import derived_dir, output_dir, use_utc
 from quakespark.operators.clean import clean_events, is_clean
 from quakespark.operators.parse import parse_events
 from quakespark.schemas import (
@@ -19,10 +19,10 @@ from quakespark.schemas import (
     WAVEFORM_SCHEMA,
 )
 from quakespark.sources.log import read_log
-from quakespark.sources.store import materialize, read_dataset, write_dataset
+from quakespark.sources.follow import follow
+from quakespark.sources.store import read_dataset, write_dataset
 
 
-CLEAN_WITH_ARRIVAL_SCHEMA = StructType(CLEAN_SCHEMA.fields + [LOG_SCHEMA[c] for c in ARRIVAL_ORDER])
 PARSED_KEEP = ("offset", "partition", "timestamp", "is_object")
 PARSED_LOG_SCHEMA = StructType(
     [LOG_SCHEMA[c] for c in ("offset", "partition", "timestamp")]
@@ -68,22 +68,24 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every log message parsed with the wire schema (computed from the raw log)."""
-    return parse_events(spread(log(spark, source_dir)), keep=PARSED_KEEP)
+def parse_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Every message in some files of the log, parsed with the wire schema."""
+    return parse_events(spread(read_log(spark, *files)), keep=PARSED_KEEP)
 
 
 def parsed(spark: SparkSession, source_dir: str, with_object_flag: bool = False) -> DataFrame:
     """Every log message parsed with the wire schema, keyed by offset, with its arrival order.
 
-    The JSON is parsed once per input: the parsed log is kept as a
-    columnar dataset that later jobs scan with column pruning.
+    The JSON of each log file is parsed once: the parsed log is kept as a
+    columnar dataset that later jobs, also of other applications, scan with
+    column pruning.  Files that were added since are parsed first.
     ``with_object_flag`` keeps ``is_object`` (whether the message is a JSON
     object), which the parse records alongside the fields.
     """
     use_utc(spark)
-    rows = materialize(
-        spark, output_dir(spark, source_dir, "parsed_log"), lambda: parse_log(spark, source_dir), PARSED_LOG_SCHEMA
+    rows = follow(
+        spark, table_path(source_dir, "quake_log"), output_dir(spark, source_dir, "parsed_log"),
+        lambda files: parse_files(spark, files), PARSED_LOG_SCHEMA,
     )
     return rows if with_object_flag else rows.drop("is_object")
 
@@ -93,39 +95,25 @@ def clean_from_log(spark: SparkSession, source_dir: str, keep: tuple[str, ...] =
     return clean_events(parsed(spark, source_dir), keep=keep)
 
 
-def clean_path(spark: SparkSession, source_dir: str) -> str:
-    return output_dir(spark, source_dir, "clean_events")
-
-
-def _clean_dataset_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    # The dataset also records each row's arrival (timestamp, partition, offset),
-    # which the keyed-table loads use as the row version; readers of the fixed
-    # 14-column schema do not see it.
-    return clean_from_log(spark, source_dir, keep=tuple(ARRIVAL_ORDER))
-
-
 def write_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Batch ETL: parse the whole log, clean it, replace the clean events dataset, read it back."""
-    path = clean_path(spark, source_dir)
-    write_dataset(_clean_dataset_rows(spark, source_dir), path)
+    """Batch ETL: clean the whole log as it is now, write the clean events dataset and read it back."""
+    path = derived_dir(spark, source_dir, "clean_events")
+    write_dataset(clean_from_log(spark, source_dir), path)
     return read_dataset(spark, path, CLEAN_SCHEMA)
 
 
 def clean_with_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean events with the arrival order of the message each row came from."""
-    clean(spark, source_dir)
-    return read_dataset(spark, clean_path(spark, source_dir), CLEAN_WITH_ARRIVAL_SCHEMA)
+    return clean_from_log(spark, source_dir, keep=tuple(ARRIVAL_ORDER))
 
 
 def clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The clean events dataset with its fixed schema, written by the ETL if not there yet.
+    """Clean events with their fixed schema.
 
-    Reports scan this columnar dataset instead of parsing the JSON log again.
+    They are a filter and a few expressions over the parsed log, which is
+    columnar, so that no second copy of it is kept for them.
     """
-    use_utc(spark)
-    return materialize(
-        spark, clean_path(spark, source_dir), lambda: _clean_dataset_rows(spark, source_dir), CLEAN_SCHEMA
-    )
+    return clean_from_log(spark, source_dir)
 
 
 def clean_flagged(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,19 +7,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.config import output_dir
+from quakespark.config import derived_dir, output_dir
 from quakespark.models import magnitude as mm
 from quakespark.plans import inputs, log_jobs
 from quakespark.plans.inputs import CLEAN_EVENTS_CTES
 from quakespark.schemas import ARRIVAL_ORDER, PREDICTION_FIELDS, PREDICTION_KEY
 from quakespark.sources.store import (
-    is_complete,
     materialize,
     path_exists,
-    read_dataset,
+    read_table,
+    read_version,
+    table_exists,
     table_rows,
     upsert,
-    write_dataset,
+    write_version,
 )
 
 _log = logging.getLogger(__name__)
@@ -28,11 +29,12 @@ FIXED_PREDICTED_AT = "2026-11-01 00:00:00"
 RELOAD_ROWS = 100
 
 
-def _paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
+def paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """Where the model of the log as it is now is kept, and its predictions and split sizes."""
     return {
-        "model": output_dir(spark, source_dir, "magnitude_model"),
-        "predictions": output_dir(spark, source_dir, "magnitude_predictions"),
-        "sizes": output_dir(spark, source_dir, "magnitude_split_sizes"),
+        "model": derived_dir(spark, source_dir, "magnitude_model"),
+        "predictions": derived_dir(spark, source_dir, "magnitude_predictions"),
+        "sizes": derived_dir(spark, source_dir, "magnitude_split_sizes"),
     }
 
 
@@ -56,7 +58,7 @@ def model_input(spark: SparkSession, source_dir: str) -> DataFrame:
         rows = mm.regression_features(log_jobs.dedup_clean(spark, source_dir), keep=("depth_band",))
         return rows.withColumn("side", mm.side())
 
-    return materialize(spark, output_dir(spark, source_dir, "model_input"), build)
+    return materialize(spark, derived_dir(spark, source_dir, "model_input"), build)
 
 
 def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,17 +68,17 @@ def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def magnitude_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on the train side, save the model, upsert test predictions by event id and return them."""
-    paths = _paths(spark, source_dir)
+    places = paths(spark, source_dir)
     rows = model_input(spark, source_dir)
     train = rows.where(F.col("side") == "train")
     test = rows.where(F.col("side") == "test")
     model = mm.fit_magnitude_model(train)
-    mm.save_model(model, paths["model"])
+    mm.save_model(model, places["model"])
     sizes = rows.groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
-    write_dataset(sizes, paths["sizes"])
+    write_version(sizes, places["sizes"])
     scored = mm.predict_magnitude(model, test)
     stored = upsert(
-        spark, mm.prediction_rows(scored), paths["predictions"], key=PREDICTION_KEY, version=["predicted_at"]
+        spark, mm.prediction_rows(scored), places["predictions"], key=PREDICTION_KEY, version=["predicted_at"]
     )
     metrics = mm.regression_metrics(stored).first()
     _log.info("hold-out rmse %.4f r2 %.4f mae %.4f", metrics["rmse"], metrics["r2"], metrics["mae"])
@@ -85,22 +87,22 @@ def magnitude_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ensure_trained(spark: SparkSession, source_dir: str) -> dict[str, str]:
     """Train once per input; later jobs reuse the saved model and stored predictions."""
-    paths = _paths(spark, source_dir)
+    places = paths(spark, source_dir)
     ready = (
-        path_exists(spark, f"{paths['model']}/metadata")
-        and is_complete(spark, paths["predictions"])
-        and is_complete(spark, paths["sizes"])
+        path_exists(spark, f"{places['model']}/metadata")
+        and table_exists(spark, places["predictions"])
+        and table_exists(spark, places["sizes"])
     )
     if not ready:
         magnitude_model_training(spark, source_dir)
-    return paths
+    return places
 
 
 def magnitude_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """RMSE, R2 and MAE of the stored hold-out predictions, with train and test sizes."""
-    paths = ensure_trained(spark, source_dir)
-    stored = table_rows(spark.read.parquet(paths["predictions"]))
-    sizes = {r["side"]: int(r["rows"]) for r in read_dataset(spark, paths["sizes"]).collect()}
+    places = ensure_trained(spark, source_dir)
+    stored = read_table(spark, places["predictions"])
+    sizes = {r["side"]: int(r["rows"]) for r in read_version(spark, places["sizes"]).collect()}
     return mm.regression_metrics(stored).select(
         "rmse", "r2", "mae",
         F.lit(sizes.get("train", 0)).cast("bigint").alias("train_rows"),
@@ -110,14 +112,14 @@ def magnitude_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Importance of each of the eight features in the saved model, largest first."""
-    paths = ensure_trained(spark, source_dir)
-    return mm.feature_importances(spark, mm.load_model(paths["model"]))
+    places = ensure_trained(spark, source_dir)
+    return mm.feature_importances(spark, mm.load_model(places["model"]))
 
 
 def model_reload_scoring(spark: SparkSession, source_dir: str, n: int = RELOAD_ROWS) -> DataFrame:
     """Load the stored model and score the ``n`` model-input rows with the smallest event ids."""
-    paths = ensure_trained(spark, source_dir)
-    model = mm.load_model(paths["model"])
+    places = ensure_trained(spark, source_dir)
+    model = mm.load_model(places["model"])
     sample = model_input(spark, source_dir).drop("side").orderBy("event_id").limit(n)
     return mm.predict_magnitude(model, sample).select("event_id", "prediction")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quakespark.config import output_dir, use_utc
 from quakespark.operators.parse import parse_events
@@ -11,7 +10,7 @@ from quakespark.plans import inputs
 from quakespark.plans.inputs import PARSED_EVENTS_CTES, round_sql, table_path
 from quakespark.schemas import ALERT_FIELDS, REGION_STATS_FIELDS, REGION_STATS_KEY
 from quakespark.sources.log import read_log_stream
-from quakespark.sources.store import is_complete, read_dataset, table_rows, upsert
+from quakespark.sources.store import read_table, table_exists, table_rows, upsert
 from quakespark.streaming import dedup, sinks, windows
 from quakespark.streaming.alerts import alerts
 from quakespark.streaming.events import STREAM_EVENT_COLUMNS, stream_events
@@ -58,12 +57,10 @@ def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if not is_complete(spark, table):
+    if not table_exists(spark, table):
         # No alert-level event has streamed through yet: the table is empty.
         return spark.createDataFrame([], alerts(events).schema)
-    schema = alerts(events).schema
-    # Folder columns come back typed by partition inference; state the types.
-    return table_rows(read_dataset(spark, table)).select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in ALERT_FIELDS])
+    return read_table(spark, table).select(*ALERT_FIELDS)
 
 
 def window_stats(spark: SparkSession, source_dir: str) -> DataFrame:

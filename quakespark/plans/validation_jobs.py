@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakespark.config import output_dir
+from quakespark.functions import parse_iso_utc
 from quakespark.functions.classify import DEPTH_BANDS
 from quakespark.models import magnitude as mm
 from quakespark.operators import reports
 from quakespark.operators import validation as v
 from quakespark.plans import inputs, model_jobs, stream_jobs, table_jobs
-from quakespark.sources.store import is_complete, read_table
+from quakespark.sources.store import read_table, table_exists
 
+_log = logging.getLogger(__name__)
 # Acceptance thresholds.
 MAX_RMSE = 0.65
 MIN_R2 = 0.70
@@ -23,22 +27,25 @@ RELOAD_ROWS = 100
 
 def _ensure_outputs(spark: SparkSession, source_dir: str) -> None:
     """Run the load, alert and model jobs whose outputs are not there yet."""
-    if not is_complete(spark, table_jobs.events_table_path(spark, source_dir)):
-        table_jobs.load_event_table(spark, source_dir)
-    if not is_complete(spark, output_dir(spark, source_dir, "alerts")):
-        stream_jobs.stream_alerts(spark, source_dir)
-    model_jobs.ensure_trained(spark, source_dir)
+    jobs = [model_jobs.ensure_trained]
+    if not table_exists(spark, output_dir(spark, source_dir, "alerts")):
+        jobs.insert(0, stream_jobs.stream_alerts)
+    if not table_exists(spark, table_jobs.events_table_path(spark, source_dir)):
+        jobs.insert(0, table_jobs.load_event_table)
+    for job in jobs:
+        try:
+            job(spark, source_dir)
+        except Exception as exc:  # the checks of its outputs fail and are reported
+            _log.warning("%s failed with %s", job.__name__, exc)
 
 
 def validation_report(spark: SparkSession, source_dir: str, run_missing: bool = True) -> DataFrame:
     """Run every check; a failed check never stops the others, and metrics come from stored rows."""
     if run_missing:
         _ensure_outputs(spark, source_dir)
-    paths = {
+    paths = model_jobs.paths(spark, source_dir) | {
         "events": table_jobs.events_table_path(spark, source_dir),
         "alerts": output_dir(spark, source_dir, "alerts"),
-        "predictions": output_dir(spark, source_dir, "magnitude_predictions"),
-        "model": output_dir(spark, source_dir, "magnitude_model"),
     }
 
     def clean() -> DataFrame:
@@ -58,7 +65,7 @@ def validation_report(spark: SparkSession, source_dir: str, run_missing: bool =
 
     def hourly() -> DataFrame:
         timed = clean().where(F.col("time_iso").isNotNull() & (F.col("time_iso") != ""))
-        return timed.groupBy(F.hour(F.try_to_timestamp("time_iso")).alias("h")).count().orderBy("h").limit(5)
+        return timed.groupBy(F.hour(parse_iso_utc("time_iso")).alias("h")).count().orderBy("h").limit(5)
 
     report_queries = {
         "report top networks": ("top 5 networks return rows", lambda: reports.network_counts(clean(), 5)),
@@ -73,9 +80,9 @@ def validation_report(spark: SparkSession, source_dir: str, run_missing: bool =
         v.check_log_not_empty(lambda: inputs.log(spark, source_dir)),
         v.check_no_null_mag(clean),
         v.check_band_coverage(clean, DEPTH_BANDS),
-        v.check_stored("events", lambda: spark.read.parquet(paths["events"])),
-        v.check_stored("predictions", lambda: spark.read.parquet(paths["predictions"])),
-        v.check_stored("alerts", lambda: spark.read.parquet(paths["alerts"])),
+        v.check_stored("events", lambda: read_table(spark, paths["events"])),
+        v.check_stored("predictions", lambda: read_table(spark, paths["predictions"])),
+        v.check_stored("alerts", lambda: read_table(spark, paths["alerts"])),
         *v.check_model_metrics(metrics, MAX_RMSE, MIN_R2, MAX_MAE),
         v.check_model_reload(reloaded, RELOAD_ROWS),
         *v.check_reports(report_queries),

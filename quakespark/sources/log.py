@@ -17,9 +17,9 @@ from quakespark.schemas import LOG_SCHEMA
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
+def read_log(spark: SparkSession, *paths: str) -> DataFrame:
     """Bounded scan of a whole log kept as Parquet files, from the earliest record."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    return spark.read.schema(LOG_SCHEMA).parquet(*paths)
 
 
 def read_kafka_log(

@@ -1,8 +1,11 @@
 """Datasets and keyed tables on a shared file system.
 
-``materialize`` writes a DataFrame once and reads it back, cutting the
-lineage so that later jobs scan columnar files instead of recomputing.
-``upsert`` gives a Parquet folder the semantics of a keyed table: for each
+Tables are versioned: data files are written to a new folder and never
+changed, and a small text file names the folders that make up each version.
+It is written last, so a reader sees the old version or the new one, and a
+write that stops midway changes nothing.
+
+``upsert`` gives such a table the semantics of a keyed table: for each
 primary key the row with the greatest version wins, so re-applying the same
 rows leaves the table unchanged.
 """
@@ -12,11 +15,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = "_version"
+_PART = "_part"
+#: Parts of a keyed table without a layout; an upsert rewrites only those that get new rows.
+BUCKETS = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -30,16 +36,65 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the same call."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files and folders in a folder; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file; it appears under its name once it is complete."""
+    fs, hpath = _fs(spark, path)
+    hidden = hpath.suffix(f".{uuid.uuid4().hex}.tmp")
+    hidden = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hidden.getName()}")
+    stream = fs.create(hidden)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(hpath) or not fs.rename(hidden, hpath):
+        raise RuntimeError(f"{path} was written by another job")
+
+
+def _parts(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """Number of the table's current version (0 if there is none) and the folder of each part."""
+    last = max(list_names(spark, f"{path}/versions"), default=None)
+    if last is None:
+        return 0, {}
+    return int(last), dict(line.split("\t") for line in read_text(spark, f"{path}/versions/{last}").splitlines())
+
+
+def _commit(spark: SparkSession, path: str, number: int, parts: dict[str, str]) -> None:
+    create_text(spark, f"{path}/versions/{number:010d}", "\n".join(f"{part}\t{folder}" for part, folder in sorted(parts.items())))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """A dataset is complete once its writer committed (the _SUCCESS marker exists)."""
-    return path_exists(spark, f"{path}/_SUCCESS")
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return bool(list_names(spark, f"{path}/versions"))
+
+
+def _read_parts(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*[f"{path}/data/{folder}" for folder in sorted(folders)])
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Make ``df`` the new version of the table at ``path``."""
+    folder = uuid.uuid4().hex
+    df.write.parquet(f"{path}/data/{folder}")
+    _commit(df.sparkSession, path, _parts(df.sparkSession, path)[0] + 1, {"all": folder})
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The current version of the table at ``path``, which must exist."""
+    return _read_parts(spark, path, list(_parts(spark, path)[1].values()), schema)
 
 
 def _laid_out(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -73,16 +128,12 @@ def read_dataset(
 
 
 def materialize(
-    spark: SparkSession,
-    path: str,
-    build: Callable[[], DataFrame],
-    schema: StructType | None = None,
-    rebuild: bool = False,
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], schema: StructType | None = None
 ) -> DataFrame:
-    """Write ``build()`` to ``path`` unless a complete copy is there, then read it back."""
-    if rebuild or not is_complete(spark, path):
-        write_dataset(build(), path)
-    return read_dataset(spark, path, schema)
+    """Write ``build()`` as a table at ``path`` unless there is one, then read it back."""
+    if not table_exists(spark, path):
+        write_version(build(), path)
+    return read_version(spark, path, schema)
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -106,6 +157,14 @@ def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return out.select(*key, *[F.col(f"_row.{c}").alias(c) for c in list(order) + payload])
 
 
+def _part(key: Sequence[str], partition_by: Sequence[str]) -> Column:
+    """The part of the table that a row belongs to, as a folder name."""
+    if not partition_by:
+        return F.concat(F.lit("bucket-"), F.pmod(F.xxhash64(*key), F.lit(BUCKETS)))
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in partition_by]
+    return F.regexp_replace(F.concat_ws("_", *values), "[^A-Za-z0-9_-]", "-")
+
+
 def upsert(
     spark: SparkSession,
     rows: DataFrame,
@@ -119,67 +178,62 @@ def upsert(
 
     For every key the row with the greatest ``version`` wins, among the
     stored rows and the new ones; rows of other keys stay as they are, and
-    nothing is deleted.  The version columns are stored with the table
-    (packed in ``_version``), which makes a replayed batch a no-op and the
-    result independent of the order batches arrive in.
-
-    A partitioned table is merged partition by partition: only partitions
-    that receive new rows are read, merged into a staging folder and then
-    swapped in with a dynamic partition overwrite.  ``base`` seeds a table
-    that does not exist yet (an earlier load kept elsewhere); its rows rank
-    below every new row.
+    nothing is deleted.  Null keys are equal to each other.  The version
+    columns are stored with the table (packed in ``_version``), which makes a
+    replayed batch a no-op and the result independent of the order batches
+    arrive in.
+
+    Only the parts of the table that change are read and written again:
+    ``partition_by`` names the columns that divide it, which must belong to
+    the key.  ``base`` seeds a table that does not exist yet (an earlier load
+    kept elsewhere); its rows rank below every new row.
     """
     new = rows.withColumn(_VERSION, F.struct(F.lit(1).alias("_rank"), *[F.col(c) for c in version]))
     cols = list(new.columns)
-    exists = is_complete(spark, path)
-    if exists:
-        # The stored rows have the new rows' schema; stating it types the folder columns.
-        stored = spark.read.schema(new.schema).parquet(path).select(*cols)
-    elif base is not None:
-        seeded = base.select(
-            *[F.col(c) if c in base.columns else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns]
-        )
-        null_version = F.struct(
-            F.lit(0).alias("_rank"), *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in version]
-        )
-        stored = seeded.withColumn(_VERSION, null_version).select(*cols)
-    else:
-        stored = None
-
-    if exists:
-        if partition_by:
-            touched = new.select(*partition_by).distinct()
-            stored = stored.join(F.broadcast(touched), list(partition_by), "left_semi")
-        # Only a row that beats the stored version of its key changes the
-        # table: a replayed batch ends here without rewriting any file.
-        new = latest_per_key(new, key, [_VERSION]).select(*cols)
-        current = stored.select(*key, F.col(_VERSION).alias("_stored"))
-        new = (
-            new.join(current, list(key), "left_outer")
-            .where(F.col("_stored").isNull() | (F.col("_stored") < F.col(_VERSION)))
-            .select(*cols)
-        )
-        if new.isEmpty():
-            return spark.read.parquet(path)
-        if partition_by:
-            touched = new.select(*partition_by).distinct()
-            stored = stored.join(F.broadcast(touched), list(partition_by), "left_semi")
-
-    merged = new if stored is None else stored.unionByName(new)
-    merged = latest_per_key(merged, key, [_VERSION]).select(*cols)
-
-    if not exists:
-        write_dataset(merged, path, partition_by=partition_by)
-    else:
-        staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        write_dataset(merged, staging, partition_by=partition_by)
-        staged = spark.read.parquet(staging).select(*cols)
-        writer = _laid_out(staged, partition_by).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
-        _delete_own(spark, staging)
-    return spark.read.parquet(path)
+    part = _part(key, partition_by).alias(_PART)
+    number, parts = _parts(spark, path)
+    new = latest_per_key(new, key, [_VERSION]).select(*cols).persist()
+    try:
+        if number:
+            touched = {r[_PART] for r in new.select(part).distinct().collect()} & parts.keys()
+            if touched:
+                # Only a row that beats the stored version of its key changes the table.
+                current = _read_parts(spark, path, [parts[p] for p in touched])
+                current = current.select(*[F.col(c).alias(f"_stored_{c}") for c in [*key, _VERSION]])
+                same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in key]
+                stored_version = F.col(f"_stored_{_VERSION}")
+                changed = new.join(current, same, "left").where(stored_version.isNull() | (stored_version < F.col(_VERSION)))
+                changed = changed.select(*cols)
+            else:
+                changed = new
+        elif base is not None:
+            typed = [F.col(c) if c in base.columns else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns]
+            unversioned = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in version]
+            seeded = base.select(*typed).withColumn(_VERSION, F.struct(F.lit(0).alias("_rank"), *unversioned))
+            changed = latest_per_key(seeded.select(*cols).unionByName(new), key, [_VERSION]).select(*cols)
+        else:
+            changed = new
+        changed = changed.persist()
+        try:
+            touched = {r[_PART] for r in changed.select(part).distinct().collect()}
+            if touched or not number:
+                merged = changed
+                if stored := [parts[p] for p in touched if p in parts]:
+                    merged = _read_parts(spark, path, stored).select(*cols).unionByName(changed)
+                    merged = latest_per_key(merged, key, [_VERSION]).select(*cols)
+                folder = uuid.uuid4().hex
+                if touched:
+                    _laid_out(merged.withColumn(_PART, part), [_PART]).write.partitionBy(_PART).parquet(f"{path}/data/{folder}")
+                    written = {p: f"{folder}/{_PART}={p}" for p in touched}
+                else:
+                    merged.write.parquet(f"{path}/data/{folder}")
+                    written = {"empty": folder}
+                _commit(spark, path, number + 1, parts | written)
+        finally:
+            changed.unpersist()
+    finally:
+        new.unpersist()
+    return read_version(spark, path)
 
 
 def table_rows(table: DataFrame) -> DataFrame:
@@ -188,8 +242,8 @@ def table_rows(table: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a keyed table written by :func:`upsert` (partition folders become columns)."""
-    return table_rows(spark.read.parquet(path))
+    """Scan a keyed table written by :func:`upsert`."""
+    return table_rows(read_version(spark, path))
 
 
 def write_events(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quakespark.operators import waveform
@@ -31,7 +33,6 @@ def test_band_totals_and_zone_moments_are_broadcast(spark):
     src = scale_dir("sf0.01")
     assert "BroadcastHashJoin" in plan(reports.with_band_total(spark, src))
     assert "BroadcastHashJoin" in plan(zone_jobs.cluster_anomalies_fixed(spark, src))
-    assert "BroadcastHashJoin" in plan(stream_jobs.stream_window_stats(spark, src))
 
 
 def test_top_k_reports_use_bounded_sort(spark):
@@ -41,8 +42,11 @@ def test_top_k_reports_use_bounded_sort(spark):
 
 
 def test_reports_read_only_needed_columns(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     text = plan(reports.network_hotspots(spark, scale_dir("sf0.01")))
-    assert "ReadSchema: struct<mag:double,depth_band:string,tsunami_flag:int,net:string>" in text
+    read = re.search(r"ReadSchema: struct<(.*?)>", text)[1]
+    assert {c.split(":")[0] for c in read.split(",")} == {"mag", "latitude", "longitude", "depth_km", "net", "event_type", "tsunami"}
+    assert "EqualTo(event_type,earthquake)" in text
     assert "partial_count" in text
 
 

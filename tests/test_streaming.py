@@ -14,7 +14,7 @@ from quakespark.operators.parse import parse_events
 from quakespark.plans import inputs, stream_jobs
 from quakespark.schemas import ALERT_FIELDS, LOG_SCHEMA
 from quakespark.sources.log import read_log_stream
-from quakespark.sources.store import read_dataset, table_rows
+from quakespark.sources.store import read_table
 from quakespark.streaming import dedup, sinks, windows
 from quakespark.streaming.events import stream_events
 from tests.conftest import assert_same_rows, duck, scale_dir
@@ -141,7 +141,7 @@ def test_alert_stream_resumes_without_loss_or_doubles(spark):
     second.write.parquet(os.path.join(folder, "log", "b"))
     run()
     run()
-    got = table_rows(read_dataset(spark, table)).select(*ALERT_FIELDS).collect()
+    got = read_table(spark, table).select(*ALERT_FIELDS).collect()
     assert_same_rows(got, duck(src).sql(stream_jobs.STREAM_ALERTS_SQL).fetchall())
 
 
@@ -166,7 +166,7 @@ def test_region_stats_sink_keeps_latest_window_per_band_and_date(spark):
     table = os.path.join(folder, "region_stats")
     q = sinks.start_stats_sink(stream_events(parse_events(stream)), table, os.path.join(folder, "ck"), available_now=True)
     q.awaitTermination()
-    got = {(r["stat_date"].isoformat(), r["event_count"]) for r in read_dataset(spark, table).collect()}
+    got = {(r["stat_date"].isoformat(), r["event_count"]) for r in read_table(spark, table).collect()}
     assert got == {("2023-12-31", 2), ("2024-01-01", 1)}
 
 
@@ -185,7 +185,7 @@ def test_streams_run_side_by_side(spark):
         for q in queries:
             q.stop()
     assert spark.sql("SELECT count(*) FROM monitor").first()[0] == 7
-    alerts = table_rows(read_dataset(spark, os.path.join(folder, "alerts"))).collect()
+    alerts = read_table(spark, os.path.join(folder, "alerts")).collect()
     assert len(alerts) == 7 and {r["alert_level"] for r in alerts} == {"green"}
 
 
@@ -214,7 +214,7 @@ def test_stats_sink_resumes_with_its_window_state(spark):
     stream = read_log_stream(spark, os.path.join(one_go, "log", "*"), max_files_per_trigger=1)
     q = sinks.start_stats_sink(stream_events(parse_events(stream)), os.path.join(one_go, "t"), os.path.join(one_go, "ck"), available_now=True)
     q.awaitTermination()
-    want = sorted(table_rows(read_dataset(spark, os.path.join(one_go, "t"))).drop("updated_at").collect())
+    want = sorted(read_table(spark, os.path.join(one_go, "t")).drop("updated_at").collect())
 
     # The same batches with a stop after the first file, while its windows are still open:
     # the restarted query must count those rows from its saved state.
@@ -232,7 +232,7 @@ def test_stats_sink_resumes_with_its_window_state(spark):
             assert not os.path.exists(table)
             for name in ("1", "2", "3"):
                 os.rename(os.path.join(later, name), os.path.join(staged, "log", name))
-    got = sorted(table_rows(read_dataset(spark, table)).drop("updated_at").collect())
+    got = sorted(read_table(spark, table).drop("updated_at").collect())
     assert got == want
 
 
