@@ -91,7 +91,8 @@ def _changed_filters(index: LineIndex, counts: DataFrame, changed: DataFrame) ->
         shard = pd.concat([old["shard"], keys["shard"]]).iloc[0]
         held = CuckooFilter.load(old["held"].iloc[0]) if len(old) else CuckooFilter(0)
         held.delete(_hashes(keys.loc[~keys["is"], "key"]))
-        return pd.DataFrame({"shard": [shard], "held": [held.dump()], "full": [not held.insert(_hashes(keys.loc[keys["is"], "key"]))]})
+        fits = held.insert(_hashes(keys.loc[keys["is"], "key"]))
+        return pd.DataFrame({"shard": [shard], "held": [held.dump()], "full": [not fits]})
 
     moved = moved.select(_shard().alias("shard"), "key", "is")
     updated = materialize(index.filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInPandas(update, "shard int, held binary, full boolean"))
