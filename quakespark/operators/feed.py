@@ -105,7 +105,9 @@ def wire_message(published: DataFrame) -> DataFrame:
     fields = {name: F.col(name) for name in WIRE_FIELDS}
     fields["ingested_at"] = iso_text("ingested_at")
     value = F.to_json(F.struct(*[fields[n].alias(n) for n in WIRE_FIELDS]), {"ignoreNullFields": "false"})
-    return published.select("snapshot_id", "position", F.col("event_id").alias("key"), value.alias("value"))
+    return published.select(
+        "snapshot_id", "position", F.col("event_id").alias("key"), value.alias("value"), F.col("ingested_at").alias("timestamp")
+    )
 
 
 def poll_counts(runs: DataFrame, published: DataFrame) -> DataFrame:

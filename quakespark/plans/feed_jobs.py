@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.config import output_dir
+from quakespark.config import derived_dir, output_dir
 from quakespark.functions import utf8
 from quakespark.operators import feed, waveform
+from quakespark.operators.clean import CLEAN_FIELDS, clean_events
+from quakespark.operators.parse import parse_events
 from quakespark.plans import inputs
-from quakespark.sources.log import write_log
-from quakespark.sources.store import table_rows, upsert
+from quakespark.sources.log import read_log, write_log
+from quakespark.sources.store import read_version, table_rows, upsert, write_version
 
 LOG_TOPIC = "seismic-events"
 # Clock of the waveform store's retention check.
@@ -52,14 +56,33 @@ def publish_feed_log(spark: SparkSession, source_dir: str) -> DataFrame:
     The messages are written to a Parquet log (key and value as UTF-8
     bytes, with the snapshot and position they came from) and read back.
     """
-    _, published = _published(spark, source_dir)
-    path = output_dir(spark, source_dir, "published_log")
-    write_log(feed.wire_message(published), path, LOG_TOPIC, extra=("snapshot_id", "position"), mode="overwrite")
-    return spark.read.parquet(path).select(
+    return spark.read.parquet(_publish(spark, source_dir)).select(
         "snapshot_id", "position", utf8("key").alias("key"), utf8("value").alias("value")
     )
 
 
+def _publish(spark: SparkSession, source_dir: str) -> str:
+    """Write the published log anew, in the order of its snapshots, and return its path."""
+    _, published = _published(spark, source_dir)
+    path = derived_dir(spark, source_dir, f"published_log-{uuid.uuid4().hex}", "feed_snapshots")
+    order = ("timestamp", "snapshot_id", "position")
+    write_log(feed.wire_message(published), path, LOG_TOPIC, extra=("snapshot_id", "position"), order=order)
+    return path
+
+
+def feed_to_clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From landed feed documents to clean events: publish them to a log, read that back and clean it.
+
+    Returns each clean event with the offset and time of its message; the
+    14 clean columns are also kept as a dataset.
+    """
+    log = read_log(spark, _publish(spark, source_dir))
+    clean = clean_events(parse_events(log, keep=("offset", "timestamp")), keep=("offset", "timestamp"))
+    path = derived_dir(spark, source_dir, "feed_clean_events", "feed_snapshots")
+    write_version(clean.select("offset", "timestamp", *CLEAN_FIELDS), path)
+    return read_version(spark, path)
+
+
 def poll_publish_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fetched snapshot: events published and ids its producer run had seen so far."""
     snaps = inputs.snapshots(spark, source_dir)

@@ -8,11 +8,14 @@ Kafka topic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakespark.functions import utf8
 from quakespark.schemas import LOG_SCHEMA
+from quakespark.sources.store import path_exists
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
@@ -90,11 +93,14 @@ def decode_envelope(log: DataFrame) -> DataFrame:
 
 
 def preview(log: DataFrame, n: int = 15) -> DataFrame:
-    """The first ``n`` messages by arrival (timestamp, partition, offset), decoded."""
-    return (
-        log.orderBy("timestamp", "partition", "offset")
-        .limit(n)
-        .select("offset", "timestamp", utf8("key").alias("event_id"), utf8("value").alias("raw_json"))
+    """The first ``n`` messages by arrival (timestamp, partition, offset), decoded.
+
+    Their places are found first, so that no other message's text is sorted.
+    """
+    order = ["timestamp", "partition", "offset"]
+    first = F.broadcast(log.select(*order).orderBy(*order).limit(n))
+    return log.join(first, order, "left_semi").orderBy(*order).select(
+        "offset", "timestamp", utf8("key").alias("event_id"), utf8("value").alias("raw_json")
     )
 
 
@@ -108,23 +114,50 @@ def to_log_records(messages: DataFrame, topic: str, extra: tuple[str, ...] = ())
     )
 
 
+def _with_offsets(placed: DataFrame, first: int) -> DataFrame:
+    """Turns ``_place`` (partition and row in it) into ``offset``, from ``first`` on without gaps.
+
+    Only the number of rows in each partition comes back to the driver.
+    """
+    partition = F.shiftright("_place", 33)
+    counts = placed.groupBy(partition.alias("partition")).count().orderBy("partition").collect()
+    starts, at = [], first
+    for row in counts:
+        starts += [F.lit(row["partition"]), F.lit(at)]
+        at += row["count"]
+    start = F.create_map(*starts)[partition] if starts else F.lit(first)
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn("offset", (start + place).cast("long")).drop("_place")
+
+
 def write_log(
-    messages: DataFrame, path: str, topic: str, extra: tuple[str, ...] = (), mode: str = "append"
+    messages: DataFrame,
+    path: str,
+    topic: str,
+    extra: tuple[str, ...] = (),
+    mode: str = "append",
+    order: Sequence[str] = (),
 ) -> None:
-    """Append messages to a Parquet-backed log.
+    """Append messages to one partition of a Parquet-backed log, in the order of ``order``.
 
-    Offsets and append times belong to the log; a Parquet log records the
-    write time as the timestamp and leaves offsets to the reader.
-    ``extra`` columns (such as where a message came from) are stored
-    beside the envelope; readers of the fixed log schema do not see them.
+    Offsets go on from the log's last one.  The append time is the messages'
+    ``timestamp``, or the time of writing if they have none.  ``extra``
+    columns (such as where a message came from) are stored beside the
+    envelope; readers of the fixed log schema do not see them.
     ``mode="overwrite"`` replaces the log instead of appending to it.
     """
-    (
-        to_log_records(messages, topic, extra)
-        .withColumn("timestamp", F.current_timestamp())
-        .write.mode(mode)
-        .parquet(path)
-    )
+    spark = messages.sparkSession
+    first = 0
+    if mode == "append" and path_exists(spark, path):
+        last = read_log(spark, path).agg(F.max("offset")).first()[0]
+        first = 0 if last is None else last + 1
+    time = F.col("timestamp") if "timestamp" in messages.columns else F.current_timestamp()
+    placed = (messages.orderBy(*order) if order else messages).withColumn("_place", F.monotonically_increasing_id()).persist()
+    try:
+        records = _with_offsets(placed, first).withColumns({"timestamp": time, "partition": F.lit(0)})
+        to_log_records(records, topic, ("partition", "offset", "timestamp", *extra)).write.mode(mode).parquet(path)
+    finally:
+        placed.unpersist()
 
 
 def write_kafka_log(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
