@@ -213,11 +213,3 @@ def preview(df: DataFrame, n: int, order_by: list[str], columns: list[str] | Non
     """The first ``n`` rows by ``order_by`` (a bounded top-k), optionally only some columns."""
     top = df.orderBy(*order_by).limit(n)
     return top.select(*columns) if columns else top
-
-
-def band_coverage(clean: DataFrame) -> DataFrame:
-    """Clean rows and the sum of the three known bands' counts (equal for a well-formed dataset)."""
-    return clean.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("depth_band").isin(*DEPTH_BANDS)).alias("banded"),
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from quakespark.schemas import FEATURE_SCHEMA, SNAPSHOT_SCHEMA
+from quakespark.schemas import FEATURE_SCHEMA
 
 # A GeoJSON FeatureCollection as the feed serves it; only the fields used are read.
 GEOJSON_SCHEMA = StructType(
@@ -18,11 +18,6 @@ GEOJSON_SCHEMA = StructType(
 )
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Landed snapshots kept as Parquet rows (one fetched document per row)."""
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
-
-
 def read_feed(spark: SparkSession, path: str, feed: str | None = None) -> DataFrame:
     """Landed GeoJSON documents (one JSON document per file) as snapshot rows.
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from quakespark.functions import is_json_object, is_single_json_value, parse_iso_utc
 from quakespark.operators.parse import parse_events, peek_fields
-from quakespark.plans import inputs, reports, validation_jobs
-from quakespark.schemas import LOG_SCHEMA
+from quakespark import config
+from quakespark.plans import inputs, reports, table_jobs, validation_jobs
+from quakespark.schemas import EVENT_TABLE_FIELDS, LOG_SCHEMA
 from quakespark.sources import store
 from tests.conftest import scale_dir
 
@@ -132,3 +133,40 @@ def test_validation_reports_on_a_missing_store_and_an_empty_log(spark, tmp_path)
     rows = {r["name"]: r["status"] for r in validation_jobs.validation_report(spark, str(tmp_path)).collect()}
     assert len(rows) == 17
     assert {rows[name] for name in ("log not empty", "events stored", "alerts stored", "predictions stored", "model reload", "clean volume")} == {"FAIL"}
+
+
+def test_daily_loads_pick_up_new_messages_and_survive_a_stop(spark, tmp_path, monkeypatch):
+    source = scale_dir("sf0.001")
+    log = inputs.log(spark, source)
+    middle = log.selectExpr("percentile(offset, 0.5) AS m").first()["m"]
+    for name in ("whole", "parts"):
+        inputs.event_store(spark, source).write.parquet(str(tmp_path / name / "event_store.parquet"))
+    log.write.parquet(str(tmp_path / "whole" / "quake_log.parquet"))
+    want = table_jobs.daily_incremental_load(spark, str(tmp_path / "whole")).collect()
+    assert sum(r["messages"] for r in want) == log.count()
+    sizes = [inputs.event_store(spark, source).count(), *[r["table_rows"] for r in want]]
+    assert [b - a for a, b in zip(sizes, sizes[1:])] == [r["inserted_keys"] for r in want]
+
+    parts = str(tmp_path / "parts")
+    log.where(F.col("offset") <= middle).write.parquet(f"{parts}/quake_log.parquet")
+    real, calls = table_jobs.upsert, []
+
+    def stops(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return real(*args)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(table_jobs, "upsert", stops)
+        with pytest.raises(RuntimeError, match="stopped"):
+            table_jobs.daily_incremental_load(spark, parts)
+    log.where(F.col("offset") > middle).write.mode("append").parquet(f"{parts}/quake_log.parquet")
+    got = table_jobs.daily_incremental_load(spark, parts).collect()
+    assert [(r["load_date"], r["messages"], r["clean_rows"], r["inserted_keys"], r["table_rows"]) for r in got] == [
+        (r["load_date"], r["messages"], r["clean_rows"], r["inserted_keys"], r["table_rows"]) for r in want
+    ]
+    stored = [store.read_table(spark, config.output_dir(spark, str(tmp_path / name), "daily_events")).select(*EVENT_TABLE_FIELDS) for name in ("whole", "parts")]
+    assert sorted(map(str, stored[0].collect())) == sorted(map(str, stored[1].collect()))
+    loaded = table_jobs.load_event_table(spark, source).select(*EVENT_TABLE_FIELDS)
+    assert sorted(map(str, stored[0].collect())) == sorted(map(str, loaded.collect()))
