@@ -36,7 +36,7 @@ def fold_text(text: str) -> str:
     """The text as the lexicon sees it, with a space at both ends."""
     text = text.lower()
     if not text.isascii():
-        text = "".join(c for c in unicodedata.normalize("NFKD", text) if not "̀" <= c <= "ͯ")
+        text = "".join(c for c in unicodedata.normalize("NFKD", text) if not "\u0300" <= c <= "\u036f")
     return f" {text.translate(_FOLDED)} "
 
 
