@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakespark.functions import parse_iso_utc, round_half_up
-from quakespark.functions.classify import DEPTH_BANDS
 
 
 def stage_counts(parsed: DataFrame, clean_flag: str = "is_clean") -> DataFrame:
