@@ -93,6 +93,27 @@ class Cells:
         self.core = mix(self.hashes(self.start, self.start + self.core_size) + number.astype(np.uint64) * _STEP)
 
 
+def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose `keys` (long) occur more than once: of sorted rows, those with an equal neighbour."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, before = [], None  # the last row, which waits for its neighbour, and the keys in front of it
+        for batch in batches:
+            batch = pa.concat_batches([*held, batch])
+            if not batch.num_rows:
+                continue
+            values = np.stack([batch.column(key).to_numpy() for key in keys])
+            equal = (values[:, 1:] == values[:, :-1]).all(axis=0)
+            keep = np.append(before is not None and (values[:, 0] == before).all(), equal)[:-1] | equal
+            yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep, pa.bool_()))
+            held = [batch.slice(batch.num_rows - 1)]
+            before = values[:, -2] if batch.num_rows > 1 else before
+        if held and before is not None and all(held[0].column(key)[0].as_py() == value for key, value in zip(keys, before)):
+            yield held[0]
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, rows.schema)
+
+
 def _shared_cores(rows: DataFrame, width: int, cell: int) -> DataFrame:
     """`row` and the `cores` in it that occur more than once."""
     ddl = "core long, row long"
@@ -104,25 +125,8 @@ def _shared_cores(rows: DataFrame, width: int, cell: int) -> DataFrame:
             owner = part.column("row").to_numpy()[found.text]
             yield pa.RecordBatch.from_arrays([pa.array(found.core.view(np.int64)), pa.array(owner)], schema=schema)
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of rows sorted by core, those that have a neighbour with the same. One row is held back to see it."""
-        held = pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 2, schema=schema)
-        before = None
-        for batch in batches:
-            batch = pa.concat_batches([held, pa.RecordBatch.from_arrays(batch.columns, schema=schema)])
-            core = batch.column("core").to_numpy()
-            if not len(core):
-                continue
-            same = core[1:] == core[:-1]
-            keep = np.append(same, False) | np.append(core[0] == before, same)
-            held, before = batch.slice(len(core) - 1), core[-2] if len(core) > 1 else before
-            yield batch.slice(0, len(core) - 1).filter(pa.array(keep[:-1]))
-        if held.num_rows and held.column("core")[0].as_py() == before:
-            yield held
-
     cores = rows.select("row", "text").where(F.octet_length("text") >= width).mapInArrow(emit, ddl)
-    shared = cores.repartition("core").sortWithinPartitions("core").mapInArrow(repeated, ddl)
-    return shared.groupBy(F.col("row").alias("listed_row")).agg(F.collect_set("core").alias("cores"))
+    return _shared(cores, ["core"]).groupBy(F.col("row").alias("listed_row")).agg(F.collect_set("core").alias("cores"))
 
 
 def _shared_cells(rows: DataFrame, cores: DataFrame, width: int, cell: int) -> DataFrame:
@@ -155,7 +159,7 @@ def _shared_cells(rows: DataFrame, cores: DataFrame, width: int, cell: int) -> D
 
 def _edge_strings(edges: DataFrame, cell: int) -> DataFrame:
     """One row for each string of the cells: how far it starts `ahead` of the core, and its `digest`."""
-    ddl = "core long, whole long, n long, ahead long, digest_a long, digest_b long"
+    ddl = "core long, whole long, n long, ahead long, digest long"
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,8 +171,8 @@ def _edge_strings(edges: DataFrame, cell: int) -> DataFrame:
             own = Rolling(data)(start, start + cell - 1)
             core = part.column("core").to_numpy()[cell_of]
             columns = [core, part.column("whole").to_numpy()[cell_of], part.column("n").to_numpy()[cell_of], ahead]
-            digest_a = mix(own + ahead.astype(np.uint64) * _STEP).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, digest_a, core)], schema=schema)
+            digest = mix(own + ahead.astype(np.uint64) * _STEP).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, digest)], schema=schema)
 
     return edges.mapInArrow(run, ddl)
 
@@ -179,10 +183,8 @@ def repeated_strings(rows: DataFrame, width: int = WIDTH, cell: int = CELL) -> D
     key = ["core", "whole"]
     distinct = materialize(cells.groupBy(*key).agg(F.count("*").alias("n"), F.first("before").alias("before"), F.first("beyond").alias("beyond")))
     split = materialize(distinct.groupBy("core").count().where("count > 1").select("core"))
-    strings = materialize(_edge_strings(distinct.join(split, "core", "left_semi").select(*key, "n", "before", "beyond"), cell))
-    digest = ["digest_a", "digest_b"]
-    again = materialize(strings.groupBy(*digest).agg(F.sum("n").alias("total")).where("total > 1").select(*digest))
-    edges = strings.where("n = 1").join(again, digest, "left_semi").groupBy(*key).agg(F.collect_list("ahead").alias("aheads"))
+    strings = _edge_strings(distinct.join(split, "core", "left_semi").select(*key, "n", "before", "beyond"), cell)
+    edges = _shared(strings, ["core", "digest"]).where("n = 1").groupBy(*key).agg(F.collect_list("ahead").alias("aheads"))
     whole = distinct.where("n > 1").select(*key, F.lit(None).cast("array<bigint>").alias("aheads"))
     found = cells.withColumn("size", F.octet_length("beyond")).drop("beyond").join(materialize(whole.unionByName(edges)), key)
 
