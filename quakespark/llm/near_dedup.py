@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quakespark.llm.components import components
 from quakespark.llm.hashing import mix, pair_hashes, word_bounds, word_hashes
+from quakespark.llm.prefilter import listed
 from quakespark.llm.texts import arrow_schema, flat, id_and_text, materialize, slices
 
 CHUNKS, CHUNK = 14, 8
@@ -160,8 +161,10 @@ def near_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = B
     classes = materialize(found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same, "n_shingles", "signature").agg(F.min("doc_id").alias("node")))
     clusters = components(_index_links(classes.select("node", "signature")))
     size = classes.join(clusters, "node").groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    members = clusters.join(materialize(size), "component").select("node", F.col("component").alias("cluster"), "blocks")
-    texts = id_and_text(docs).withColumnRenamed("doc_id", "node").join(materialize(members), "node").dropDuplicates(["node"])
+    members = materialize(clusters.join(materialize(size), "component").select("node", F.col("component").alias("cluster"), "blocks"))
+    # Only texts that share an index key with another are needed again.
+    some = id_and_text(docs).where(listed(members.select(F.xxhash64("node").alias("node")), F.xxhash64("doc_id")))
+    texts = some.withColumnRenamed("doc_id", "node").join(members, "node").dropDuplicates(["node"])
 
     # One block of a large cluster is compared as a whole; a few members take part in all its blocks and so
     # connect them.
