@@ -12,11 +12,11 @@ import os
 import tempfile
 import unicodedata
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quakespark.llm.automaton import Transducer, write
 from quakespark.llm.packing import byte_alphabet
-from quakespark.llm.texts import arrow_schema, as_bytes, id_and_text, slices
+from quakespark.llm.texts import arrow_schema, as_bytes, id_and_text, materialize, slices
 
 WORD_END = "</w>"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -34,7 +34,9 @@ WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: Words in the lexicon, and words that a process remembers. Both change only the speed.
 LEXICON_WORDS = 50_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+LONG_PIECE = 200
+SLICE = 2 << 20
 
 
 class Vocabulary:
@@ -53,21 +55,31 @@ class Vocabulary:
         """Ids of one piece: its bytes, with the pair of the lowest rank merged again and again."""
         parts = [self.letters[b] for b in piece]
         parts[-1] += WORD_END
-        unknown = len(self.ranks)
-        while len(parts) > 1:
-            pair = min(zip(parts, parts[1:]), key=lambda p: self.ranks.get(p, unknown))
-            if pair not in self.ranks:
-                break
+        if len(parts) > LONG_PIECE:
+            return [self.ids[part] for part in self._merge_long(parts)]
+        rank, unknown = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, unknown) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < unknown:
+            i = ranks.index(least)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), unknown)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), unknown)
+        return [self.ids[part] for part in parts]
+
+    def _merge_long(self, parts: list[str]) -> list[str]:
+        """The same for a long piece: all occurrences of a pair at once, as what a merge makes only ever takes
+        part in merges of a higher rank."""
+        while pair := min((p for p in set(zip(parts, parts[1:])) if p in self.ranks), key=self.ranks.__getitem__, default=None):
             merged, i = [], 0
             while i < len(parts):
-                if parts[i] == pair[0] and i + 1 < len(parts) and parts[i + 1] == pair[1]:
-                    merged.append(pair[0] + pair[1])
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
+                whole = parts[i] == pair[0] and i + 1 < len(parts) and parts[i + 1] == pair[1]
+                merged.append(pair[0] + pair[1] if whole else parts[i])
+                i += 1 + whole
             parts = merged
-        return [self.ids[part] for part in parts]
+        return parts
 
 
 def pieces(word: str) -> list[bytes]:
@@ -94,8 +106,8 @@ class Encoder(dict):
             for piece in pieces(part):
                 known = self.lexicon.get(piece) if self.lexicon else None
                 ids += self.vocabulary.merge(piece) if known is None else known
-        self[word] = np.array(ids, "<u4").tobytes()
-        return self[word]
+        self[word] = data = array("I", ids).tobytes()
+        return data
 
     def encode(self, text: str) -> bytes:
         words = WHITE_SPACE.split(text) if any(c in text for c in SEPARATORS) else text.split()
@@ -133,7 +145,15 @@ def word_counts(docs: DataFrame, held: int = 300_000) -> DataFrame:
 def share_lexicon(docs: DataFrame, vocabulary: str, size: int = LEXICON_WORDS) -> str | None:
     """Compile the pieces of the `size` most frequent words and send the file to all executors, also to those
     that join later. Returns its name there, or None for a corpus without words."""
-    frequent = word_counts(docs).where("length(word) < 100").orderBy(F.desc("count"), "word").limit(size).collect()
+    counts = materialize(word_counts(docs).where("length(word) < 100"))
+    # The lowest frequency, in steps of a tenth, from which on no more than `size` words are left.
+    level, words, least = F.floor(F.log("count") * 10), 0, None
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        words += row.words
+        if words > size and least is not None:
+            break
+        least = row.level
+    frequent = counts.where(level >= least).limit(size).collect() if least is not None else []
     known = _vocabulary(vocabulary)
     found = {piece for row in frequent for piece in pieces(bytes(row.word).decode("utf-8", "replace"))}
     if not found:
@@ -152,7 +172,7 @@ def encode(docs: DataFrame, vocabulary: str, lexicon: str | None = None) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, lexicon)
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE):
             ids = [encoder.encode(text.decode("utf-8", "replace")) for text in as_bytes(part.column("text"))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], schema=schema)
 
@@ -167,7 +187,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _vocabulary(shared.value)
         tokens = [known.tokens.get(i, "") for i in range(max(known.tokens) + 1)]
-        for part in slices(batches, "ids"):
+        for part in slices(batches, "ids", SLICE):
             texts = [" ".join(map(tokens.__getitem__, memoryview(ids).cast("I"))) for ids in as_bytes(part.column("ids"))]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], schema=schema)
 
