@@ -37,7 +37,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of 400 bytes that occur elsewhere. Where a cut halves a character, it goes."""
+    """Documents without passages of over 50 words that occur elsewhere. Where words are long or not separated, as
+    in some languages, passages of 400 bytes go too. Where a cut halves a character, it goes."""
+    cut = repeats.remove_repeats(docs, repeats.WORDS, repeats.WORD_CELL, words=True)
+    left = materialize(_documents(cut.withColumn("text", F.col("data").cast("string")), docs).withColumn("long_words", repeats.has_long_words(F.col("text"))))
+    return left.where("NOT long_words").drop("long_words").unionByName(_drop_long_strings(left.where("long_words").drop("long_words")))
+
+
+def _drop_long_strings(docs: DataFrame) -> DataFrame:
     cut = repeats.remove_repeats(docs)
     text = F.make_valid_utf8(F.col("data").cast("string"))
     text = F.when(F.col("n_removed") > 0, F.translate(text, "�", "")).otherwise(text)

@@ -13,6 +13,9 @@ around one anchor form a cell, and the bytes that all of them contain are the ce
    their strings are repeated.
 3. Only where cells share the core but not the rest, at the edges of passages, each string is a row of its
    own, and its digit is its remaining bytes.
+
+Strings can also be made of words instead of bytes. Each word is then one symbol, its hash, and white space
+between words doesn't matter.
 """
 
 from __future__ import annotations
@@ -20,29 +23,42 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakespark.llm.hashing import BASE, BYTE_VALUES, mix, powers
+from quakespark.llm.hashing import BASE, BYTE_VALUES, mix, powers, word_bounds, word_hashes
 from quakespark.llm.prefilter import listed
 from quakespark.llm.texts import arrow_schema, as_bytes, flat, materialize, slices, with_rest
 
 WIDTH = 400
 ANCHOR = 24
 CELL = 92
+#: The same for strings of words: the shortest passage of over 50 words.
+WORDS, WORD_ANCHOR, WORD_CELL = 51, 6, 12
 SLICE = 2 << 20
 _PLACE_BITS = np.uint64(32)
 _INVERSE = pow(BASE, -1, 2**64)
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
 
+def _symbols(column: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """What the strings of a text column are made of, bytes or hashes of words, and where texts start and end."""
+    data, offsets = flat(column)
+    if not words:
+        return data, offsets
+    starts, ends, offsets = word_bounds(data, offsets)
+    return word_hashes(data, starts, ends, BYTE_VALUES), offsets
+
+
 class Rolling:
-    """Hashes of any substrings of a text."""
+    """Hashes of any substrings of a text, given as bytes or as hashes of words."""
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * powers(len(data))[: len(data)], out=self.sums[1:])
+        values = BYTE_VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * powers(len(data))[: len(data)], out=self.sums[1:])
         self.back = powers(len(data) + 1, _INVERSE)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -54,11 +70,11 @@ def _spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
 
-def _anchors(hashes: Rolling, size: int, width: int) -> np.ndarray:
+def _anchors(hashes: Rolling, size: int, width: int, anchor: int) -> np.ndarray:
     """For each start, the place of the string's anchor: of equally small hashes, the first."""
-    span = width - ANCHOR + 1
-    places = np.arange(size - ANCHOR + 1)
-    value = hashes(places, places + ANCHOR) >> _PLACE_BITS << _PLACE_BITS | places.astype(np.uint64)
+    span = width - anchor + 1
+    places = np.arange(size - anchor + 1)
+    value = hashes(places, places + anchor) >> _PLACE_BITS << _PLACE_BITS | places.astype(np.uint64)
     blocks = np.full(-(-len(value) // span) * span, np.uint64(2**64 - 1))
     blocks[: len(value)] = value
     blocks = blocks.reshape(-1, span)
@@ -80,7 +96,7 @@ class Cells:
             self.text = self.start = np.zeros(0, np.int64)
             self.core = np.zeros(0, np.uint64)
             return
-        anchor = _anchors(self.hashes, len(data), width)[starts]
+        anchor = _anchors(self.hashes, len(data), width, ANCHOR if data.dtype == np.uint8 else WORD_ANCHOR)[starts]
         new = np.ones(len(starts), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)
         first = np.flatnonzero(new)
@@ -114,30 +130,30 @@ def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, rows.schema)
 
 
-def _shared_cores(rows: DataFrame, width: int, cell: int) -> DataFrame:
+def _shared_cores(rows: DataFrame, width: int, cell: int, words: bool) -> DataFrame:
     """`row` and the `cores` in it that occur more than once."""
     ddl = "core long, row long"
     schema = arrow_schema(ddl)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=SLICE):
-            found = Cells(*flat(part.column("text")), width, cell)
+            found = Cells(*_symbols(part.column("text"), words), width, cell)
             owner = part.column("row").to_numpy()[found.text]
             yield pa.RecordBatch.from_arrays([pa.array(found.core.view(np.int64)), pa.array(owner)], schema=schema)
 
-    cores = rows.select("row", "text").where(F.octet_length("text") >= width).mapInArrow(emit, ddl)
+    cores = rows.select("row", "text").where(F.octet_length("text") >= (2 * width - 1 if words else width)).mapInArrow(emit, ddl)
     return _shared(cores, ["core"]).groupBy(F.col("row").alias("listed_row")).agg(F.collect_set("core").alias("cores"))
 
 
-def _shared_cells(rows: DataFrame, cores: DataFrame, width: int, cell: int) -> DataFrame:
-    """The cells with a shared core: digest `whole` of all their bytes, and the bytes `beyond` the core, of which
-    `before` lie in front of it."""
+def _shared_cells(rows: DataFrame, cores: DataFrame, width: int, cell: int, words: bool) -> DataFrame:
+    """The cells with a shared core: digest `whole` of all their symbols, and the symbols `beyond` the core, of
+    which `before` lie in front of it."""
     ddl = "row long, doc_id long, start long, core long, whole long, before long, beyond binary"
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=SLICE):
-            data, offsets = flat(part.column("text"))
+            data, offsets = _symbols(part.column("text"), words)
             found = Cells(data, offsets, width, cell)
             wanted = part.column("cores").flatten().to_numpy()
             own = np.flatnonzero(np.isin(found.core.view(np.int64), wanted))
@@ -147,17 +163,18 @@ def _shared_cells(rows: DataFrame, cores: DataFrame, width: int, cell: int) -> D
             before = start - left
             whole = mix(found.hashes(left, right) + before.astype(np.uint64) * _STEP)
             raw = data.tobytes()
+            cuts = (np.stack([left, start, end, right]) * data.itemsize).tolist()
             yield pa.RecordBatch.from_pydict({
                 "row": part.column("row").to_numpy()[text], "doc_id": part.column("doc_id").take(pa.array(text)),
                 "start": start - offsets[text], "core": found.core[own].view(np.int64), "whole": whole.view(np.int64), "before": before,
-                "beyond": [raw[a:b] + raw[c:d] for a, b, c, d in zip(left, start, end, right)],
+                "beyond": [raw[a:b] + raw[c:d] for a, b, c, d in zip(*cuts)],
             }, schema=schema)
 
     some = rows.select("row", "doc_id", "text").where(listed(cores.select("listed_row"), F.col("row")))
     return some.join(cores, F.col("row") == F.col("listed_row")).drop("listed_row").mapInArrow(run, ddl)
 
 
-def _edge_strings(edges: DataFrame, cell: int) -> DataFrame:
+def _edge_strings(edges: DataFrame, cell: int, words: bool) -> DataFrame:
     """One row for each string of the cells: how far it starts `ahead` of the core, and its `digest`."""
     ddl = "core long, whole long, n long, ahead long, digest long"
     schema = arrow_schema(ddl)
@@ -165,6 +182,8 @@ def _edge_strings(edges: DataFrame, cell: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "beyond", SLICE // 8):
             data, offsets = flat(part.column("beyond"))
+            if words:
+                data, offsets = data.view(np.uint64), offsets // 8
             count = np.maximum(np.diff(offsets) - cell + 2, 0)
             start, cell_of = _spread(offsets[:-1], count), np.repeat(np.arange(len(count)), count)
             ahead = part.column("before").to_numpy()[cell_of] - (start - offsets[cell_of])
@@ -177,18 +196,18 @@ def _edge_strings(edges: DataFrame, cell: int) -> DataFrame:
     return edges.mapInArrow(run, ddl)
 
 
-def repeated_strings(rows: DataFrame, width: int = WIDTH, cell: int = CELL) -> DataFrame:
-    """`row`, `doc_id` and `spans` (`first`, `end`): the bytes that repeated strings cover in each row."""
-    cells = materialize(_shared_cells(rows, materialize(_shared_cores(rows, width, cell)), width, cell))
+def repeated_strings(rows: DataFrame, width: int = WIDTH, cell: int = CELL, words: bool = False) -> DataFrame:
+    """`row`, `doc_id` and `spans` (`first`, `end`): the bytes, or `words`, that repeated strings cover in each row."""
+    cells = materialize(_shared_cells(rows, materialize(_shared_cores(rows, width, cell, words)), width, cell, words))
     key = ["core", "whole"]
     distinct = materialize(cells.groupBy(*key).agg(F.count("*").alias("n"), F.first("before").alias("before"), F.first("beyond").alias("beyond")))
     split = materialize(distinct.groupBy("core").count().where("count > 1").select("core"))
-    strings = _edge_strings(distinct.join(split, "core", "left_semi").select(*key, "n", "before", "beyond"), cell)
+    strings = _edge_strings(distinct.join(split, "core", "left_semi").select(*key, "n", "before", "beyond"), cell, words)
     edges = _shared(strings, ["core", "digest"]).where("n = 1").groupBy(*key).agg(F.collect_list("ahead").alias("aheads"))
     whole = distinct.where("n > 1").select(*key, F.lit(None).cast("array<bigint>").alias("aheads"))
-    found = cells.withColumn("size", F.octet_length("beyond")).drop("beyond").join(materialize(whole.unionByName(edges)), key)
+    found = cells.withColumn("size", F.shiftright(F.octet_length("beyond"), 3 if words else 0)).drop("beyond").join(materialize(whole.unionByName(edges)), key)
 
-    # Where a whole cell is repeated, its strings start from `before` bytes ahead of the core on, without a gap.
+    # Where a whole cell is repeated, its strings start from `before` symbols ahead of the core on, without a gap.
     count = F.col("size") - (cell - 1)
     first = F.col("start") - F.col("before")
     all_of_it = F.array(F.struct(first.alias("first"), (first + count + width).cast("long").alias("end")))
@@ -208,15 +227,45 @@ def _without(text: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     return b"".join([*kept, text[at:]]), runs
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH, cell: int = CELL) -> DataFrame:
+def _in_bytes(texts: pa.Array, spans: list[list[dict] | None]) -> list[list[dict]]:
+    """Spans of words as spans of bytes, from the first word's start to the last one's end."""
+    data, offsets = flat(texts)
+    starts, ends, words = word_bounds(data, offsets)
+    return [
+        [{"first": int(starts[word + s["first"]] - at), "end": int(ends[word + s["end"] - 1] - at)} for s in own or ()]
+        for own, word, at in zip(spans, words, offsets)
+    ]
+
+
+def has_long_words(text: Column) -> Column:
+    """Whether any `WIDTH` bytes of a text hold fewer than `WORDS` whole words, as where words are long or not
+    separated. Strings of `WIDTH` bytes in all other texts contain a string of `WORDS` words."""
+
+    @F.pandas_udf("boolean")
+    def test(texts: pd.Series) -> pd.Series:
+        found = []
+        for raw in (text.encode() for text in texts):
+            data = np.frombuffer(raw, np.uint8)
+            starts, ends, _ = word_bounds(data, np.array([0, len(data)]))
+            # The fewest whole words follow a place where a word has just begun, or the text.
+            places = np.append(0, starts)
+            last = np.searchsorted(starts, places, side="right") + WORDS - 1
+            ends = np.append(ends, np.full(WORDS + 1, len(data) + WIDTH))
+            found.append(bool(((places + WIDTH <= len(data)) & (ends[last] >= places + WIDTH)).any()))
+        return pd.Series(found, dtype=bool)
+
+    return test(F.coalesce(text, F.lit("")))
+
+
+def remove_repeats(docs: DataFrame, width: int = WIDTH, cell: int = CELL, words: bool = False) -> DataFrame:
     """Documents without any byte that a string of `width` bytes covers which also starts elsewhere in the
-    corpus: `doc_id`, `data` (what is left, in bytes, as cuts may split a character), `rest` (all other columns),
+    corpus (with `words`, a string of `width` words): `doc_id`, `data` (what is left, in bytes, as cuts may split a character), `rest` (all other columns),
     `n_bytes` before, `n_removed` and `n_spans`.
 
     Null texts are empty. Every row is a document, so the texts of repeated rows are repeats of each other.
     """
     rows = with_rest(docs).withColumn("row", F.xxhash64("doc_id", "text"))
-    repeats = materialize(repeated_strings(rows, width, cell)).withColumnsRenamed({"row": "found_row", "doc_id": "found_id"})
+    repeats = materialize(repeated_strings(rows, width, cell, words)).withColumnsRenamed({"row": "found_row", "doc_id": "found_id"})
     size = F.octet_length("text").cast("long")
     has = listed(repeats.select("found_row").distinct(), F.col("row"))
     marked = rows.withColumn("has", has)
@@ -228,7 +277,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, cell: int = CELL) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = as_bytes(part.column("text"))
-            left, runs = zip(*map(_without, texts, part.column("spans").to_pylist()))
+            spans = part.column("spans").to_pylist()
+            left, runs = zip(*map(_without, texts, _in_bytes(part.column("text"), spans) if words else spans))
             sizes = [pa.array(v, pa.int64()) for v in (map(len, texts), (len(t) - len(k) for t, k in zip(texts, left)), runs)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(left, pa.binary()), part.column("rest"), *sizes], columns)
 

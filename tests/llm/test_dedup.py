@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -122,6 +123,23 @@ def test_repeated_passages(docs, rows, width):
     assert Counter((*row[:4], bytes(row[4])) for row in found) == want
 
 
+@pytest.mark.parametrize("width, cell", [(20, 5), (51, 12)])
+def test_repeated_passages_of_words(docs, rows, width, cell):
+    texts = [[(m.start(), m.end(), m[0]) for m in re.finditer(rb"[^ \t\n\r\x0b\x0c]+", (text or "").encode())] for _, text in rows]
+    strings = [[tuple(w for *_, w in words[i : i + width]) for i in range(len(words) - width + 1)] for words in texts]
+    starts = Counter(s for own in strings for s in own)
+    want = Counter()
+    for (doc_id, text), words, own in zip(rows, texts, strings):
+        kept = bytearray((text or "").encode())
+        covered = np.zeros(len(kept), bool)
+        for i, string in enumerate(own):
+            if starts[string] > 1:
+                covered[words[i][0] : words[i + width - 1][1]] = True
+        want[doc_id, int(covered.sum()), bytes(np.frombuffer(kept, np.uint8)[~covered])] += 1
+    found = repeats.remove_repeats(docs, width, cell, words=True).select("doc_id", "n_removed", "data").collect()
+    assert Counter((*row[:2], bytes(row[2])) for row in found) == want
+
+
 def test_cuckoo_filter_holds_what_was_inserted():
     hashes = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64) * np.uint64(2)
     held = build(hashes[:10_000])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
-from tests.llm.conftest import corpus
+from tests.llm.conftest import corpus, sentence
 
 
 def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
@@ -20,3 +22,15 @@ def test_stages_keep_clean_documents_and_their_columns(spark, tmp_path):
     assert len(ids) == len(set(ids)) < len({row[0] for row in rows})
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(ids) | {None}
+
+
+def test_shared_passages_of_over_50_words_go(spark, tmp_path):
+    # Invented texts: documents 1 and 2 share 51 short words, 3 and 4 share 50, and 5 and 6 share 450 letters.
+    own = [sentence(random.Random(i), 80) for i in range(6)]
+    over, under, letters = " ".join(f"w{i}" for i in range(51)), " ".join(f"v{i}" for i in range(50)), "".join(chr(0x4E00 + i) for i in range(150))
+    texts = [f"{text} {shared} {text[::-1]}" for text, shared in zip(own, [over, over, under, under, letters, letters])]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    left = {row.doc_id: row.text for row in corpus_pipeline.drop_passages(spark, docs, str(tmp_path)).collect()}
+    assert [left[i] for i in (1, 2)] == [f"{text}  {text[::-1]}" for text in own[:2]]
+    assert [left[i] for i in (3, 4)] == texts[2:4]
+    assert letters[1:-1] not in left[5] + left[6] and all(text[:-1] in left[i] for i, text in enumerate(own[4:], 5))
