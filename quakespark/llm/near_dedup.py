@@ -6,7 +6,9 @@ pigeonhole principle, signatures that differ in at most 27 components have a chu
 so an index key for each chunk and place of that error brings all such pairs together. At a similarity of
 0.8 this misses one pair in 17,000, and fewer above.
 
-Documents with a common key form clusters. Within a cluster, links are confirmed on the full sets.
+Documents with a common key form clusters. Within a cluster, links are confirmed on the full sets. Large clusters
+are compared in blocks. What the blocks leave apart is joined by its rarest shingles: two sets that are similar
+enough share one of them, and pages that have only a template in common do not.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakespark.llm.components import components
@@ -96,9 +98,8 @@ def _index_links(texts: DataFrame) -> DataFrame:
     return index.mapInArrow(links, "a long, b long").distinct()
 
 
-def _confirmed(nodes: list[int], sets: list[np.ndarray], asked: list[bool], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect what is similar enough: of each member that is `asked` to all others. Members already
-    connected are not linked again."""
+def _confirmed(nodes: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect what is similar enough. Members already connected are not linked again."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, name, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -106,7 +107,7 @@ def _confirmed(nodes: list[int], sets: list[np.ndarray], asked: list[bool], perc
     first = np.cumsum(holders) - holders
     ends = np.cumsum(sizes)
     group = np.arange(len(sets))
-    for i in np.flatnonzero(asked):
+    for i in range(len(sets)):
         others = group != group[i]
         if not others.any():
             continue
@@ -125,7 +126,7 @@ def _confirmed(nodes: list[int], sets: list[np.ndarray], asked: list[bool], perc
 
 
 def _compare(members: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links within each group of `members` (`cluster`, `block`, `node`, `asked`, `text`)."""
+    """Confirmed links within each group of `members` (`cluster`, `block`, `node`, `text`)."""
     schema = arrow_schema("a long, b long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,14 +134,14 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
             found = list(_confirmed(*held, percent)) if len(held[0]) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], schema=schema)
 
-        group, held = None, ([], [], [])
+        group, held = None, ([], [])
         for part in slices(batches, limit=SLICE):
-            columns = [part.column(c).to_pylist() for c in ("cluster", "block", "node", "asked")]
-            for cluster, block, node, asked, shingles in zip(*columns, shingle_sets(part)):
+            columns = [part.column(c).to_pylist() for c in ("cluster", "block", "node")]
+            for cluster, block, node, shingles in zip(*columns, shingle_sets(part)):
                 if (cluster, block) != group:
                     yield finish()
-                    group, held = (cluster, block), ([], [], [])
-                for values, value in zip(held, (node, shingles, asked)):
+                    group, held = (cluster, block), ([], [])
+                for values, value in zip(held, (node, shingles)):
                     values.append(value)
         yield finish()
 
@@ -148,6 +149,102 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
     return placed.mapInArrow(run, "a long, b long")
 
 
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How often shingles occur, added up by the first 16 bits of their hashes. Common ones stand out."""
+    schema = arrow_schema("bucket long, n long")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for part in slices(batches, limit=SLICE):
+            total += np.bincount((np.concatenate(shingle_sets(part)) >> np.uint64(48)).astype(np.int64), minlength=1 << 16)
+        bucket = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(total[bucket])], schema=schema)
+
+    found = np.zeros(1 << 16, np.int64)
+    for row in texts.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        found[row.bucket] = row.n
+    return found
+
+
+def _rarest(texts: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each text, as `key` with the cluster: `node`, `size` of the set and `place` in its order.
+    They are so many that a similar set in the cluster has one of them."""
+    ddl = "key long, node long, size long, place long"
+    schema, frequency = arrow_schema(ddl), _frequencies(texts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, limit=SLICE):
+            sets = shingle_sets(part)
+            # Equal frequencies leave the order of the hashes.
+            ordered = [s[np.argsort(frequency[(s >> np.uint64(48)).astype(np.int64)], kind="stable")] for s in sets]
+            size = np.array([len(s) for s in sets])
+            count = (100 - percent) * size // 100 + 1
+            cluster = np.repeat(part.column("cluster").to_numpy().view(np.uint64), count)
+            key = pair_hashes(cluster, np.concatenate([s[:n] for s, n in zip(ordered, count)]))
+            place = np.concatenate([np.arange(n) for n in count])
+            columns = [key.view(np.int64), np.repeat(part.column("node").to_numpy(), count), np.repeat(size, count), place]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
+
+    return texts.mapInArrow(run, ddl)
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of the `pairs` (`a`, `b`) whose texts are similar enough."""
+    schema = arrow_schema("a long, b long")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "left", SLICE):
+            left, right = (shingle_sets(pa.RecordBatch.from_arrays([part.column(c)], ["text"])) for c in ("left", "right"))
+            common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)]
+            near = [100 * n >= percent * (len(x) + len(y) - n) for x, y, n in zip(left, right, common)]
+            yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], schema=schema).filter(pa.array(near, pa.bool_()))
+
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
+
+
+def _links_between_blocks(texts: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Links that `links` lack to connect all similar `texts` (`cluster`, `node`, `text`).
+
+    First, groups that may be similar are compared by one member of each, which connects the parts of a group of
+    copies. Then all members that may be similar and are still apart are compared, pair by pair."""
+    rarest = materialize(_rarest(texts, percent))
+
+    def fits(a: str, b: str) -> Column:
+        """Whether what follows the shared shingle on both sides is enough."""
+        return (100 + percent) * F.least(f"{a}.room", f"{b}.room") >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+    def apart(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rarest shingles that several groups have, and the pairs of groups that may be similar by them."""
+        rows = rarest.join(components(links), "node", "left").withColumn("own", F.coalesce("component", "node")).drop("component")
+        mixed = rows.groupBy("key").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("key")
+        rows = materialize(rows.join(mixed, "key", "left_semi").withColumn("room", F.col("size") - F.col("place")))
+        # The smaller set of a pair has the shared shingle even earlier.
+        early = (100 + percent) * F.col("place") <= (100 - percent) * F.col("size")
+        best = [F.min("size").alias("size"), F.max("room").alias("room"), F.min_by("node", "place").alias("node")]
+        few, every = (materialize(side.groupBy("key", "own").agg(*best)) for side in (rows.where(early), rows))
+        met = few.alias("s").join(every.alias("l"), (F.col("s.key") == F.col("l.key")) & (F.col("s.own") != F.col("l.own")) & fits("s", "l"))
+        columns = [F.col("s.key").alias("key"), *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("own", "node") for side in "sl")]
+        return rows.withColumn("early", early), materialize(met.select(*columns))
+
+    def ordered(a: str, b: str) -> list[Column]:
+        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    _, groups = apart(links)
+    own = [F.least("s_own", "l_own").alias("low"), F.greatest("s_own", "l_own").alias("high")]
+    one = groups.groupBy(*own).agg(F.min(F.struct(*ordered("s_node", "l_node"))).alias("pair")).select("pair.a", "pair.b")
+    tried = materialize(one)
+    found = materialize(_similar(tried, texts, percent))
+
+    rows, groups = apart(links.unionByName(found))
+    small = groups.select("key", F.col("s_own").alias("own"), "l_own").join(rows.where("early"), ["key", "own"])
+    small = small.select("key", "l_own", "node", "size", "room").alias("s")
+    same = (F.col("s.key") == F.col("l.key")) & (F.col("s.l_own") == F.col("l.own"))
+    pairs = small.join(rows.alias("l"), same & fits("s", "l")).select(*ordered("s.node", "l.node")).distinct()
+    return found.unionByName(_similar(materialize(pairs.join(tried, ["a", "b"], "left_anti")), texts, percent))
+
+
 def near_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` (smallest id reachable over links of at least `percent` per cent
     similarity) and `kept` (it is that smallest id).
@@ -169,20 +266,13 @@ def near_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = B
     # One block of a large cluster is compared as a whole; a few members take part in all its blocks and so
     # connect them.
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     shared = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * 50) == 0
     place = F.when((F.col("blocks") > 1) & shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
-    links = materialize(_compare(texts.select("cluster", "node", F.explode(place).alias("block"), F.lit(True).alias("asked"), "text"), percent))
+    links = materialize(_compare(texts.select("cluster", "node", F.explode(place).alias("block"), "text"), percent))
 
     if not size.where("blocks > 1").isEmpty():
-        # What is not connected to the largest group of its cluster is compared with all blocks.
-        own = texts.where("blocks > 1").join(components(links), "node", "left").withColumn("own", F.coalesce("component", "node"))
-        own = materialize(own.select("cluster", "blocks", "node", "own", "text"))
-        largest = own.groupBy("cluster", "own").count().groupBy("cluster").agg(F.max(F.struct("count", "own"))["own"].alias("largest"))
-        rest = own.join(largest, "cluster").where("own != largest").select("cluster", "node", everywhere.alias("block"), F.lit(True).alias("asked"), "text")
-        whole = own.join(rest.select("cluster", "node").distinct(), ["cluster", "node"], "left_anti").join(rest.select("cluster").distinct(), "cluster", "left_semi")
-        whole = whole.select("cluster", "node", block.alias("block"), F.lit(False).alias("asked"), "text")
-        links = materialize(links.unionByName(_compare(rest.unionByName(whole), percent)))
+        large = materialize(texts.where("blocks > 1").select("cluster", "node", "text"))
+        links = materialize(links.unionByName(_links_between_blocks(large, links, percent)))
 
     named = classes.join(components(links), "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     result = found.drop("signature").join(materialize(named), same, "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ import pytest
 from quakespark.llm import exact_dedup, line_dedup, near_dedup, repeats
 from quakespark.llm.components import components
 from quakespark.llm.cuckoo import build
+from tests.llm.conftest import sentence
 
 SPACES = b" \t\n\r\x0b\x0c"
 
@@ -63,6 +65,25 @@ def test_near_groups(docs, rows, block_shingles):
     assert got == want
 
 
+def test_pages_of_one_template_are_compared_in_bounded_blocks(spark, monkeypatch):
+    # Invented pages that share 100 of 125 words, so that hardly any two are near copies; the last ten are copies
+    # of the first ten but for a word.
+    template = sentence(random.Random(0), 100)
+    pages = [f"{template} {sentence(random.Random(i), 25)}" for i in range(1, 91)]
+    pages += [f"{page} end" for page in pages[:10]]
+    sizes, compare = [], near_dedup._compare
+
+    def counted(members, percent):
+        sizes.extend(row["count"] for row in members.groupBy("cluster", "block").count().collect())
+        return compare(members, percent)
+
+    monkeypatch.setattr(near_dedup, "_compare", counted)
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in near_dedup.near_groups(docs, block_shingles=1500).collect()}
+    assert found == {i: i if i < 90 else i - 90 for i in range(100)}
+    assert len(sizes) > 5 and max(sizes) < 40
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(path).collect()}
