@@ -30,8 +30,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, once. Rows without an id are all kept."""
-    groups = near_dedup.near_groups(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    """One document of each group that shares 80 % of its 5-word shingles, once. Rows without an id are all kept."""
+    groups = near_dedup.near_groups(docs, width=5).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     kept = docs.join(materialize(groups), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id IS NULL"))
 

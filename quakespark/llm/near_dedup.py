@@ -1,6 +1,6 @@
 """Near-duplicate groups by MinHash signatures and a multi-index join.
 
-A document is the set of its 2-word shingles. Its signature has 112 components of 16 bits; two documents
+A document is the set of its shingles, by default of 2 words. Its signature has 112 components of 16 bits; two documents
 agree in each with a probability equal to their similarity. Signatures are split into 14 chunks of 8. By the
 pigeonhole principle, signatures that differ in at most 27 components have a chunk with at most one error,
 so an index key for each chunk and place of that error brings all such pairs together. At a similarity of
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakespark.llm.components import components
-from quakespark.llm.hashing import mix, pair_hashes, word_bounds, word_hashes
+from quakespark.llm.hashing import mix, pair_hashes, powers, word_bounds, word_hashes
 from quakespark.llm.prefilter import listed
 from quakespark.llm.texts import arrow_schema, flat, id_and_text, materialize, slices
 
@@ -35,13 +35,20 @@ _FACTORS = _rng.integers(0, 2**63, CHUNKS * CHUNK).astype(np.uint64) * np.uint64
 _WEIGHTS = _rng.integers(0, 2**63, (CHUNKS, CHUNK)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(part: pa.RecordBatch) -> list[np.ndarray]:
-    """The sorted shingle hashes of each text. One word alone is one shingle; no word, no shingle."""
+def shingle_sets(part: pa.RecordBatch, width: int = 2) -> list[np.ndarray]:
+    """The sorted hashes of each text's shingles of `width` words. Fewer words are one shingle; no word, no shingle."""
     data, offsets = flat(part.column("text"))
     starts, ends, words = word_bounds(data, offsets)
-    hashes = word_hashes(data, starts, ends)
-    pairs = pair_hashes(hashes[:-1], hashes[1:])
-    return [np.unique(pairs[a : b - 1]) if b - a != 1 else mix(hashes[a:b]) for a, b in zip(words, words[1:])]
+    hashes = shingles = word_hashes(data, starts, ends)
+    for i in range(1, width):
+        shingles = pair_hashes(shingles[:-1], hashes[i:])
+
+    def one(a: int, b: int) -> np.ndarray:
+        if 0 < b - a < width:
+            return mix((hashes[a:b] * powers(b - a)).sum(keepdims=True))
+        return np.unique(shingles[a : max(a, b - width + 1)])
+
+    return [one(a, b) for a, b in zip(words, words[1:])]
 
 
 def signature(shingles: np.ndarray) -> bytes:
@@ -53,14 +60,14 @@ def signature(shingles: np.ndarray) -> bytes:
     return (mix(least) >> np.uint64(48)).astype("<u2").tobytes()
 
 
-def profiles(docs: DataFrame) -> DataFrame:
+def profiles(docs: DataFrame, width: int = 2) -> DataFrame:
     """`doc_id`, `n_shingles`, a 128-bit digest of the shingle set (`set_a`, `set_b`) and its `signature`."""
     ddl = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=SLICE):
-            sets = shingle_sets(part)
+            sets = shingle_sets(part, width)
             digests = np.array([[s.sum(), mix(s).sum()] for s in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part.column("doc_id"), "n_shingles": [len(s) for s in sets], "set_a": digests[:, 0],
@@ -125,7 +132,7 @@ def _confirmed(nodes: list[int], sets: list[np.ndarray], percent: int) -> Iterat
                 yield nodes[i], nodes[j]
 
 
-def _compare(members: DataFrame, percent: int) -> DataFrame:
+def _compare(members: DataFrame, percent: int, width: int) -> DataFrame:
     """Confirmed links within each group of `members` (`cluster`, `block`, `node`, `text`)."""
     schema = arrow_schema("a long, b long")
 
@@ -137,7 +144,7 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
         group, held = None, ([], [])
         for part in slices(batches, limit=SLICE):
             columns = [part.column(c).to_pylist() for c in ("cluster", "block", "node")]
-            for cluster, block, node, shingles in zip(*columns, shingle_sets(part)):
+            for cluster, block, node, shingles in zip(*columns, shingle_sets(part, width)):
                 if (cluster, block) != group:
                     yield finish()
                     group, held = (cluster, block), ([], [])
@@ -149,14 +156,14 @@ def _compare(members: DataFrame, percent: int) -> DataFrame:
     return placed.mapInArrow(run, "a long, b long")
 
 
-def _frequencies(texts: DataFrame) -> np.ndarray:
+def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
     """How often shingles occur, added up by the first 16 bits of their hashes. Common ones stand out."""
     schema = arrow_schema("bucket long, n long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16, np.int64)
         for part in slices(batches, limit=SLICE):
-            total += np.bincount((np.concatenate(shingle_sets(part)) >> np.uint64(48)).astype(np.int64), minlength=1 << 16)
+            total += np.bincount((np.concatenate(shingle_sets(part, width)) >> np.uint64(48)).astype(np.int64), minlength=1 << 16)
         bucket = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(total[bucket])], schema=schema)
 
@@ -166,15 +173,15 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
     return found
 
 
-def _rarest(texts: DataFrame, percent: int) -> DataFrame:
+def _rarest(texts: DataFrame, percent: int, width: int) -> DataFrame:
     """The rarest shingles of each text, as `key` with the cluster: `node`, `size` of the set and `place` in its order.
     They are so many that a similar set in the cluster has one of them."""
     ddl = "key long, node long, size long, place long"
-    schema, frequency = arrow_schema(ddl), _frequencies(texts)
+    schema, frequency = arrow_schema(ddl), _frequencies(texts, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=SLICE):
-            sets = shingle_sets(part)
+            sets = shingle_sets(part, width)
             # Equal frequencies leave the order of the hashes.
             ordered = [s[np.argsort(frequency[(s >> np.uint64(48)).astype(np.int64)], kind="stable")] for s in sets]
             size = np.array([len(s) for s in sets])
@@ -188,13 +195,13 @@ def _rarest(texts: DataFrame, percent: int) -> DataFrame:
     return texts.mapInArrow(run, ddl)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Those of the `pairs` (`a`, `b`) whose texts are similar enough."""
     schema = arrow_schema("a long, b long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "left", SLICE):
-            left, right = (shingle_sets(pa.RecordBatch.from_arrays([part.column(c)], ["text"])) for c in ("left", "right"))
+            left, right = (shingle_sets(pa.RecordBatch.from_arrays([part.column(c)], ["text"]), width) for c in ("left", "right"))
             common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right)]
             near = [100 * n >= percent * (len(x) + len(y) - n) for x, y, n in zip(left, right, common)]
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], schema=schema).filter(pa.array(near, pa.bool_()))
@@ -204,12 +211,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def _links_between_blocks(texts: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def _links_between_blocks(texts: DataFrame, links: DataFrame, percent: int, width: int) -> DataFrame:
     """Links that `links` lack to connect all similar `texts` (`cluster`, `node`, `text`).
 
     First, groups that may be similar are compared by one member of each, which connects the parts of a group of
     copies. Then all members that may be similar and are still apart are compared, pair by pair."""
-    rarest = materialize(_rarest(texts, percent))
+    rarest = materialize(_rarest(texts, percent, width))
 
     def fits(a: str, b: str) -> Column:
         """Whether what follows the shared shingle on both sides is enough."""
@@ -235,24 +242,24 @@ def _links_between_blocks(texts: DataFrame, links: DataFrame, percent: int) -> D
     own = [F.least("s_own", "l_own").alias("low"), F.greatest("s_own", "l_own").alias("high")]
     one = groups.groupBy(*own).agg(F.min(F.struct(*ordered("s_node", "l_node"))).alias("pair")).select("pair.a", "pair.b")
     tried = materialize(one)
-    found = materialize(_similar(tried, texts, percent))
+    found = materialize(_similar(tried, texts, percent, width))
 
     rows, groups = apart(links.unionByName(found))
     small = groups.select("key", F.col("s_own").alias("own"), "l_own").join(rows.where("early"), ["key", "own"])
     small = small.select("key", "l_own", "node", "size", "room").alias("s")
     same = (F.col("s.key") == F.col("l.key")) & (F.col("s.l_own") == F.col("l.own"))
     pairs = small.join(rows.alias("l"), same & fits("s", "l")).select(*ordered("s.node", "l.node")).distinct()
-    return found.unionByName(_similar(materialize(pairs.join(tried, ["a", "b"], "left_anti")), texts, percent))
+    return found.unionByName(_similar(materialize(pairs.join(tried, ["a", "b"], "left_anti")), texts, percent, width))
 
 
-def near_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def near_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = BLOCK_SHINGLES, width: int = 2) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` (smallest id reachable over links of at least `percent` per cent
-    similarity) and `kept` (it is that smallest id).
+    similarity of their shingles of `width` words) and `kept` (it is that smallest id).
 
     Texts without words are linked with nothing. Rows without an id are linked with nothing and kept.
     Repeated rows get the same result.
     """
-    found = materialize(profiles(docs))
+    found = materialize(profiles(docs, width))
     # Documents with equal sets are one node, named by their smallest id.
     same = ["set_a", "set_b"]
     classes = materialize(found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same, "n_shingles", "signature").agg(F.min("doc_id").alias("node")))
@@ -268,11 +275,11 @@ def near_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = B
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     shared = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * 50) == 0
     place = F.when((F.col("blocks") > 1) & shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
-    links = materialize(_compare(texts.select("cluster", "node", F.explode(place).alias("block"), "text"), percent))
+    links = materialize(_compare(texts.select("cluster", "node", F.explode(place).alias("block"), "text"), percent, width))
 
     if not size.where("blocks > 1").isEmpty():
         large = materialize(texts.where("blocks > 1").select("cluster", "node", "text"))
-        links = materialize(links.unionByName(_links_between_blocks(large, links, percent)))
+        links = materialize(links.unionByName(_links_between_blocks(large, links, percent, width)))
 
     named = classes.join(components(links), "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     result = found.drop("signature").join(materialize(named), same, "left")

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quakespark.llm import exact_dedup, line_dedup, near_dedup, repeats
@@ -73,9 +74,9 @@ def test_pages_of_one_template_are_compared_in_bounded_blocks(spark, monkeypatch
     pages += [f"{page} end" for page in pages[:10]]
     sizes, compare = [], near_dedup._compare
 
-    def counted(members, percent):
+    def counted(members, *args):
         sizes.extend(row["count"] for row in members.groupBy("cluster", "block").count().collect())
-        return compare(members, percent)
+        return compare(members, *args)
 
     monkeypatch.setattr(near_dedup, "_compare", counted)
     docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
@@ -84,6 +85,16 @@ def test_pages_of_one_template_are_compared_in_bounded_blocks(spark, monkeypatch
     assert len(sizes) > 5 and max(sizes) < 40
 
 
+@pytest.mark.parametrize("width", [2, 5])
+def test_shingles_of_a_number_of_words(width):
+    texts = ["", "a", "a b c d", "a b c d e f", "x a b c d e", "a b a b a b a b", " "]
+    sets = near_dedup.shingle_sets(pa.RecordBatch.from_pydict({"text": texts}), width)
+    words = [text.split() for text in texts]
+    want = [{tuple(w[i : i + width]) for i in range(max(len(w) - width + 1, min(len(w), 1)))} for w in words]
+    assert [len(s) for s in sets] == [len(w) for w in want]
+    assert all(len(np.intersect1d(a, b)) == len(v & w) for a, v in zip(sets, want) for b, w in zip(sets, want))
+
+
 def test_components_of_a_long_path(spark):
     path = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(path).collect()}

@@ -34,3 +34,12 @@ def test_shared_passages_of_over_50_words_go(spark, tmp_path):
     assert [left[i] for i in (1, 2)] == [f"{text}  {text[::-1]}" for text in own[:2]]
     assert [left[i] for i in (3, 4)] == texts[2:4]
     assert letters[1:-1] not in left[5] + left[6] and all(text[:-1] in left[i] for i, text in enumerate(own[4:], 5))
+
+
+def test_near_copies_share_shingles_of_five_words(spark, tmp_path):
+    # Invented texts: every 30th word differs in document 2, every 60th in document 4. By pairs of words all are near copies.
+    first, second = (sentence(random.Random(i), 600).split() for i in (1, 2))
+    edited = [[f"new{i}" if i % step == 0 else word for i, word in enumerate(words)] for words, step in ((first, 30), (second, 60))]
+    texts = [" ".join(words) for words in (first, edited[0], second, edited[1])]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    assert {row.doc_id for row in corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()} == {1, 2, 3}
