@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.llm import bpe, exact_dedup, language, language_model, line_dedup, near_dedup, packing, quality, repeats, toxicity
+from quakespark.llm import bpe, exact_dedup, language, language_model, line_dedup, near_dedup, packing, quality, repeats, toxicity, whitening
 from quakespark.llm.texts import fold
 
 
@@ -90,3 +90,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy that stays of all texts equal to it but for A-Z in lower case."""
     return exact_dedup.exact_groups(read_documents(spark, folder))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight whitened coordinates of every usable vector of the `embeddings` table."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
