@@ -28,10 +28,10 @@ def powers(n: int, base: int = BASE) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where words start and end in texts that follow each other in `data`, and how many come before the end of
-    each text (with a zero in front). Words are runs of bytes other than ASCII white space."""
-    inside = ~SPACE[data]
+    each text (with a zero in front). Words are runs of bytes other than those `between` them, ASCII white space."""
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]

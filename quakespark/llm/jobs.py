@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.llm import bpe, exact_dedup, language, language_model, line_dedup, near_dedup, packing, quality, repeats, toxicity, whitening
+from quakespark.llm import bpe, exact_dedup, language, language_model, line_dedup, near_dedup, packing, quality, repeats, search, toxicity, whitening
 from quakespark.llm.texts import fold
 
 
@@ -95,3 +95,8 @@ def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The eight whitened coordinates of every usable vector of the `embeddings` table."""
     return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each item of the `benchmark` table best."""
+    return search.rank(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
