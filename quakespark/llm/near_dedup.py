@@ -7,29 +7,30 @@ so an index key for each chunk and place of that error brings all such pairs tog
 0.8 this misses one pair in 17,000, and fewer above.
 
 Documents with a common key form clusters. Within a cluster, links are confirmed on the full sets. Large clusters
-are compared in blocks. What the blocks leave apart is joined by its rarest shingles: two sets that are similar
-enough share one of them, and pages that have only a template in common do not.
+are compared in blocks. What the blocks leave apart is joined by its rarest shingles, counted within the cluster:
+two sets that are similar enough share one of them, and pages that have only a template in common do not.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakespark.llm.components import components
 from quakespark.llm.hashing import mix, pair_hashes, powers, word_bounds, word_hashes
-from quakespark.llm.prefilter import listed
 from quakespark.llm.texts import arrow_schema, flat, id_and_text, materialize, slices
 
 CHUNKS, CHUNK = 14, 8
 PERCENT = 80
-#: Shingles compared in one task; larger clusters are compared in blocks of about this size.
-BLOCK_SHINGLES = 2_000_000
+#: Shingles and texts compared in one task; larger clusters are compared in blocks of about this size.
+BLOCK_SHINGLES, BLOCK_TEXTS = 2_000_000, 2_000
 SLICE = 2 << 20
+#: From nodes, their sets and the least similarity to links that connect what is similar enough.
+Confirm = Callable[[list[int], list[np.ndarray], int], Iterator[tuple[int, int]]]
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 2**63, CHUNKS * CHUNK).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _WEIGHTS = _rng.integers(0, 2**63, (CHUNKS, CHUNK)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,21 +80,32 @@ def profiles(docs: DataFrame, width: int = 2) -> DataFrame:
 
 def _index_links(texts: DataFrame) -> DataFrame:
     """Links `a`, `b` that connect all of `texts` (`node`, `signature`) with a common index key. Each key's
-    nodes are linked in a row, so a key's links grow with its nodes, not with their pairs."""
-    keyed, linked = arrow_schema("key long, node long"), arrow_schema("a long, b long")
+    nodes are linked in a row, so a key's links grow with its nodes, not with their pairs.
+
+    Nodes that meet in a batch are linked there, and one of them stands for all. So a key that very many texts
+    share is shuffled as one row for each batch."""
+    keyed, linked = arrow_schema("key long, node long, other long"), arrow_schema("a long, b long")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2").astype(np.uint64)
             terms = mix(parts.reshape(-1, CHUNKS, CHUNK) + np.uint64(1)) * _WEIGHTS
             # A chunk's sum without one term is the key under which an error at that place is allowed.
-            key = mix(terms.sum(axis=2, keepdims=True) - terms + _WEIGHTS).view(np.int64)
-            nodes = np.repeat(batch.column("node").to_numpy(), CHUNKS * CHUNK)
-            yield pa.RecordBatch.from_arrays([pa.array(key.ravel()), pa.array(nodes)], schema=keyed)
+            key = mix(terms.sum(axis=2, keepdims=True) - terms + _WEIGHTS).view(np.int64).ravel()
+            order = np.argsort(key)
+            key, node = key[order], np.repeat(batch.column("node").to_numpy(), CHUNKS * CHUNK)[order]
+            again = np.append(False, key[1:] == key[:-1])[: len(key)]
+            yield pa.RecordBatch.from_arrays([pa.array(key[~again]), pa.array(node[~again]), pa.nulls(int((~again).sum()), pa.int64())], schema=keyed)
+            # These links are complete and only travel along, spread by their nodes.
+            pairs = np.unique(np.stack([node[:-1][again[1:]], node[1:][again[1:]]]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(mix(pairs[0].view(np.uint64)).view(np.int64)), pa.array(pairs[0]), pa.array(pairs[1])], schema=keyed)
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, last_node = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
+            complete = batch.column("other").is_valid()
+            yield pa.RecordBatch.from_arrays(batch.select(["node", "other"]).filter(complete).columns, schema=linked)
+            batch = batch.filter(batch.column("other").is_null())
             key = np.concatenate([last_key, batch.column("key").to_numpy()])
             node = np.concatenate([last_node, batch.column("node").to_numpy()])
             same = (key[1:] == key[:-1]) & (node[1:] != node[:-1])
@@ -101,7 +113,7 @@ def _index_links(texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], schema=linked)
             last_key, last_node = key[-1:], node[-1:]
 
-    index = texts.mapInArrow(keys, "key long, node long").repartition("key").sortWithinPartitions("key", "node")
+    index = texts.mapInArrow(keys, "key long, node long, other long").repartition("key").sortWithinPartitions("key", "node")
     return index.mapInArrow(links, "a long, b long").distinct()
 
 
@@ -132,13 +144,13 @@ def _confirmed(nodes: list[int], sets: list[np.ndarray], percent: int) -> Iterat
                 yield nodes[i], nodes[j]
 
 
-def _compare(members: DataFrame, percent: int, width: int) -> DataFrame:
+def _compare(members: DataFrame, percent: int, width: int, confirm: Confirm) -> DataFrame:
     """Confirmed links within each group of `members` (`cluster`, `block`, `node`, `text`)."""
     schema = arrow_schema("a long, b long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish() -> pa.RecordBatch:
-            found = list(_confirmed(*held, percent)) if len(held[0]) > 1 else []
+            found = list(confirm(*held, percent)) if len(held[0]) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], schema=schema)
 
         group, held = None, ([], [])
@@ -156,43 +168,32 @@ def _compare(members: DataFrame, percent: int, width: int) -> DataFrame:
     return placed.mapInArrow(run, "a long, b long")
 
 
-def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
-    """How often shingles occur, added up by the first 16 bits of their hashes. Common ones stand out."""
-    schema = arrow_schema("bucket long, n long")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
-        for part in slices(batches, limit=SLICE):
-            total += np.bincount((np.concatenate(shingle_sets(part, width)) >> np.uint64(48)).astype(np.int64), minlength=1 << 16)
-        bucket = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(total[bucket])], schema=schema)
-
-    found = np.zeros(1 << 16, np.int64)
-    for row in texts.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        found[row.bucket] = row.n
-    return found
-
-
 def _rarest(texts: DataFrame, percent: int, width: int) -> DataFrame:
     """The rarest shingles of each text, as `key` with the cluster: `node`, `size` of the set and `place` in its order.
-    They are so many that a similar set in the cluster has one of them."""
-    ddl = "key long, node long, size long, place long"
-    schema, frequency = arrow_schema(ddl), _frequencies(texts, width)
+    They are so many that a similar set in the cluster has one of them. Shingles that no other text of the cluster
+    has come first and are left out, as nothing can be found by them."""
+    ddl = "key long, node long, size long"
+    schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=SLICE):
             sets = shingle_sets(part, width)
-            # Equal frequencies leave the order of the hashes.
-            ordered = [s[np.argsort(frequency[(s >> np.uint64(48)).astype(np.int64)], kind="stable")] for s in sets]
             size = np.array([len(s) for s in sets])
-            count = (100 - percent) * size // 100 + 1
-            cluster = np.repeat(part.column("cluster").to_numpy().view(np.uint64), count)
-            key = pair_hashes(cluster, np.concatenate([s[:n] for s, n in zip(ordered, count)]))
-            place = np.concatenate([np.arange(n) for n in count])
-            columns = [key.view(np.int64), np.repeat(part.column("node").to_numpy(), count), np.repeat(size, count), place]
+            key = pair_hashes(np.repeat(part.column("cluster").to_numpy().view(np.uint64), size), np.concatenate(sets))
+            columns = [key.view(np.int64), np.repeat(part.column("node").to_numpy(), size), np.repeat(size, size)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=schema)
 
-    return texts.mapInArrow(run, ddl)
+    every = materialize(texts.mapInArrow(run, ddl))
+    return rarest_shared(every.withColumn("keys", F.col("size")), every.groupBy("key").count().where("count > 1"), percent)
+
+
+def rarest_shared(rows: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Those of the `rows` (`key`, `node`, `size`, `keys`) whose key is `shared` (`key`, `count`) and among the rarest
+    of its node, with their `place`. A node has `keys` rows, of which those that aren't shared come first."""
+    own = Window.partitionBy("node")
+    alone = F.col("keys") - F.count("*").over(own)
+    placed = rows.join(shared, "key").withColumn("place", alone + F.row_number().over(own.orderBy("count", "key")) - 1)
+    return placed.where(F.col("place") <= F.floor((100 - percent) * F.col("size") / 100)).select("key", "node", "size", "place")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
@@ -252,34 +253,40 @@ def _links_between_blocks(texts: DataFrame, links: DataFrame, percent: int, widt
     return found.unionByName(_similar(materialize(pairs.join(tried, ["a", "b"], "left_anti")), texts, percent, width))
 
 
+def in_blocks(members: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Adds to `members` (`node`, `cluster`, `n_shingles`) the number of `blocks` that their cluster is compared in."""
+    parts = [F.ceil(F.sum("n_shingles") / block_shingles), F.ceil(F.count("*") / BLOCK_TEXTS)]
+    return members.join(materialize(members.groupBy("cluster").agg(F.greatest(*parts).cast("int").alias("blocks"))), "cluster")
+
+
+def links_in_clusters(texts: DataFrame, percent: int, width: int, confirm: Confirm = _confirmed) -> DataFrame:
+    """Links `a`, `b` that connect all `texts` (`cluster`, `blocks`, `node`, `text`) of a cluster that are similar enough."""
+    # One block of a large cluster is compared as a whole; a few members take part in all its blocks and so
+    # connect them.
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    everywhere = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * 50) == 0
+    place = F.when((F.col("blocks") > 1) & everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
+    links = materialize(_compare(texts.select("cluster", "node", F.explode(place).alias("block"), "text"), percent, width, confirm))
+    large = materialize(texts.where("blocks > 1").select("cluster", "node", "text"))
+    return links if large.isEmpty() else materialize(links.unionByName(_links_between_blocks(large, links, percent, width)))
+
+
 def near_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = BLOCK_SHINGLES, width: int = 2) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` (smallest id reachable over links of at least `percent` per cent
     similarity of their shingles of `width` words) and `kept` (it is that smallest id).
 
     Texts without words are linked with nothing. Rows without an id are linked with nothing and kept.
-    Repeated rows get the same result.
+    Repeated rows get the same result. Of different texts with one id, only one, any of them, is compared.
     """
     found = materialize(profiles(docs, width))
     # Documents with equal sets are one node, named by their smallest id.
     same = ["set_a", "set_b"]
     classes = materialize(found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same, "n_shingles", "signature").agg(F.min("doc_id").alias("node")))
-    clusters = components(_index_links(classes.select("node", "signature")))
-    size = classes.join(clusters, "node").groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    members = materialize(clusters.join(materialize(size), "component").select("node", F.col("component").alias("cluster"), "blocks"))
+    clusters = components(_index_links(classes.select("node", "signature"))).withColumnRenamed("component", "cluster")
+    members = materialize(in_blocks(materialize(classes.join(clusters, "node").select("node", "cluster", "n_shingles")), block_shingles))
     # Only texts that share an index key with another are needed again.
-    some = id_and_text(docs).where(listed(members.select(F.xxhash64("node").alias("node")), F.xxhash64("doc_id")))
-    texts = some.withColumnRenamed("doc_id", "node").join(members, "node").dropDuplicates(["node"])
-
-    # One block of a large cluster is compared as a whole; a few members take part in all its blocks and so
-    # connect them.
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    shared = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * 50) == 0
-    place = F.when((F.col("blocks") > 1) & shared, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
-    links = materialize(_compare(texts.select("cluster", "node", F.explode(place).alias("block"), "text"), percent, width))
-
-    if not size.where("blocks > 1").isEmpty():
-        large = materialize(texts.where("blocks > 1").select("cluster", "node", "text"))
-        links = materialize(links.unionByName(_links_between_blocks(large, links, percent, width)))
+    texts = id_and_text(docs).withColumnRenamed("doc_id", "node").join(members, "node").dropDuplicates(["node"])
+    links = links_in_clusters(texts, percent, width)
 
     named = classes.join(components(links), "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     result = found.drop("signature").join(materialize(named), same, "left")

@@ -85,6 +85,33 @@ def test_pages_of_one_template_are_compared_in_bounded_blocks(spark, monkeypatch
     assert len(sizes) > 5 and max(sizes) < 40
 
 
+def test_pages_of_a_large_template_are_hardly_compared(spark, monkeypatch):
+    # Invented pages that share 180 of 225 words. None is a near copy of another but for the last two.
+    template = sentence(random.Random(0), 180)
+    pages = [f"{template} {sentence(random.Random(i), 45)}" for i in range(1, 399)]
+    pages += [f"{pages[0]} end", f"{pages[397]} end"]
+    compared, similar = [], near_dedup._similar
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return similar(pairs, *args)
+
+    monkeypatch.setattr(near_dedup, "_similar", counted)
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in near_dedup.near_groups(docs, block_shingles=5000).collect()}
+    assert found == {i: {398: 0, 399: 397}.get(i, i) for i in range(400)}
+    assert compared and sum(compared) < 400 * 399 / 2 / 100
+
+
+def test_a_block_holds_a_bounded_number_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 10)
+    text = sentence(random.Random(2), 90)
+    docs = spark.createDataFrame([(i, f"{text} {i}") for i in range(95)], "doc_id long, text string")
+    members = near_dedup.in_blocks(docs.selectExpr("doc_id AS node", "0L AS cluster", "90L AS n_shingles"))
+    assert {row.blocks for row in members.collect()} == {10}
+    assert {row.component_id for row in near_dedup.near_groups(docs).collect()} == {0}
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_shingles_of_a_number_of_words(width):
     texts = ["", "a", "a b c d", "a b c d e f", "x a b c d e", "a b a b a b a b", " "]
