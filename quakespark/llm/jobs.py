@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.llm import bpe, exact_dedup, language, language_model, line_dedup, near_dedup, packing, quality, repeats, search, toxicity, whitening
+from quakespark.llm import bpe, exact_dedup, jaccard_join, language, language_model, line_dedup, near_dedup, packing, quality, repeats, search, toxicity, whitening
 from quakespark.llm.texts import fold
 
 
@@ -100,3 +100,8 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each item of the `benchmark` table best."""
     return search.rank(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by at least 90 per cent of their runs of three words."""
+    return jaccard_join.similar_groups(read_documents(spark, folder))

@@ -13,7 +13,7 @@ two sets that are similar enough share one of them, and pages that have only a t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +22,14 @@ from pyspark.sql import functions as F
 
 from quakespark.llm.components import components
 from quakespark.llm.hashing import mix, pair_hashes, powers, word_bounds, word_hashes
+from quakespark.llm.signature_tree import similar_links
 from quakespark.llm.texts import arrow_schema, flat, id_and_text, materialize, slices
 
 CHUNKS, CHUNK = 14, 8
 PERCENT = 80
 #: Shingles and texts compared in one task; larger clusters are compared in blocks of about this size.
-BLOCK_SHINGLES, BLOCK_TEXTS = 2_000_000, 2_000
+BLOCK_SHINGLES, BLOCK_TEXTS = 2_000_000, 5_000
 SLICE = 2 << 20
-#: From nodes, their sets and the least similarity to links that connect what is similar enough.
-Confirm = Callable[[list[int], list[np.ndarray], int], Iterator[tuple[int, int]]]
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 2**63, CHUNKS * CHUNK).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _WEIGHTS = _rng.integers(0, 2**63, (CHUNKS, CHUNK)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,40 +116,13 @@ def _index_links(texts: DataFrame) -> DataFrame:
     return index.mapInArrow(links, "a long, b long").distinct()
 
 
-def _confirmed(nodes: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect what is similar enough. Members already connected are not linked again."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, name, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    by_name = owner[np.argsort(name, kind="stable")]
-    first = np.cumsum(holders) - holders
-    ends = np.cumsum(sizes)
-    group = np.arange(len(sets))
-    for i in range(len(sets)):
-        others = group != group[i]
-        if not others.any():
-            continue
-        own = name[ends[i] - sizes[i] : ends[i]]
-        own = own[holders[own] > 1]
-        if not len(own):
-            continue
-        count = holders[own]
-        skipped = np.cumsum(count) - count
-        common = np.bincount(by_name[np.arange(count.sum()) + np.repeat(first[own] - skipped, count)], minlength=len(sets))
-        near = others & (100 * common >= percent * (sizes + sizes[i] - common))
-        for j in np.flatnonzero(near):
-            if group[j] != group[i]:
-                group[group == group[j]] = group[i]
-                yield nodes[i], nodes[j]
-
-
-def _compare(members: DataFrame, percent: int, width: int, confirm: Confirm) -> DataFrame:
+def _compare(members: DataFrame, percent: int, width: int) -> DataFrame:
     """Confirmed links within each group of `members` (`cluster`, `block`, `node`, `text`)."""
     schema = arrow_schema("a long, b long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish() -> pa.RecordBatch:
-            found = list(confirm(*held, percent)) if len(held[0]) > 1 else []
+            found = list(similar_links(*held, percent)) if len(held[0]) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], schema=schema)
 
         group, held = None, ([], [])
@@ -259,14 +231,14 @@ def in_blocks(members: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataF
     return members.join(materialize(members.groupBy("cluster").agg(F.greatest(*parts).cast("int").alias("blocks"))), "cluster")
 
 
-def links_in_clusters(texts: DataFrame, percent: int, width: int, confirm: Confirm = _confirmed) -> DataFrame:
+def links_in_clusters(texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Links `a`, `b` that connect all `texts` (`cluster`, `blocks`, `node`, `text`) of a cluster that are similar enough."""
     # One block of a large cluster is compared as a whole; a few members take part in all its blocks and so
     # connect them.
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     everywhere = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * 50) == 0
     place = F.when((F.col("blocks") > 1) & everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
-    links = materialize(_compare(texts.select("cluster", "node", F.explode(place).alias("block"), "text"), percent, width, confirm))
+    links = materialize(_compare(texts.select("cluster", "node", F.explode(place).alias("block"), "text"), percent, width))
     large = materialize(texts.where("blocks > 1").select("cluster", "node", "text"))
     return links if large.isEmpty() else materialize(links.unionByName(_links_between_blocks(large, links, percent, width)))
 
@@ -284,8 +256,8 @@ def near_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = B
     classes = materialize(found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same, "n_shingles", "signature").agg(F.min("doc_id").alias("node")))
     clusters = components(_index_links(classes.select("node", "signature"))).withColumnRenamed("component", "cluster")
     members = materialize(in_blocks(materialize(classes.join(clusters, "node").select("node", "cluster", "n_shingles")), block_shingles))
-    # Only texts that share an index key with another are needed again.
-    texts = id_and_text(docs).withColumnRenamed("doc_id", "node").join(members, "node").dropDuplicates(["node"])
+    # Only texts that share an index key with another are needed again. These may be a large share of all.
+    texts = id_and_text(docs).withColumnRenamed("doc_id", "node").join(members.hint("merge"), "node").dropDuplicates(["node"])
     links = links_in_clusters(texts, percent, width)
 
     named = classes.join(components(links), "node", "left").select(*same, F.coalesce("component", "node").alias("component"))

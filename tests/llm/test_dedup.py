@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quakespark.llm import exact_dedup, line_dedup, near_dedup, repeats
+from quakespark.llm import exact_dedup, jaccard_join, line_dedup, near_dedup, repeats
 from quakespark.llm.components import components
 from quakespark.llm.cuckoo import build
+from quakespark.llm.signature_tree import similar_links
 from tests.llm.conftest import sentence
 
 SPACES = b" \t\n\r\x0b\x0c"
@@ -66,6 +67,59 @@ def test_near_groups(docs, rows, block_shingles):
     assert got == want
 
 
+@pytest.mark.parametrize("percent, width, block_shingles", [(90, 3, 2_000_000), (90, 3, 500), (60, 1, 2_000_000)])
+def test_similar_groups(docs, rows, percent, width, block_shingles):
+    sets = []
+    for _, text in rows:
+        words = lower(text).split()
+        sets.append(frozenset(zip(*(words[i:] for i in range(width)))) or frozenset([tuple(words)] if words else ()))
+    component = [doc_id for doc_id, _ in rows]
+    for _ in rows:  # the smallest id spreads over links
+        for i, a in enumerate(sets):
+            linked = [
+                component[j] for j, b in enumerate(sets)
+                if a and component[i] is not None and component[j] is not None and 100 * len(a & b) >= percent * len(a | b)
+            ]
+            component[i] = min(linked, default=component[i])
+    want = Counter((doc_id, len(s), c) for (doc_id, _), s, c in zip(rows, sets, component))
+    got = bag(jaccard_join.similar_groups(docs, percent, width, block_shingles), "doc_id", "n_shingles", "component_id")
+    assert got == want
+
+
+def test_different_texts_with_one_id(spark):
+    # Invented texts; id 5 stands for two of them.
+    one, two = (sentence(random.Random(i), 60) for i in range(2))
+    docs = spark.createDataFrame([(5, one), (5, two), (3, f"{one} end"), (4, f"{two} end"), (9, one), (9, one)], "doc_id long, text string")
+    found = bag(jaccard_join.similar_groups(docs), "doc_id", "component_id")
+    assert found == Counter({(5, 3): 1, (5, 4): 1, (3, 3): 1, (4, 4): 1, (9, 3): 2})
+
+
+@pytest.mark.parametrize("percent", [30, 60, 90])
+@pytest.mark.parametrize("kind", ["copies", "small", "long"])
+def test_signature_tree(percent, kind):
+    rng = np.random.default_rng(percent)
+    base = rng.integers(0, 2**63, 9000 if kind == "long" else 100).astype(np.uint64)
+    sets = []
+    for _ in range(20 if kind == "long" else 150):
+        if kind == "small":
+            own = rng.integers(0, 15, rng.integers(1, 12)).astype(np.uint64)
+        else:
+            kept = base[rng.random(len(base)) < rng.choice([0.2, 0.5, 0.95, 1])]
+            own = np.append(kept, rng.integers(0, 2**63, 3).astype(np.uint64))
+        sets.append(np.unique(own))
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            common = len(np.intersect1d(a, b))
+            if 100 * common >= percent * (len(a) + len(b) - common):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    found = list(range(len(sets)))
+    for i, j in similar_links(list(range(len(sets))), sets, percent):
+        assert found[i] != found[j]
+        found = [min(found[i], found[j]) if g in (found[i], found[j]) else g for g in found]
+    assert found == group
+
+
 def test_pages_of_one_template_are_compared_in_bounded_blocks(spark, monkeypatch):
     # Invented pages that share 100 of 125 words, so that hardly any two are near copies; the last ten are copies
     # of the first ten but for a word.
@@ -210,5 +264,6 @@ def test_cuckoo_filter_holds_what_was_inserted():
 def test_empty_tables(no_docs):
     assert exact_dedup.exact_groups(no_docs).count() == 0
     assert near_dedup.near_groups(no_docs).count() == 0
+    assert jaccard_join.similar_groups(no_docs).count() == 0
     assert line_dedup.drop_lines(no_docs, line_dedup.new_index(no_docs)).count() == 0
     assert repeats.remove_repeats(no_docs).count() == 0
