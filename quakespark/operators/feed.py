@@ -59,8 +59,16 @@ def flatten_features(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot id: documents landed twice are identical copies."""
-    return snapshots.dropDuplicates(["snapshot_id"])
+    """One row per snapshot id of landed files: documents landed twice are identical copies.
+
+    The first copy stays, by file and place in it.  Only ids and places are
+    shuffled, and only ids that have copies are joined, so documents stay
+    where they are read.
+    """
+    placed = snapshots.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    copied = placed.groupBy(F.col("snapshot_id").alias("_copied")).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    later = F.col("snapshot_id").eqNullSafe(F.col("_copied")) & (F.col("_place") > F.col("_first"))
+    return placed.join(copied.where("_n > 1"), later, "left_anti").drop("_place")
 
 
 def combine_feeds(features: DataFrame) -> DataFrame:

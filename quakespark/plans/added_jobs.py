@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.operators import audit, reports, seismicity, waveform
+from quakespark.config import shared_dir
+from quakespark.functions import parse_iso_utc
+from quakespark.operators import aftershocks, audit, reports, seismicity, waveform
 from quakespark.plans import inputs, log_jobs, stream_jobs
 from quakespark.plans.feed_jobs import WAVEFORM_AS_OF
 from quakespark.plans.inputs import CLEAN_EVENTS_CTES, PARSED_EVENTS_CTES, round_sql
@@ -17,6 +19,13 @@ def magnitude_b_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return seismicity.b_values(log_jobs.dedup_clean(spark, source_dir))
 
 
+def aftershock_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The aftershock sequence of every strong earthquake: how many events followed it nearby, how large, long and far."""
+    shared_dir(spark)  # a local session without a checkpoint folder gets one here
+    timed = log_jobs.dedup_clean(spark, source_dir).withColumn("event_time", parse_iso_utc("time_iso"))
+    return aftershocks.aftershock_sequences(timed.where(F.col("event_time").isNotNull()))
+
+
 def waveform_station_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per station and day: packets, mean SNR and completeness, gaps, packets missing a channel."""
     return waveform.station_quality(inputs.waveform_samples(spark, source_dir), WAVEFORM_AS_OF)

@@ -14,7 +14,7 @@ from quakespark.operators.clean import CLEAN_FIELDS, clean_events
 from quakespark.operators.parse import parse_events
 from quakespark.plans import inputs
 from quakespark.sources.log import read_log, write_log
-from quakespark.sources.store import read_version, table_rows, upsert, write_version
+from quakespark.sources.store import upsert, write_version
 
 LOG_TOPIC = "seismic-events"
 # Clock of the waveform store's retention check.
@@ -79,8 +79,7 @@ def feed_to_clean_events(spark: SparkSession, source_dir: str) -> DataFrame:
     log = read_log(spark, _publish(spark, source_dir))
     clean = clean_events(parse_events(log, keep=("offset", "timestamp")), keep=("offset", "timestamp"))
     path = derived_dir(spark, source_dir, "feed_clean_events", "feed_snapshots")
-    write_version(clean.select("offset", "timestamp", *CLEAN_FIELDS), path)
-    return read_version(spark, path)
+    return write_version(clean.select("offset", "timestamp", *CLEAN_FIELDS), path)
 
 
 def poll_publish_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def waveform_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Waveform store rows: newest version per row key, expired keys dropped, upserted into the store.
 
     The store is laid out by sample day (part of the row key), so an
-    upsert rewrites only the days that receive packets.
+    upsert reads only the days that receive packets.
     """
     rows = waveform.waveform_rows(inputs.waveform_samples(spark, source_dir), WAVEFORM_AS_OF)
     stored = upsert(
@@ -115,7 +114,7 @@ def waveform_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         partition_by=["sample_date"],
     )
     # Keys that expired since they were stored are not part of the store any more.
-    return waveform.live(table_rows(stored), WAVEFORM_AS_OF).select("row_key", "amplitude", "meta", "quality", "received_at")
+    return waveform.live(stored, WAVEFORM_AS_OF).select("row_key", "amplitude", "meta", "quality", "received_at")
 
 
 # Expected-result SQL (DuckDB dialect over table feed_snapshots and quake_log), used to test the jobs.

@@ -42,9 +42,7 @@ def log_preview(spark: SparkSession, source_dir: str, n: int = 15) -> DataFrame:
 
 def export_log_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export every valid JSON message as one line of a JSON Lines dataset; returns the lines."""
-    staged = output_dir(spark, source_dir, "log_export_lines")
-    write_dataset(export.json_lines(inputs.spread(inputs.log(spark, source_dir))), staged)
-    lines = read_dataset(spark, staged)
+    lines = export.json_lines(inputs.spread(inputs.log(spark, source_dir)))
     counts = export.export_log_json(lines, output_dir(spark, source_dir, "log_export"))
     _log.info("exported %d JSON lines, skipped %d messages", counts["written"], counts["skipped"])
     return lines.where("ok").select("offset", "line")

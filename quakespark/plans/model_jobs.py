@@ -18,8 +18,8 @@ from quakespark.sources.store import (
     read_table,
     read_version,
     table_exists,
-    table_rows,
     upsert,
+    version_exists,
     write_version,
 )
 
@@ -82,7 +82,7 @@ def magnitude_model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     metrics = mm.regression_metrics(stored).first()
     _log.info("hold-out rmse %.4f r2 %.4f mae %.4f", metrics["rmse"], metrics["r2"], metrics["mae"])
-    return table_rows(stored).select(*PREDICTION_FIELDS)
+    return stored.select(*PREDICTION_FIELDS)
 
 
 def ensure_trained(spark: SparkSession, source_dir: str) -> dict[str, str]:
@@ -91,7 +91,7 @@ def ensure_trained(spark: SparkSession, source_dir: str) -> dict[str, str]:
     ready = (
         path_exists(spark, f"{places['model']}/metadata")
         and table_exists(spark, places["predictions"])
-        and table_exists(spark, places["sizes"])
+        and version_exists(spark, places["sizes"])
     )
     if not ready:
         magnitude_model_training(spark, source_dir)
@@ -101,7 +101,7 @@ def ensure_trained(spark: SparkSession, source_dir: str) -> dict[str, str]:
 def magnitude_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """RMSE, R2 and MAE of the stored hold-out predictions, with train and test sizes."""
     places = ensure_trained(spark, source_dir)
-    stored = read_table(spark, places["predictions"])
+    stored = read_table(spark, places["predictions"], PREDICTION_KEY)
     sizes = {r["side"]: int(r["rows"]) for r in read_version(spark, places["sizes"]).collect()}
     return mm.regression_metrics(stored).select(
         "rmse", "r2", "mae",
@@ -143,7 +143,7 @@ def prediction_rows_fixed(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = upsert(
         spark, rows, output_dir(spark, source_dir, "stand_in_predictions"), key=PREDICTION_KEY, version=ARRIVAL_ORDER
     )
-    return table_rows(stored).select(*PREDICTION_FIELDS)
+    return stored.select(*PREDICTION_FIELDS)
 
 
 # Expected-result SQL (DuckDB dialect over quake_log), used to test the jobs above.

@@ -1,16 +1,23 @@
-"""Streaming jobs over the log: monitor, alerts, window statistics, region stats, late rows, dedup."""
+"""Streaming jobs over the log: monitor, alerts, window statistics, region stats, late rows, dedup.
+
+Each job runs its stream over all of the log that it hasn't seen (available-now trigger) and returns what the stream
+has delivered so far.  Streams have their own checkpoints: running a job again goes on where it ended.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quakespark.config import output_dir, use_utc
 from quakespark.operators.parse import parse_events
 from quakespark.plans import inputs
 from quakespark.plans.inputs import PARSED_EVENTS_CTES, round_sql, table_path
-from quakespark.schemas import ALERT_FIELDS, REGION_STATS_FIELDS, REGION_STATS_KEY
+from quakespark.schemas import ALERT_FIELDS, ALERT_KEY, REGION_STATS_FIELDS, REGION_STATS_KEY
+from quakespark.sources.follow import stream_dir
 from quakespark.sources.log import read_log_stream
-from quakespark.sources.store import read_table, table_exists, table_rows, upsert
+from quakespark.sources.store import read_table, table_exists
 from quakespark.streaming import dedup, sinks, windows
 from quakespark.streaming.alerts import alerts
 from quakespark.streaming.events import STREAM_EVENT_COLUMNS, stream_events
@@ -18,49 +25,86 @@ from quakespark.streaming.events import STREAM_EVENT_COLUMNS, stream_events
 
 # Largest number of log files one micro-batch takes, so a long backlog is read in bounded batches.
 LOG_FILES_PER_BATCH = 1000
+WINDOW_STATS = (
+    "window_start timestamp, window_end timestamp, depth_band string, event_count bigint, max_mag double, "
+    "avg_mag double, avg_depth double, tsunami_count bigint"
+)
+REGION_STATS = (
+    "region_code string, stat_date date, event_count int, max_mag double, avg_mag double, avg_depth double, "
+    "tsunami_count int, updated_at timestamp"
+)
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_events(inputs.parsed(spark, source_dir))
 
 
-def stream_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every stream event with its depth band and event time, as the monitor stream shows them.
-
-    Runs the monitor as a stream over the whole log (available-now trigger)
-    into a Parquet file sink with its own checkpoint, and reads it back.
-    """
+def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log as a stream of parsed messages."""
     use_utc(spark)
     log = read_log_stream(spark, table_path(source_dir, "quake_log"), LOG_FILES_PER_BATCH)
-    events = stream_events(parse_events(log)).select(*STREAM_EVENT_COLUMNS)
-    path = output_dir(spark, source_dir, "monitor")
-    query = sinks.start_file_sink(events, path, output_dir(spark, source_dir, "checkpoints/monitor"))
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return spark.read.schema(events.schema).parquet(path)
+    return parse_events(log)
 
 
-def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the alert stream over the whole log (available-now trigger) and return the alerts table.
+def _place(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where the stream ``name`` keeps its output and checkpoint, until a known log file changes."""
+    return stream_dir(spark, table_path(source_dir, "quake_log"), output_dir(spark, source_dir, f"streams/{name}"))
 
-    The stream has its own checkpoint: running the job again resumes from
-    it and finds nothing new, so the table stays as it is.
-    """
-    use_utc(spark)
-    log = read_log_stream(spark, table_path(source_dir, "quake_log"), LOG_FILES_PER_BATCH)
-    events = stream_events(parse_events(log))
-    table = output_dir(spark, source_dir, "alerts")
-    query = sinks.start_alert_sink(
-        events, table, output_dir(spark, source_dir, "checkpoints/alerts"), available_now=True
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+
+def _bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per arrival minute of the log, the time that windows must end after to still count its events."""
+    timed = windows.arrival_batches(_events(spark, source_dir).where(F.col("event_ts").isNotNull()))
+    return windows.watermark_bounds(timed)
+
+
+def _start_monitor(spark: SparkSession, source_dir: str) -> StreamingQuery:
+    place = _place(spark, source_dir, "monitor")
+    events = stream_events(_messages(spark, source_dir)).select(*STREAM_EVENT_COLUMNS)
+    return sinks.start_file_sink(events, f"{place}/events", f"{place}/checkpoint")
+
+
+def _start_alerts(spark: SparkSession, source_dir: str) -> StreamingQuery:
+    place = _place(spark, source_dir, "alerts")
+    events = stream_events(_messages(spark, source_dir))
+    return sinks.start_alert_sink(events, f"{place}/table", f"{place}/checkpoint", available_now=True)
+
+
+def _start_region_stats(spark: SparkSession, source_dir: str) -> StreamingQuery:
+    place = _place(spark, source_dir, "region_stats")
+    events, bounds = stream_events(_messages(spark, source_dir)), _bounds(spark, source_dir)
+    return sinks.start_stats_sink(events, f"{place}/table", f"{place}/checkpoint", available_now=True, bounds=bounds)
+
+
+def _monitored(spark: SparkSession, source_dir: str) -> DataFrame:
+    schema = _events(spark, source_dir).select(*STREAM_EVENT_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{_place(spark, source_dir, 'monitor')}/events")
+
+
+def stored_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alerts table as the alert stream has left it; empty if no alert has streamed through yet."""
+    table = f"{_place(spark, source_dir, 'alerts')}/table"
     if not table_exists(spark, table):
-        # No alert-level event has streamed through yet: the table is empty.
-        return spark.createDataFrame([], alerts(events).schema)
-    return read_table(spark, table).select(*ALERT_FIELDS)
+        return spark.createDataFrame([], alerts(_events(spark, source_dir)).schema)
+    return read_table(spark, table, ALERT_KEY).select(*ALERT_FIELDS)
+
+
+def _region_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = f"{_place(spark, source_dir, 'region_stats')}/table"
+    if not table_exists(spark, table):
+        return spark.createDataFrame([], REGION_STATS)
+    return read_table(spark, table, REGION_STATS_KEY).select(*REGION_STATS_FIELDS)
+
+
+def stream_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stream event with its depth band and event time, as the monitor stream shows them."""
+    sinks.await_streams([_start_monitor(spark, source_dir)])
+    return _monitored(spark, source_dir)
+
+
+def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert rows of all strong earthquakes, from the table that the alert stream keeps."""
+    sinks.await_streams([_start_alerts(spark, source_dir)])
+    return stored_alerts(spark, source_dir)
 
 
 def window_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,8 +113,11 @@ def window_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_window_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Window statistics as the watermarked append stream emits them over the log's arrival batches."""
-    return windows.emitted_window_stats(_events(spark, source_dir))
+    """Window statistics of the watermarked stream: each window once, after the watermark has passed its end."""
+    place = _place(spark, source_dir, "window_stats")
+    stats = windows.closed_window_stats(stream_events(_messages(spark, source_dir)), _bounds(spark, source_dir))
+    sinks.await_streams([sinks.start_file_sink(stats, f"{place}/windows", f"{place}/checkpoint")])
+    return spark.read.schema(WINDOW_STATS).parquet(f"{place}/windows")
 
 
 def stream_late_drops(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,16 +126,37 @@ def stream_late_drops(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_region_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Emitted windows upserted into region_stats by (band, date), the latest window winning."""
-    rows = windows.latest_window_per_day(windows.region_stats_rows(stream_window_stats(spark, source_dir)))
-    stored = upsert(spark, rows, output_dir(spark, source_dir, "region_stats"), key=REGION_STATS_KEY, version=["window_start"])
-    return table_rows(stored).select(*REGION_STATS_FIELDS)
+    """The region_stats table that the statistics stream keeps: per band and date, the latest closed window."""
+    sinks.await_streams([_start_region_stats(spark, source_dir)])
+    return _region_stats(spark, source_dir)
 
 
 def dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Messages kept by the horizon dedup (168 hours of arrival time) over the whole log."""
-    messages = inputs.parsed(spark, source_dir).select("offset", "partition", "timestamp", "event_id")
-    return dedup.dedup_within_horizon(messages)
+    """Messages kept by the horizon dedup (168 hours of arrival time), which remembers ids between runs."""
+    place = _place(spark, source_dir, "dedup")
+    kept = dedup.dedup_stream(_messages(spark, source_dir))
+    sinks.await_streams([sinks.start_file_sink(kept, f"{place}/messages", f"{place}/checkpoint")])
+    return spark.read.schema(kept.schema).parquet(f"{place}/messages")
+
+
+def live_streams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the alert, statistics and monitor streams side by side; rows and largest magnitude per stream and day.
+
+    They keep the same outputs as when each runs alone.  If one fails, the
+    others are stopped and the job fails.
+    """
+    starts = (_start_alerts, _start_region_stats, _start_monitor)
+    sinks.await_streams([start(spark, source_dir) for start in starts])
+    delivered = [
+        ("alerts", stored_alerts(spark, source_dir), F.col("alert_date"), "mag"),
+        ("region_stats", _region_stats(spark, source_dir), F.col("stat_date"), "max_mag"),
+        ("monitor", _monitored(spark, source_dir), F.to_date("event_ts"), "mag"),
+    ]
+    days = [
+        rows.groupBy(F.lit(sink).alias("sink"), day.alias("day")).agg(F.count(F.lit(1)).alias("row_count"), F.max(mag).alias("max_mag"))
+        for sink, rows, day, mag in delivered
+    ]
+    return days[0].unionByName(days[1]).unionByName(days[2])
 
 
 # Expected-result SQL (DuckDB dialect over quake_log), used to test the jobs above.
@@ -150,16 +218,25 @@ SELECT "offset", event_id, event_ts, timezone('UTC', batch_start) AS batch_minut
 FROM win WHERE bound IS NOT NULL AND window_end <= bound
 GROUP BY "offset", event_id, event_ts, batch_start"""
 
-STREAM_REGION_STATS_SQL = f"""WITH {_STREAM_CTES},
-emitted AS (
+_REGION_STATS_CTES = f"""emitted AS (
   SELECT window_start, window_end, depth_band, {_WINDOW_AGGS}
   FROM win
   WHERE (bound IS NULL OR window_end > bound)
     AND window_end <= (SELECT max(event_ts) FROM stream) - INTERVAL 15 MINUTE
   GROUP BY window_start, window_end, depth_band
-)
-SELECT region_code, stat_date, event_count, max_mag, avg_mag, avg_depth, tsunami_count FROM (
-  SELECT depth_band AS region_code, CAST(window_start AS DATE) AS stat_date, CAST(event_count AS INTEGER) AS event_count,
-    max_mag, avg_mag, avg_depth, CAST(tsunami_count AS INTEGER) AS tsunami_count,
-    row_number() OVER (PARTITION BY depth_band, CAST(window_start AS DATE) ORDER BY window_start DESC) AS rn
-  FROM emitted) WHERE rn = 1"""
+),
+region_stats AS (
+  SELECT region_code, stat_date, event_count, max_mag, avg_mag, avg_depth, tsunami_count FROM (
+    SELECT depth_band AS region_code, CAST(window_start AS DATE) AS stat_date, CAST(event_count AS INTEGER) AS event_count,
+      max_mag, avg_mag, avg_depth, CAST(tsunami_count AS INTEGER) AS tsunami_count,
+      row_number() OVER (PARTITION BY depth_band, CAST(window_start AS DATE) ORDER BY window_start DESC) AS rn
+    FROM emitted) WHERE rn = 1
+)"""
+
+STREAM_REGION_STATS_SQL = f"""WITH {_STREAM_CTES}, {_REGION_STATS_CTES}
+SELECT region_code, stat_date, event_count, max_mag, avg_mag, avg_depth, tsunami_count FROM region_stats"""
+
+LIVE_STREAMS_SQL = f"""WITH {STORED_ALERTS_CTES}, {_REGION_STATS_CTES}
+SELECT 'alerts' AS sink, alert_date AS day, count(*) AS row_count, max(mag) AS max_mag FROM stored_alerts GROUP BY alert_date
+UNION ALL SELECT 'region_stats', stat_date, count(*), max(max_mag) FROM region_stats GROUP BY stat_date
+UNION ALL SELECT 'monitor', CAST(event_ts AS DATE), count(*), max(mag) FROM stream GROUP BY CAST(event_ts AS DATE)"""

@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakespark.config import output_dir
 from quakespark.functions import parse_iso_utc
 from quakespark.functions.classify import DEPTH_BANDS
 from quakespark.models import magnitude as mm
 from quakespark.operators import reports
 from quakespark.operators import validation as v
 from quakespark.plans import inputs, model_jobs, stream_jobs, table_jobs
+from quakespark.schemas import EVENT_TABLE_KEY, PREDICTION_KEY
 from quakespark.sources.store import read_table, table_exists
 
 _log = logging.getLogger(__name__)
@@ -27,9 +27,7 @@ RELOAD_ROWS = 100
 
 def _ensure_outputs(spark: SparkSession, source_dir: str) -> None:
     """Run the load, alert and model jobs whose outputs are not there yet."""
-    jobs = [model_jobs.ensure_trained]
-    if not table_exists(spark, output_dir(spark, source_dir, "alerts")):
-        jobs.insert(0, stream_jobs.stream_alerts)
+    jobs = [stream_jobs.stream_alerts, model_jobs.ensure_trained]
     if not table_exists(spark, table_jobs.events_table_path(spark, source_dir)):
         jobs.insert(0, table_jobs.load_event_table)
     for job in jobs:
@@ -45,7 +43,6 @@ def validation_report(spark: SparkSession, source_dir: str, run_missing: bool =
         _ensure_outputs(spark, source_dir)
     paths = model_jobs.paths(spark, source_dir) | {
         "events": table_jobs.events_table_path(spark, source_dir),
-        "alerts": output_dir(spark, source_dir, "alerts"),
     }
 
     def clean() -> DataFrame:
@@ -55,7 +52,7 @@ def validation_report(spark: SparkSession, source_dir: str, run_missing: bool =
 
     def metrics() -> dict:
         if not metric_cache:
-            metric_cache.update(mm.regression_metrics(read_table(spark, paths["predictions"])).first().asDict())
+            metric_cache.update(mm.regression_metrics(read_table(spark, paths["predictions"], PREDICTION_KEY)).first().asDict())
         return metric_cache
 
     def reloaded() -> DataFrame:
@@ -80,9 +77,9 @@ def validation_report(spark: SparkSession, source_dir: str, run_missing: bool =
         v.check_log_not_empty(lambda: inputs.log(spark, source_dir)),
         v.check_no_null_mag(clean),
         v.check_band_coverage(clean, DEPTH_BANDS),
-        v.check_stored("events", lambda: read_table(spark, paths["events"])),
-        v.check_stored("predictions", lambda: read_table(spark, paths["predictions"])),
-        v.check_stored("alerts", lambda: read_table(spark, paths["alerts"])),
+        v.check_stored("events", lambda: read_table(spark, paths["events"], EVENT_TABLE_KEY)),
+        v.check_stored("predictions", lambda: read_table(spark, paths["predictions"], PREDICTION_KEY)),
+        v.check_stored("alerts", lambda: stream_jobs.stored_alerts(spark, source_dir)),
         *v.check_model_metrics(metrics, MAX_RMSE, MIN_R2, MAX_MAE),
         v.check_model_reload(reloaded, RELOAD_ROWS),
         *v.check_reports(report_queries),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quakespark.functions import is_single_json_value, utf8
@@ -27,7 +27,11 @@ def json_lines(log: DataFrame) -> DataFrame:
 
 
 def export_log_json(lines: DataFrame, path: str) -> dict[str, int]:
-    """Write the lines of :func:`json_lines` as a JSON Lines dataset; return lines written and skipped."""
-    lines.where("ok").select("line").write.mode("overwrite").text(path)
-    counts = lines.agg(F.count_if("ok").alias("written"), F.count_if(~F.col("ok")).alias("skipped")).first()
-    return {"written": int(counts["written"]), "skipped": int(counts["skipped"])}
+    """Write the lines of :func:`json_lines` as a JSON Lines dataset; return lines written and skipped.
+
+    Both are counted while the lines are written.
+    """
+    counts = Observation()
+    seen = lines.observe(counts, F.count_if("ok").alias("written"), F.count_if(~F.col("ok")).alias("skipped"))
+    seen.where("ok").select("line").write.mode("overwrite").text(path)
+    return {name: int(count) for name, count in counts.get.items()}

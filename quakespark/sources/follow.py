@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -36,3 +37,23 @@ def follow(
         create_text(spark, f"{path}/batches/{name}", "\n".join(new))
         batches.append(f"{path}/data/{name}")
     return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
+
+
+def stream_dir(spark: SparkSession, source: str, root: str) -> str:
+    """The folder under ``root`` where a stream over ``source`` keeps its output and checkpoint.
+
+    Spark's file stream knows files by name and so misses what changes
+    within one.  The folder stays the same while files are only added; once
+    a known file has changed or is gone, the stream starts again in a new one.
+    """
+    files = input_files(spark, source)
+    for name in sorted(list_names(spark, root), reverse=True):
+        lists = f"{root}/{name}/files"
+        known = {key for part in list_names(spark, lists) for key in read_text(spark, f"{lists}/{part}").splitlines()}
+        if known <= files.keys():
+            break
+    else:
+        name, known = f"{time.time_ns():020d}", set()
+    if new := sorted(files.keys() - known):
+        create_text(spark, f"{root}/{name}/files/{uuid.uuid4().hex}", "\n".join(new))
+    return f"{root}/{name}"

@@ -8,14 +8,15 @@ Kafka topic.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakespark.functions import utf8
 from quakespark.schemas import LOG_SCHEMA
-from quakespark.sources.store import path_exists
+from quakespark.sources.store import create_text, path_exists, read_text
 
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
@@ -44,14 +45,29 @@ def read_kafka_log(
     )
 
 
+def _after_end(spark: SparkSession, path: str, position: str) -> Column:
+    """Whether a message is not in the log yet, as the log is when ``position`` is first written."""
+    if not path_exists(spark, position):
+        ends = read_log(spark, path).groupBy("partition").agg(F.max("offset").alias("end")).collect()
+        create_text(spark, position, json.dumps([[row["partition"], row["end"]] for row in ends]))
+    after = F.lit(True)
+    for partition, end in json.loads(read_text(spark, position)):
+        after &= (F.col("partition") != partition) | (F.col("offset") > end)
+    return after
+
+
 def read_log_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, latest_from: str | None = None
 ) -> DataFrame:
     """Unbounded read of a log kept as Parquet files: each new file is new input.
 
     ``path`` is a folder of log files, or a single file (then its folder is
-    watched for that file name only).
+    watched for that file name only).  The stream starts with the log's first
+    message, or with ``latest_from`` after its last one: that path keeps the
+    offsets at the first start, so that a restart loses nothing.  Keep it
+    beside the stream's checkpoint.
     """
+    start = F.lit(True) if latest_from is None else _after_end(spark, path, latest_from)
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -61,7 +77,7 @@ def read_log_stream(
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         reader = reader.option("pathGlobFilter", hpath.getName())
         path = hpath.getParent().toString()
-    return reader.parquet(path)
+    return reader.parquet(path).where(start)
 
 
 def read_kafka_log_stream(

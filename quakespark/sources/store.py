@@ -1,28 +1,21 @@
-"""Datasets and keyed tables on a shared file system.
+"""Datasets and keyed tables on a shared file system, written and read by Spark alone.
 
-Tables are versioned: data files are written to a new folder and never
-changed, and a small text file names the folders that make up each version.
-It is written last, so a reader sees the old version or the new one, and a
-write that stops midway changes nothing.
-
-``upsert`` gives such a table the semantics of a keyed table: for each
-primary key the row with the greatest version wins, so re-applying the same
-rows leaves the table unchanged.
+A keyed table is a Parquet folder to which rows are only ever appended, each with its version. ``upsert`` appends
+what is newer than the stored row of its key, and reading takes the newest row of each key. So re-applying the same
+rows appends nothing, and a write that stops midway is completed by repeating it.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = "_version"
-_PART = "_part"
-#: Parts of a keyed table without a layout; an upsert rewrites only those that get new rows.
-BUCKETS = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,37 +57,26 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise RuntimeError(f"{path} was written by another job")
 
 
-def _parts(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
-    """Number of the table's current version (0 if there is none) and the folder of each part."""
-    last = max(list_names(spark, f"{path}/versions"), default=None)
-    if last is None:
-        return 0, {}
-    return int(last), dict(line.split("\t") for line in read_text(spark, f"{path}/versions/{last}").splitlines())
-
-
-def _commit(spark: SparkSession, path: str, number: int, parts: dict[str, str]) -> None:
-    create_text(spark, f"{path}/versions/{number:010d}", "\n".join(f"{part}\t{folder}" for part, folder in sorted(parts.items())))
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return bool(list_names(spark, f"{path}/versions"))
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the dataset at ``path`` and read it back; older ones stay as they are."""
+    folder = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def _read_parts(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*[f"{path}/data/{folder}" for folder in sorted(folders)])
+def _newest(spark: SparkSession, path: str) -> str | None:
+    """The newest version that Spark has marked as written to the end."""
+    whole = [name for name in list_names(spark, path) if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+    return f"{path}/{max(whole)}" if whole else None
 
 
-def write_version(df: DataFrame, path: str) -> None:
-    """Make ``df`` the new version of the table at ``path``."""
-    folder = uuid.uuid4().hex
-    df.write.parquet(f"{path}/data/{folder}")
-    _commit(df.sparkSession, path, _parts(df.sparkSession, path)[0] + 1, {"all": folder})
+def version_exists(spark: SparkSession, path: str) -> bool:
+    return _newest(spark, path) is not None
 
 
-def read_version(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """The current version of the table at ``path``, which must exist."""
-    return _read_parts(spark, path, list(_parts(spark, path)[1].values()), schema)
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the dataset at ``path``, which must exist."""
+    return spark.read.parquet(_newest(spark, path) or path)
 
 
 def _laid_out(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -127,13 +109,9 @@ def read_dataset(
     return reader.load(path)
 
 
-def materialize(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], schema: StructType | None = None
-) -> DataFrame:
-    """Write ``build()`` as a table at ``path`` unless there is one, then read it back."""
-    if not table_exists(spark, path):
-        write_version(build(), path)
-    return read_version(spark, path, schema)
+def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write ``build()`` as a dataset at ``path`` unless there is one, and read it."""
+    return read_version(spark, path) if version_exists(spark, path) else write_version(build(), path)
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -157,12 +135,17 @@ def earliest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return out.select(*key, *[F.col(f"_row.{c}").alias(c) for c in list(order) + payload])
 
 
-def _part(key: Sequence[str], partition_by: Sequence[str]) -> Column:
-    """The part of the table that a row belongs to, as a folder name."""
-    if not partition_by:
-        return F.concat(F.lit("bucket-"), F.pmod(F.xxhash64(*key), F.lit(BUCKETS)))
-    values = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in partition_by]
-    return F.regexp_replace(F.concat_ws("_", *values), "[^A-Za-z0-9_-]", "-")
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether rows were ever stored in the keyed table at ``path``."""
+    return bool(list_names(spark, path))
+
+
+def _reached(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The stored rows in folders that ``rows`` may belong to; other folders are not read."""
+    if partition_by:
+        for name, values in rows.agg(*[F.collect_set(c).alias(c) for c in partition_by]).first().asDict().items():
+            stored = stored.where(F.col(name).isin(values) | F.col(name).isNull())
+    return stored
 
 
 def upsert(
@@ -183,67 +166,40 @@ def upsert(
     replayed batch a no-op and the result independent of the order batches
     arrive in.
 
-    Only the parts of the table that change are read and written again:
-    ``partition_by`` names the columns that divide it, which must belong to
-    the key.  ``base`` seeds a table that does not exist yet (an earlier load
-    kept elsewhere); its rows rank below every new row.
+    ``partition_by`` names key columns that divide the table into folders;
+    only folders that get new rows are read.  ``base`` holds the rows of an
+    earlier load kept elsewhere; they rank below every new row.
     """
     new = rows.withColumn(_VERSION, F.struct(F.lit(1).alias("_rank"), *[F.col(c) for c in version]))
     cols = list(new.columns)
-    part = _part(key, partition_by).alias(_PART)
-    number, parts = _parts(spark, path)
+    if base is not None:
+        typed = [(F.col(c) if c in base.columns else F.lit(None)).cast(rows.schema[c].dataType).alias(c) for c in rows.columns]
+        unversioned = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in version]
+        new = new.unionByName(base.select(*typed).withColumn(_VERSION, F.struct(F.lit(0).alias("_rank"), *unversioned)))
     new = latest_per_key(new, key, [_VERSION]).select(*cols).persist()
+    newer = new
     try:
-        if number:
-            touched = {r[_PART] for r in new.select(part).distinct().collect()} & parts.keys()
-            if touched:
-                # Only a row that beats the stored version of its key changes the table.
-                current = _read_parts(spark, path, [parts[p] for p in touched])
-                current = current.select(*[F.col(c).alias(f"_stored_{c}") for c in [*key, _VERSION]])
-                same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in key]
-                stored_version = F.col(f"_stored_{_VERSION}")
-                changed = new.join(current, same, "left").where(stored_version.isNull() | (stored_version < F.col(_VERSION)))
-                changed = changed.select(*cols)
-            else:
-                changed = new
-        elif base is not None:
-            typed = [F.col(c) if c in base.columns else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns]
-            unversioned = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in version]
-            seeded = base.select(*typed).withColumn(_VERSION, F.struct(F.lit(0).alias("_rank"), *unversioned))
-            changed = latest_per_key(seeded.select(*cols).unionByName(new), key, [_VERSION]).select(*cols)
-        else:
-            changed = new
-        changed = changed.persist()
-        try:
-            touched = {r[_PART] for r in changed.select(part).distinct().collect()}
-            if touched or not number:
-                merged = changed
-                if stored := [parts[p] for p in touched if p in parts]:
-                    merged = _read_parts(spark, path, stored).select(*cols).unionByName(changed)
-                    merged = latest_per_key(merged, key, [_VERSION]).select(*cols)
-                folder = uuid.uuid4().hex
-                if touched:
-                    _laid_out(merged.withColumn(_PART, part), [_PART]).write.partitionBy(_PART).parquet(f"{path}/data/{folder}")
-                    written = {p: f"{folder}/{_PART}={p}" for p in touched}
-                else:
-                    merged.write.parquet(f"{path}/data/{folder}")
-                    written = {"empty": folder}
-                _commit(spark, path, number + 1, parts | written)
-        finally:
-            changed.unpersist()
+        if table_exists(spark, path):
+            stored = _reached(spark.read.schema(new.schema).parquet(path), new, partition_by)
+            stored = stored.select(*[F.col(c).alias(f"_stored_{c}") for c in [*key, _VERSION]])
+            same = [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in key]
+            newer = new.join(stored, [*same, F.col(f"_stored_{_VERSION}") >= F.col(_VERSION)], "left_anti").persist()
+        if not table_exists(spark, path) or not newer.isEmpty():
+            _laid_out(newer, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     finally:
+        newer.unpersist()
         new.unpersist()
-    return read_version(spark, path)
+    return _latest(spark.read.schema(new.schema).parquet(path), key)
 
 
-def table_rows(table: DataFrame) -> DataFrame:
-    """The stored rows of a keyed table without its version column."""
-    return table.drop(_VERSION)
+def _latest(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    columns = [c for c in stored.columns if c != _VERSION]
+    return latest_per_key(stored, key, [_VERSION]).select(*columns)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a keyed table written by :func:`upsert`."""
-    return table_rows(read_version(spark, path))
+def read_table(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+    """The keyed table written by :func:`upsert` with this ``key``: the newest row of each key."""
+    return _latest(spark.read.parquet(path), key)
 
 
 def write_events(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -1,63 +1,59 @@
 """Suppressing repeats of an event id within a horizon of arrival time.
 
-The stream version is Spark's ``dropDuplicatesWithinWatermark``: the first
-message of an id is kept and the id is remembered until the arrival-time
-watermark (latest arrival minus the horizon) passes it, so the dedup state
-stays bounded by the horizon.
-
-The batch version gives a result within the same guarantees for a whole
-log at once: every id keeps its earliest message; a message less than the
-horizon after the last kept one is suppressed; one more than twice the
-horizon after it is kept.  Arrival time is cut into epochs one horizon
-long; per id, the first epoch is kept, and after a kept epoch e the next
-kept one is the first epoch present from e + 2 on; in a kept epoch only
-its first message is kept.  Work is per (id, epoch) after a map-side
-combined aggregate, so a hot id costs one row per epoch.
+The first message of an id is kept.  After it, messages of the id are suppressed until one arrives a horizon or more
+after the last kept one.  The state is that one time for each id, and a timer removes it once nothing can be
+suppressed by it any more.
+
+Before messages are dealt out by id, each task thins its own: an id keeps its first message of every period one
+horizon long.  So an id that is sent again and again costs a few rows per task.  A message thinned out arrived less
+than a horizon after another that was kept or suppressed, so less than two horizons after the last kept one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quakespark.schemas import ARRIVAL_ORDER
 
 HORIZON_HOURS = 168
+_KEPT = "offset bigint, event_id string, timestamp timestamp"
 
 
 def dedup_stream(messages: DataFrame, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
-    """Streaming dedup on ``event_id`` with state bounded by the horizon on arrival ``timestamp``.
+    """The kept messages of a stream in arrival order: ``offset``, ``event_id``, ``timestamp``.
 
-    An id leaves the state once the watermark of a finished micro-batch
-    has passed its first arrival plus the horizon; with steady traffic a
-    repeat more than twice the horizon later is therefore kept, while a
-    long pause in arrivals keeps ids in state until traffic resumes.
+    For every id the earliest message is kept, one less than the horizon
+    after the last kept one never, and one more than twice the horizon after
+    it always.  Messages may arrive out of order by up to a horizon.  Those
+    without an id are left out.
     """
-    return messages.withWatermark("timestamp", f"{horizon_hours} hours").dropDuplicatesWithinWatermark(["event_id"])
-
-
-def dedup_within_horizon(messages: DataFrame, horizon_hours: int = HORIZON_HOURS) -> DataFrame:
-    """Batch form of :func:`dedup_stream` over a whole log (see the module notes)."""
-    horizon_s = horizon_hours * 3600
-    epoch = F.floor(F.unix_seconds("timestamp") / F.lit(horizon_s))
-    first = F.min(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("event_id").alias("_id")))
-    per_epoch = (
-        messages.where(F.col("event_id").isNotNull())
-        .groupBy("event_id", epoch.alias("epoch"))
-        .agg(first.alias("first"))
-    )
-    per_id = per_epoch.groupBy("event_id").agg(
-        F.array_sort(F.collect_list(F.struct("epoch", "first"))).alias("epochs")
-    )
-    start = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast(per_id.schema["epochs"].dataType).alias("kept"))
-    kept = F.aggregate(
-        "epochs",
-        start,
-        lambda acc, e: F.when(
-            acc["last"].isNull() | (e["epoch"] >= acc["last"] + 2),
-            F.struct(e["epoch"].cast("long").alias("last"), F.array_append(acc["kept"], e).alias("kept")),
-        ).otherwise(acc),
-    )
-    return per_id.select(F.explode(kept["kept"]).alias("k")).select(
-        F.col("k.first.offset").alias("offset"), F.col("k.first._id").alias("event_id"), F.col("k.first.timestamp").alias("timestamp")
-    )
+    horizon = pd.Timedelta(hours=horizon_hours)
+
+    def thin(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            period = frame["timestamp"].astype("datetime64[us]").astype("int64") // (horizon_hours * 3_600_000_000)
+            ordered = frame.assign(period=period).sort_values(ARRIVAL_ORDER)
+            yield ordered.drop_duplicates(["event_id", "period"]).drop(columns="period")
+
+    def keep(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(frames)).sort_values(ARRIVAL_ORDER)
+        last = pd.Timestamp(state.get[0], unit="us") if state.exists else None
+        kept = []
+        for at in rows["timestamp"]:
+            kept.append(last is None or at - last >= horizon)
+            last = at if kept[-1] else last
+        state.update((last.value // 1000,))
+        state.setTimeoutTimestamp((last + horizon).value // 1_000_000)
+        yield rows.loc[kept, ["offset", "event_id", "timestamp"]]
+
+    known = messages.where(F.col("event_id").isNotNull()).select("event_id", *ARRIVAL_ORDER)
+    few = known.mapInPandas(thin, known.schema).withWatermark("timestamp", f"{horizon_hours} hours")
+    return few.groupBy("event_id").applyInPandasWithState(keep, _KEPT, "last bigint", "append", GroupStateTimeout.EventTimeTimeout)

@@ -19,10 +19,9 @@ from quakespark.sources.store import upsert
 from quakespark.streaming.alerts import alerts
 from quakespark.streaming.windows import (
     WATERMARK_DELAY_MIN,
+    closed_window_stats,
     latest_window_per_day,
     region_stats_rows,
-    window_stats,
-    with_lateness,
 )
 
 TRIGGER = "30 seconds"
@@ -61,9 +60,10 @@ def start_stats_sink(
     trigger: str | None = TRIGGER,
     available_now: bool = False,
     delay_min: int = WATERMARK_DELAY_MIN,
+    bounds: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Append closed windows' statistics to ``region_stats``, the latest window per band and date winning."""
-    stats = window_stats(with_lateness(events, delay_min))
+    """Upsert closed windows' statistics into ``region_stats``, the latest window per band and date winning."""
+    stats = closed_window_stats(events, bounds, delay_min=delay_min)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         closed = batch.persist()
@@ -109,6 +109,19 @@ def start_clean_sink(
     return _trigger(writer, trigger, available_now).outputMode("append").queryName("clean_events").start()
 
 
+def await_streams(queries: list[StreamingQuery], poll_seconds: int = 1) -> None:
+    """Wait until all queries have ended.  If one fails, the others are stopped and its exception is raised."""
+    try:
+        while any(query.isActive for query in queries):
+            for query in queries:
+                query.awaitTermination(poll_seconds)
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def run_streams(
     events: DataFrame,
     alerts_table: str,
@@ -120,7 +133,7 @@ def run_streams(
     """Start the alert, statistics and monitor queries side by side over one event stream.
 
     The keyed sinks resume from their own checkpoints under
-    ``checkpoint_root``; wait on them with ``spark.streams.awaitAnyTermination()``.
+    ``checkpoint_root``; wait on them with :func:`await_streams`.
     """
     return [
         start_alert_sink(events, alerts_table, f"{checkpoint_root}/alerts", trigger),

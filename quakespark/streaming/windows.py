@@ -2,13 +2,14 @@
 
 Windows are ``size`` long and start every ``slide`` since the epoch, so
 with the defaults every event falls in two windows.  ``window_stats`` is
-the plain aggregate (on a stream, after ``withWatermark`` it becomes the
-append-mode statistics stream).  ``watermark_bounds`` states, for a log
-whose messages arrive in batches, which windows each row could still
-reach: the watermark of batch b is the latest event time seen in earlier
-batches minus the allowed delay, and a row only counts in windows that
-end after it.  All steps are aggregates over per-batch rows (one row per
-arrival batch), never a pass over all rows in one task.
+the plain aggregate.  ``closed_window_stats`` is the statistics stream: each
+window is emitted once, after the watermark has passed its end.
+
+Which rows are late must not depend on how the log is cut into micro-batches.
+So ``watermark_bounds`` states it by arrival minute: the watermark of a minute
+is the latest event time seen in earlier minutes minus the allowed delay, and
+a row only counts in windows that end after it.  The stream is joined with
+these bounds, one row per minute, before Spark's own window state.
 """
 
 from __future__ import annotations
@@ -39,19 +40,44 @@ def with_lateness(events: DataFrame, delay_min: int = WATERMARK_DELAY_MIN) -> Da
     return events.withWatermark("event_ts", f"{delay_min} minutes")
 
 
+def _in_windows(events: DataFrame, size_min: int, slide_min: int) -> DataFrame:
+    """One row per timed event and ``window`` that holds it."""
+    timed = events.where(F.col("event_ts").isNotNull())
+    return timed.withColumn("window", F.window("event_ts", f"{size_min} minutes", f"{slide_min} minutes"))
+
+
+def _per_window(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window", "depth_band").agg(*_window_aggs()).select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "depth_band", "event_count", "max_mag", "avg_mag", "avg_depth", "tsunami_count",
+    )
+
+
 def window_stats(events: DataFrame, size_min: int = WINDOW_SIZE_MIN, slide_min: int = WINDOW_SLIDE_MIN) -> DataFrame:
     """Per (window, depth band): count, largest and mean magnitude, mean depth, tsunami count."""
-    w = F.window("event_ts", f"{size_min} minutes", f"{slide_min} minutes")
-    return (
-        events.where(F.col("event_ts").isNotNull())
-        .groupBy(w.alias("window"), "depth_band")
-        .agg(*_window_aggs())
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "depth_band", "event_count", "max_mag", "avg_mag", "avg_depth", "tsunami_count",
-        )
-    )
+    return _per_window(_in_windows(events, size_min, slide_min))
+
+
+def closed_window_stats(
+    events: DataFrame,
+    bounds: DataFrame | None = None,
+    size_min: int = WINDOW_SIZE_MIN,
+    slide_min: int = WINDOW_SLIDE_MIN,
+    delay_min: int = WATERMARK_DELAY_MIN,
+) -> DataFrame:
+    """:func:`window_stats` of a stream, each window emitted once when the watermark has passed its end.
+
+    With ``bounds`` (from :func:`watermark_bounds` over the same log), a row
+    counts in a window only if the window ends after the bound of the row's
+    arrival minute.  Minutes without a bound, and all rows without
+    ``bounds``, are left to Spark's watermark, which moves on with every
+    micro-batch and is never ahead of the bounds.
+    """
+    rows = _in_windows(arrival_batches(with_lateness(events, delay_min)), size_min, slide_min)
+    if bounds is not None:
+        rows = rows.join(bounds, "batch_start", "left").where(F.col("bound").isNull() | (F.col("window.end") > F.col("bound")))
+    return _per_window(rows)
 
 
 def arrival_batches(events: DataFrame, unit: str = "minute") -> DataFrame:
@@ -79,55 +105,12 @@ def _window_starts(size_min: int, slide_min: int) -> Column:
     return F.array(*[last - F.expr(f"INTERVAL {i * slide_min} MINUTES") for i in range(count)])
 
 
-def with_windows(
-    timed: DataFrame, size_min: int = WINDOW_SIZE_MIN, slide_min: int = WINDOW_SLIDE_MIN
-) -> DataFrame:
-    """One row per (event, window holding it), with ``window_start`` and ``window_end``."""
-    return timed.withColumn("window_start", F.explode(_window_starts(size_min, slide_min))).withColumn(
-        "window_end", F.col("window_start") + F.expr(f"INTERVAL {size_min} MINUTES")
-    )
-
-
 def _bounded(events: DataFrame, delay_min: int) -> DataFrame:
     timed = arrival_batches(events.where(F.col("event_ts").isNotNull()))
     bounds = watermark_bounds(timed, delay_min)
     return timed.join(bounds, "batch_start")
 
 
-def emitted_window_stats(
-    events: DataFrame,
-    size_min: int = WINDOW_SIZE_MIN,
-    slide_min: int = WINDOW_SLIDE_MIN,
-    delay_min: int = WATERMARK_DELAY_MIN,
-) -> DataFrame:
-    """Window statistics as the append-mode stream emits them.
-
-    A row counts in a window only if the window ends after its batch's
-    bound; a window is emitted once the latest event time overall minus
-    the delay has passed its end.
-    """
-    timed = arrival_batches(events.where(F.col("event_ts").isNotNull()))
-    # Events are added up per arrival minute first, so that a minute in which a large share
-    # of the log arrived is a few rows when it meets its bound.
-    window = ["window_start", "window_end", "depth_band"]
-    parts = with_windows(timed, size_min, slide_min).groupBy("batch_start", *window).agg(
-        F.count(F.lit(1)).alias("event_count"), F.max("mag").alias("max_mag"), F.sum("tsunami_flag").alias("tsunami_count"),
-        *[f(c).alias(f"{name}_{c}") for c in ("mag", "depth_km") for name, f in (("sum", F.sum), ("n", F.count))],
-    )
-    rows = parts.join(watermark_bounds(timed, delay_min), "batch_start")
-    counted = rows.where(F.col("bound").isNull() | (F.col("window_end") > F.col("bound")))
-    mean = lambda c: round_half_up(F.try_divide(F.sum(f"sum_{c}"), F.sum(f"n_{c}")), 2)
-    final_mark = events.select(F.max("event_ts") - F.expr(f"INTERVAL {delay_min} MINUTES")).scalar()
-    return (
-        counted.where(F.col("window_end") <= final_mark)
-        .groupBy(*window)
-        .agg(
-            F.sum("event_count").alias("event_count"), F.max("max_mag").alias("max_mag"), mean("mag").alias("avg_mag"),
-            mean("depth_km").alias("avg_depth"), F.sum("tsunami_count").cast("bigint").alias("tsunami_count"),
-        )
-    )
-
-
 def late_drops(
     events: DataFrame,
     size_min: int = WINDOW_SIZE_MIN,

@@ -100,7 +100,7 @@ def test_upsert_keeps_latest_version_in_any_order(spark, batches, seed):
     for batch in batches:
         for k, v, p in batch:
             want[k] = max(want.get(k, (v, p)), (v, p))
-    got = {r["k"]: (r["v"], r["payload"]) for r in read_table(spark, path).collect()}
+    got = {r["k"]: (r["v"], r["payload"]) for r in read_table(spark, path, ["k"]).collect()}
     assert got == want
 
 
@@ -112,12 +112,12 @@ _arrivals = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0,
 def test_horizon_dedup_bounds_hold_for_any_arrivals(spark, arrivals):
     import datetime as dt
 
-    from quakespark.streaming.dedup import dedup_within_horizon
+    from tests.test_streaming import deduplicated
 
     base = dt.datetime(2024, 1, 1)
     rows = [(i, 0, base + dt.timedelta(minutes=m), e) for i, (e, m) in enumerate(arrivals)]
     df = spark.createDataFrame(rows, "offset long, partition int, timestamp timestamp, event_id string")
-    kept = {r["offset"] for r in dedup_within_horizon(df, horizon_hours=2).collect()}
+    kept = {r["offset"] for r in deduplicated(df, 2, batches=3).collect()}
     horizon = dt.timedelta(hours=2)
     for event in {e for e, _ in arrivals}:
         mine = sorted((r for r in rows if r[3] == event), key=lambda r: (r[2], r[1], r[0]))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from quakespark.functions import is_json_object, is_single_json_value, parse_iso_utc
 from quakespark.operators.parse import parse_events, peek_fields
 from quakespark import config
-from quakespark.plans import inputs, reports, table_jobs, validation_jobs
-from quakespark.schemas import EVENT_TABLE_FIELDS, LOG_SCHEMA
+from quakespark.plans import inputs, reports, stream_jobs, table_jobs, validation_jobs
+from quakespark.schemas import EVENT_TABLE_FIELDS, EVENT_TABLE_KEY, LOG_SCHEMA
 from quakespark.sources import store
+from quakespark.streaming.events import stream_events
 from tests.conftest import scale_dir
 
 
@@ -56,6 +57,31 @@ def test_each_log_file_is_parsed_once(spark, growing, monkeypatch):
     assert parsed == [["a.parquet"], ["b.parquet"]]
 
 
+def test_streams_follow_a_log_whose_files_are_added_and_replaced(spark, growing):
+    folder, add = growing
+    log = folder / "quake_log.parquet"
+
+    def check() -> int:
+        source = str(folder)
+        kept = reports.stage_counts(spark, source).collect()
+        monitored = stream_jobs.stream_monitor(spark, source)
+        alerts = stream_jobs.stream_alerts(spark, source)
+        batch = stream_events(inputs.parsed(spark, source))
+        assert sorted(r["offset"] for r in monitored.collect()) == sorted(r["offset"] for r in batch.collect()), kept
+        strong = batch.where("mag >= 4 AND event_ts IS NOT NULL").select("event_id", "event_ts").distinct()
+        assert alerts.count() == strong.count()
+        return monitored.count()
+
+    first = check()
+    add("b.parquet")
+    assert check() == 2 * first
+    inputs.log(spark, scale_dir("sf0.01")).limit(2000).coalesce(1).write.parquet(str(folder / "new"))
+    os.replace(next((folder / "new").glob("*.parquet")), log / "a.parquet")
+    for crc in log.glob(".*.crc"):
+        crc.unlink()
+    assert check() != 2 * first
+
+
 def _rows(spark, *rows):
     return spark.createDataFrame(rows, "k int, v int")
 
@@ -68,28 +94,42 @@ def test_upserts_keep_all_rows_without_success_markers(spark, tmp_path):
             store.upsert(spark, _rows(spark, (k, k)), str(tmp_path), ["k"], ["v"])
     finally:
         conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
-    assert sorted(map(tuple, store.read_table(spark, str(tmp_path)).collect())) == [(1, 1), (2, 2), (3, 3)]
+    assert sorted(map(tuple, store.read_table(spark, str(tmp_path), ["k"]).collect())) == [(1, 1), (2, 2), (3, 3)]
 
 
-def test_a_write_that_stops_midway_changes_nothing(spark, tmp_path, monkeypatch):
+def test_a_write_that_stops_midway_changes_nothing(spark, tmp_path):
     store.upsert(spark, _rows(spark, (1, 1), (2, 2)), str(tmp_path), ["k"], ["v"])
-
-    def stop(*_):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as broken:
-        broken.setattr(store, "_commit", stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            store.upsert(spark, _rows(spark, (1, 9), (3, 3)), str(tmp_path), ["k"], ["v"])
-    assert sorted(map(tuple, store.read_table(spark, str(tmp_path)).collect())) == [(1, 1), (2, 2)]
+    # One of many tasks fails; the others have written their rows by then.
+    rows = spark.range(3, 5000, 1, 50).selectExpr("CAST(id AS INT) AS k", "IF(id = 4999, CAST(raise_error('stopped') AS INT), CAST(id AS INT)) AS v")
+    with pytest.raises(Exception, match="stopped"):
+        store.upsert(spark, rows, str(tmp_path), ["k"], ["v"])
+    assert sorted(map(tuple, store.read_table(spark, str(tmp_path), ["k"]).collect())) == [(1, 1), (2, 2)]
 
 
 def test_replay_writes_nothing_null_keys_included(spark, tmp_path):
     rows = _rows(spark, (None, 1), (1, 1))
+    files = set()
     for _ in range(3):
         store.upsert(spark, rows, str(tmp_path), ["k"], ["v"])
-    assert len(store.list_names(spark, f"{tmp_path}/versions")) == 1
-    assert store.read_table(spark, str(tmp_path)).count() == 2
+        files.add(tuple(store.list_names(spark, str(tmp_path))))
+    assert len(files) == 1
+    assert store.read_table(spark, str(tmp_path), ["k"]).count() == 2
+
+
+def test_rows_of_an_earlier_load_rank_below_all_others(spark, tmp_path):
+    base = _rows(spark, (1, 100), (2, 100))
+    for _ in range(2):
+        stored = store.upsert(spark, _rows(spark, (1, 1), (3, 3)), str(tmp_path), ["k"], ["v"], base=base)
+    assert sorted(map(tuple, stored.collect())) == [(1, 1), (2, 100), (3, 3)]
+
+
+def test_datasets_have_a_newest_version(spark, tmp_path):
+    path = str(tmp_path / "set")
+    assert not store.version_exists(spark, path)
+    first = store.write_version(_rows(spark, (1, 1)), path)
+    store.write_version(_rows(spark, (2, 2)), path)
+    assert [tuple(r) for r in store.read_version(spark, path).collect()] == [(2, 2)]
+    assert [tuple(r) for r in first.collect()] == [(1, 1)]
 
 
 # Made-up messages: (text, whether it is one JSON value, whether it is an object).
@@ -135,7 +175,8 @@ def test_validation_reports_on_a_missing_store_and_an_empty_log(spark, tmp_path)
     assert {rows[name] for name in ("log not empty", "events stored", "alerts stored", "predictions stored", "model reload", "clean volume")} == {"FAIL"}
 
 
-def test_daily_loads_pick_up_new_messages_and_survive_a_stop(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stop", [1, 2, 3])
+def test_daily_loads_pick_up_new_messages_and_survive_a_stop(spark, tmp_path, monkeypatch, stop):
     source = scale_dir("sf0.001")
     log = inputs.log(spark, source)
     middle = log.selectExpr("percentile(offset, 0.5) AS m").first()["m"]
@@ -153,7 +194,7 @@ def test_daily_loads_pick_up_new_messages_and_survive_a_stop(spark, tmp_path, mo
 
     def stops(*args):
         calls.append(1)
-        if len(calls) == 2:
+        if len(calls) == stop:
             raise RuntimeError("stopped")
         return real(*args)
 
@@ -166,7 +207,7 @@ def test_daily_loads_pick_up_new_messages_and_survive_a_stop(spark, tmp_path, mo
     assert [(r["load_date"], r["messages"], r["clean_rows"], r["inserted_keys"], r["table_rows"]) for r in got] == [
         (r["load_date"], r["messages"], r["clean_rows"], r["inserted_keys"], r["table_rows"]) for r in want
     ]
-    stored = [store.read_table(spark, config.output_dir(spark, str(tmp_path / name), "daily_events")).select(*EVENT_TABLE_FIELDS) for name in ("whole", "parts")]
+    stored = [store.read_table(spark, config.output_dir(spark, str(tmp_path / name), "daily_events"), EVENT_TABLE_KEY).select(*EVENT_TABLE_FIELDS) for name in ("whole", "parts")]
     assert sorted(map(str, stored[0].collect())) == sorted(map(str, stored[1].collect()))
     loaded = table_jobs.load_event_table(spark, source).select(*EVENT_TABLE_FIELDS)
     assert sorted(map(str, stored[0].collect())) == sorted(map(str, loaded.collect()))

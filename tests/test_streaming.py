@@ -8,11 +8,12 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quakespark.operators.parse import parse_events
 from quakespark.plans import inputs, stream_jobs
-from quakespark.schemas import ALERT_FIELDS, LOG_SCHEMA
+from quakespark.schemas import ALERT_FIELDS, ALERT_KEY, LOG_SCHEMA, REGION_STATS_KEY
 from quakespark.sources.log import read_log_stream
 from quakespark.sources.store import read_table
 from quakespark.streaming import dedup, sinks, windows
@@ -24,6 +25,7 @@ CASES = {
     "stream_alerts": (stream_jobs.stream_alerts, stream_jobs.STREAM_ALERTS_SQL),
     "window_stats": (stream_jobs.window_stats, stream_jobs.WINDOW_STATS_SQL),
     "stream_window_stats": (stream_jobs.stream_window_stats, stream_jobs.STREAM_WINDOW_STATS_SQL),
+    "live_streams": (stream_jobs.live_streams, stream_jobs.LIVE_STREAMS_SQL),
     "stream_late_drops": (stream_jobs.stream_late_drops, stream_jobs.STREAM_LATE_DROPS_SQL),
 }
 
@@ -50,10 +52,24 @@ def test_window_counts_are_twice_the_timed_rows(spark):
     assert total == 2 * timed
 
 
-def test_horizon_dedup_bounds(spark):
+def deduplicated(messages, hours: int, batches: int):
+    """What the dedup stream keeps of messages that come in a number of micro-batches, with a restart after each."""
+    spark, folder = messages.sparkSession, tempfile.mkdtemp(prefix="dedup-")
+    order = Window.orderBy("timestamp", "partition", "offset")
+    placed = messages.withColumn("batch", F.ntile(batches).over(order)).persist()
+    schema = "offset long, partition int, timestamp timestamp, event_id string"
+    for i in range(1, batches + 1):
+        placed.where(F.col("batch") == i).drop("batch").coalesce(2).write.parquet(f"{folder}/in/{i}")
+        kept = dedup.dedup_stream(spark.readStream.schema(schema).parquet(f"{folder}/in/*"), hours)
+        sinks.await_streams([sinks.start_file_sink(kept, f"{folder}/out", f"{folder}/checkpoint")])
+    return spark.read.schema("offset long, event_id string, timestamp timestamp").parquet(f"{folder}/out")
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+def test_horizon_dedup_bounds(spark, batches):
     hours = 6
     messages = inputs.parsed(spark, scale_dir("odd")).select("offset", "partition", "timestamp", "event_id")
-    kept = dedup.dedup_within_horizon(messages, hours).toPandas()
+    kept = deduplicated(messages, hours, batches).toPandas()
     assert kept["offset"].is_unique
     allm = messages.where("event_id IS NOT NULL").toPandas().sort_values(["timestamp", "partition", "offset"])
     kept_set = set(kept["offset"])
@@ -141,7 +157,7 @@ def test_alert_stream_resumes_without_loss_or_doubles(spark):
     second.write.parquet(os.path.join(folder, "log", "b"))
     run()
     run()
-    got = read_table(spark, table).select(*ALERT_FIELDS).collect()
+    got = read_table(spark, table, ALERT_KEY).select(*ALERT_FIELDS).collect()
     assert_same_rows(got, duck(src).sql(stream_jobs.STREAM_ALERTS_SQL).fetchall())
 
 
@@ -166,7 +182,7 @@ def test_region_stats_sink_keeps_latest_window_per_band_and_date(spark):
     table = os.path.join(folder, "region_stats")
     q = sinks.start_stats_sink(stream_events(parse_events(stream)), table, os.path.join(folder, "ck"), available_now=True)
     q.awaitTermination()
-    got = {(r["stat_date"].isoformat(), r["event_count"]) for r in read_table(spark, table).collect()}
+    got = {(r["stat_date"].isoformat(), r["event_count"]) for r in read_table(spark, table, REGION_STATS_KEY).collect()}
     assert got == {("2023-12-31", 2), ("2024-01-01", 1)}
 
 
@@ -185,7 +201,7 @@ def test_streams_run_side_by_side(spark):
         for q in queries:
             q.stop()
     assert spark.sql("SELECT count(*) FROM monitor").first()[0] == 7
-    alerts = read_table(spark, os.path.join(folder, "alerts")).collect()
+    alerts = read_table(spark, os.path.join(folder, "alerts"), ALERT_KEY).collect()
     assert len(alerts) == 7 and {r["alert_level"] for r in alerts} == {"green"}
 
 
@@ -201,7 +217,7 @@ def test_streaming_dedup_suppresses_within_horizon(spark):
         data = [(e.encode(), ('{"event_id": "%s"}' % e).encode(), "t", 0, o, ts) for o, ts, e in rows]
         spark.createDataFrame(data, LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, "log", str(i)))
     stream = read_log_stream(spark, os.path.join(folder, "log", "*"), max_files_per_trigger=1)
-    messages = parse_events(stream).select("offset", "timestamp", "event_id")
+    messages = parse_events(stream)
     q = (dedup.dedup_stream(messages, horizon_hours=2).writeStream.format("memory").queryName("deduped")
          .option("checkpointLocation", os.path.join(folder, "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
@@ -214,7 +230,7 @@ def test_stats_sink_resumes_with_its_window_state(spark):
     stream = read_log_stream(spark, os.path.join(one_go, "log", "*"), max_files_per_trigger=1)
     q = sinks.start_stats_sink(stream_events(parse_events(stream)), os.path.join(one_go, "t"), os.path.join(one_go, "ck"), available_now=True)
     q.awaitTermination()
-    want = sorted(read_table(spark, os.path.join(one_go, "t")).drop("updated_at").collect())
+    want = sorted(read_table(spark, os.path.join(one_go, "t"), REGION_STATS_KEY).drop("updated_at").collect())
 
     # The same batches with a stop after the first file, while its windows are still open:
     # the restarted query must count those rows from its saved state.
@@ -232,7 +248,7 @@ def test_stats_sink_resumes_with_its_window_state(spark):
             assert not os.path.exists(table)
             for name in ("1", "2", "3"):
                 os.rename(os.path.join(later, name), os.path.join(staged, "log", name))
-    got = sorted(read_table(spark, table).drop("updated_at").collect())
+    got = sorted(read_table(spark, table, REGION_STATS_KEY).drop("updated_at").collect())
     assert got == want
 
 
@@ -254,14 +270,54 @@ def test_clean_stream_equals_batch_etl(spark):
     assert sorted(got) == sorted(reports.clean_events_etl(spark, src).collect())
 
 
-def test_stated_watermark_rule_on_the_late_data_scenario(spark):
+@pytest.mark.parametrize("files_per_batch", [1, 2, 10])
+def test_late_rows_do_not_depend_on_micro_batches(spark, files_per_batch):
     folder = _scenario_folder(spark)
-    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(folder, "log", "*"))
-    events = stream_events(parse_events(log))
-    # Batch bounds: none, 23:52, 00:25, 00:26.  The 00:02 row of the third batch is already
-    # past both its windows (ends 00:05 and 00:10), unlike in Spark's own stream, which filters
-    # by the previous batch's watermark.  Emitted: windows ending by 00:42 - 15 min = 00:27.
-    got = {(r["window_start"].strftime("%H:%M"), r["event_count"]) for r in windows.emitted_window_stats(events).collect()}
+    pattern = os.path.join(folder, "log", "*")
+    events = stream_events(parse_events(spark.read.schema(LOG_SCHEMA).parquet(pattern)))
+    bounds = windows.watermark_bounds(windows.arrival_batches(events))
+    # Bounds of the arrival minutes: none, 23:52, 00:25, 00:26.  The 00:02 row of the third minute is already
+    # past both its windows (ends 00:05 and 00:10).  Emitted: windows ending by 00:42 - 15 min = 00:27.
+    stream = stream_events(parse_events(read_log_stream(spark, pattern, files_per_batch)))
+    query = sinks.start_file_sink(windows.closed_window_stats(stream, bounds), f"{folder}/out", f"{folder}/ck")
+    sinks.await_streams([query])
+    got = {(r["window_start"].strftime("%H:%M"), r["event_count"]) for r in spark.read.parquet(f"{folder}/out").collect()}
     assert got == {("23:55", 1), ("00:00", 2), ("00:05", 1)}
     drops = {r["event_id"]: r["dropped_windows"] for r in windows.late_drops(events).collect()}
     assert drops == {"e3": 2, "e5": 2}
+
+
+def test_statistics_of_a_log_in_parts_equal_those_of_the_whole(spark, tmp_path):
+    log = inputs.log(spark, scale_dir("sf0.001")).withColumn("day", F.to_date("timestamp"))
+    days = sorted(r["day"] for r in log.select("day").distinct().collect())
+    half = F.lit(days[len(days) // 2])
+    for part in (log.where(F.col("day") < half), log.where(F.col("day") >= half)):
+        part.drop("day").coalesce(1).write.mode("append").parquet(str(tmp_path / "quake_log.parquet"))
+        jobs = (stream_jobs.stream_window_stats, stream_jobs.live_streams, stream_jobs.dedup_stream)
+        got = [job(spark, str(tmp_path)) for job in jobs]
+    whole = scale_dir("sf0.001")
+    assert_same_rows(got[0].collect(), duck(whole).execute(stream_jobs.STREAM_WINDOW_STATS_SQL).fetchall())
+    assert_same_rows(got[1].collect(), duck(whole).execute(stream_jobs.LIVE_STREAMS_SQL).fetchall())
+    assert sorted(got[2].collect()) == sorted(stream_jobs.dedup_stream(spark, whole).collect())
+
+
+def test_a_failing_stream_stops_the_others(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "in"))
+    source = spark.readStream.schema("id long").parquet(str(tmp_path / "in"))
+    good = source.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "a")).start()
+    bad = sinks.start_file_sink(source.selectExpr("raise_error('broken') AS x"), str(tmp_path / "out"), str(tmp_path / "b"))
+    with pytest.raises(Exception, match="broken"):
+        sinks.await_streams([good, bad])
+    assert not good.isActive and not bad.isActive
+
+
+def test_a_stream_can_start_at_the_end_of_the_log(spark, tmp_path):
+    log = inputs.log(spark, scale_dir("sf0.001"))
+    middle = log.selectExpr("percentile(offset, 0.5)").first()[0]
+    path, position = str(tmp_path / "log"), str(tmp_path / "start")
+    for i, part in enumerate((log.where(F.col("offset") <= middle), log.where(F.col("offset") > middle))):
+        part.coalesce(1).write.mode("append").parquet(path)
+        rows = read_log_stream(spark, path, latest_from=position).select("offset")
+        sinks.await_streams([sinks.start_file_sink(rows, str(tmp_path / "out"), str(tmp_path / "ck"))])
+        found = spark.read.schema("offset long").parquet(str(tmp_path / "out")).collect()
+        assert len(found) == (0 if i == 0 else part.count())
