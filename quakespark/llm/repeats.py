@@ -20,7 +20,7 @@ between words doesn't matter.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -109,8 +109,25 @@ class Cells:
         self.core = mix(self.hashes(self.start, self.start + self.core_size) + number.astype(np.uint64) * _STEP)
 
 
-def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose `keys` (long) occur more than once: of sorted rows, those with an equal neighbour."""
+Emit = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _shared(source: DataFrame, emit: Emit, ddl: str, keys: list[str], other: str) -> DataFrame:
+    """Those of the rows that `emit` makes of `source` whose `keys` (long) occur more than once.
+
+    Rows are dealt out by their last key and sorted, so that equal ones are neighbours. Rows that meet an equal one in
+    their batch already need no such neighbour. One of them stands for all, and the rest are dealt out by the
+    column `other`, so that a key that very many rows have doesn't end up in one task."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in emit(batches):
+            values = np.stack([batch.column(key).to_numpy() for key in keys])
+            order = np.lexsort(values[::-1])
+            equal = (values[:, order[1:]] == values[:, order[:-1]]).all(axis=0)
+            met = np.zeros(batch.num_rows, np.int32)
+            met[order[:-1][equal]] = 1
+            met[order[1:][equal]] = 2
+            yield batch.append_column("met", pa.array(met))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, before = [], None  # the last row, which waits for its neighbour, and the keys in front of it
@@ -121,13 +138,17 @@ def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
             values = np.stack([batch.column(key).to_numpy() for key in keys])
             equal = (values[:, 1:] == values[:, :-1]).all(axis=0)
             keep = np.append(before is not None and (values[:, 0] == before).all(), equal)[:-1] | equal
-            yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep, pa.bool_()))
+            keep |= batch.column("met").to_numpy()[:-1] > 0
+            yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep, pa.bool_())).drop_columns("met")
             held = [batch.slice(batch.num_rows - 1)]
             before = values[:, -2] if batch.num_rows > 1 else before
-        if held and before is not None and all(held[0].column(key)[0].as_py() == value for key, value in zip(keys, before)):
-            yield held[0]
+        if held:
+            last = held[0].to_pylist()[0]
+            if last["met"] or (before is not None and [last[key] for key in keys] == before.tolist()):
+                yield held[0].drop_columns("met")
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, rows.schema)
+    rows = source.mapInArrow(mark, f"{ddl}, met int")
+    return rows.repartition(F.when(F.col("met") < 2, F.col(keys[-1])).otherwise(F.col(other))).sortWithinPartitions(*keys).mapInArrow(run, ddl)
 
 
 def _shared_cores(rows: DataFrame, width: int, cell: int, words: bool) -> DataFrame:
@@ -141,8 +162,8 @@ def _shared_cores(rows: DataFrame, width: int, cell: int, words: bool) -> DataFr
             owner = part.column("row").to_numpy()[found.text]
             yield pa.RecordBatch.from_arrays([pa.array(found.core.view(np.int64)), pa.array(owner)], schema=schema)
 
-    cores = rows.select("row", "text").where(F.octet_length("text") >= (2 * width - 1 if words else width)).mapInArrow(emit, ddl)
-    return _shared(cores, ["core"]).groupBy(F.col("row").alias("listed_row")).agg(F.collect_set("core").alias("cores"))
+    long = rows.select("row", "text").where(F.octet_length("text") >= (2 * width - 1 if words else width))
+    return _shared(long, emit, ddl, ["core"], "row").groupBy(F.col("row").alias("listed_row")).agg(F.collect_set("core").alias("cores"))
 
 
 def _shared_cells(rows: DataFrame, cores: DataFrame, width: int, cell: int, words: bool) -> DataFrame:
@@ -174,8 +195,9 @@ def _shared_cells(rows: DataFrame, cores: DataFrame, width: int, cell: int, word
     return some.join(cores, F.col("row") == F.col("listed_row")).drop("listed_row").mapInArrow(run, ddl)
 
 
-def _edge_strings(edges: DataFrame, cell: int, words: bool) -> DataFrame:
-    """One row for each string of the cells: how far it starts `ahead` of the core, and its `digest`."""
+def _shared_edges(edges: DataFrame, cell: int, words: bool) -> DataFrame:
+    """One row for each string of the cells that another cell with their core has too: how far it starts `ahead` of
+    the core, and its `digest`."""
     ddl = "core long, whole long, n long, ahead long, digest long"
     schema = arrow_schema(ddl)
 
@@ -193,7 +215,7 @@ def _edge_strings(edges: DataFrame, cell: int, words: bool) -> DataFrame:
             digest = mix(own + ahead.astype(np.uint64) * _STEP).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, digest)], schema=schema)
 
-    return edges.mapInArrow(run, ddl)
+    return _shared(edges, run, ddl, ["core", "digest"], "whole")
 
 
 def repeated_strings(rows: DataFrame, width: int = WIDTH, cell: int = CELL, words: bool = False) -> DataFrame:
@@ -202,8 +224,8 @@ def repeated_strings(rows: DataFrame, width: int = WIDTH, cell: int = CELL, word
     key = ["core", "whole"]
     distinct = materialize(cells.groupBy(*key).agg(F.count("*").alias("n"), F.first("before").alias("before"), F.first("beyond").alias("beyond")))
     split = materialize(distinct.groupBy("core").count().where("count > 1").select("core"))
-    strings = _edge_strings(distinct.join(split, "core", "left_semi").select(*key, "n", "before", "beyond"), cell, words)
-    edges = _shared(strings, ["core", "digest"]).where("n = 1").groupBy(*key).agg(F.collect_list("ahead").alias("aheads"))
+    edges = _shared_edges(distinct.join(split, "core", "left_semi").select(*key, "n", "before", "beyond"), cell, words).where("n = 1")
+    edges = edges.groupBy(*key).agg(F.collect_list("ahead").alias("aheads"))
     whole = distinct.where("n > 1").select(*key, F.lit(None).cast("array<bigint>").alias("aheads"))
     found = cells.withColumn("size", F.shiftright(F.octet_length("beyond"), 3 if words else 0)).drop("beyond").join(materialize(whole.unionByName(edges)), key)
 

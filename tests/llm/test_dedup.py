@@ -176,7 +176,9 @@ def test_shingles_of_a_number_of_words(width):
     assert all(len(np.intersect1d(a, b)) == len(v & w) for a, v in zip(sets, want) for b, w in zip(sets, want))
 
 
-def test_components_of_a_long_path(spark):
+@pytest.mark.parametrize("task_links", [5, 200_000])
+def test_components_of_a_long_path(spark, monkeypatch, task_links):
+    monkeypatch.setattr("quakespark.llm.components.TASK_LINKS", task_links)
     path = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(path).collect()}
     assert found == {i: 0 for i in range(201)} | {500: 500, 501: 500}
