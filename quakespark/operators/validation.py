@@ -7,6 +7,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quakespark.functions import parse_iso_utc
 
 _log = logging.getLogger(__name__)
 PASS, FAIL = "PASS", "FAIL"
@@ -52,23 +55,37 @@ def check_log_not_empty(log: Callable[[], DataFrame]) -> Check:
     return Check("log not empty", "messages > 0", lambda: row_count(log()), lambda v: v > 0)
 
 
-def check_no_null_mag(clean: Callable[[], DataFrame]) -> Check:
-    return Check(
-        "no null magnitude", "clean rows with null mag = 0",
-        lambda: int(clean().where("mag IS NULL").count()), lambda v: v == 0,
-    )
+def clean_measures(clean: DataFrame, bands: list[str]) -> dict[str, int]:
+    """All that is checked of the clean events, from one scan of them.
 
+    ``banded`` are the rows in one of the ``bands``.  The others are the
+    numbers of rows that summary reports by network, class, band and hour
+    return; their values are few, so sets of them stay small.
+    """
+    timed = F.when(F.col("time_iso") != "", F.hour(parse_iso_utc("time_iso")))
+    hours = F.collect_set(timed)
+    unknown = F.when(F.max(timed.isNull() & (F.col("time_iso") != "")), 1).otherwise(0)  # times that can't be read are a group too
+    values = {"networks": F.col("net"), "classes": F.col("mag_class"), "bands": F.col("depth_band"), "tsunami_networks": F.when(F.col("tsunami_flag") == 1, F.col("net"))}
+    row = clean.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("mag").isNull()).alias("null_mags"),
+        F.count_if(F.col("depth_band").isin(*bands)).alias("banded"),
+        (F.size(hours) + unknown).alias("hours"),
+        *[F.size(F.collect_set(value)).alias(name) for name, value in values.items()],
+    ).first()
+    return {name: int(value) for name, value in row.asDict().items()}
 
-def check_band_coverage(clean: Callable[[], DataFrame], bands: list[str]) -> Check:
-    """The three known bands' counts add up to all clean rows (a null band is not a band)."""
 
-    def measure():
-        from pyspark.sql import functions as F
+def check_no_null_mag(measures: Callable[[], dict]) -> Check:
+    return Check("no null magnitude", "clean rows with null mag = 0", lambda: measures()["null_mags"], lambda v: v == 0)
 
-        row = clean().agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("depth_band").isin(*bands)).alias("banded")).first()
-        return (int(row["banded"]), int(row["rows"]))
 
-    return Check("depth band coverage", "shallow + intermediate + deep = clean rows", measure, lambda v: v[0] == v[1])
+def check_band_coverage(measures: Callable[[], dict]) -> Check:
+    """The known bands' counts add up to all clean rows (a null band is not a band)."""
+    return Check(
+        "depth band coverage", "shallow + intermediate + deep = clean rows",
+        lambda: (measures()["banded"], measures()["rows"]), lambda v: v[0] == v[1],
+    )
 
 
 def check_stored(name: str, table: Callable[[], DataFrame]) -> Check:
@@ -88,13 +105,17 @@ def check_model_reload(scored: Callable[[], DataFrame], n: int) -> Check:
     return Check("model reload", f"reloaded model scores exactly {n} rows", lambda: row_count(scored()), lambda v: v == n)
 
 
-def check_reports(reports: dict[str, tuple[str, Callable[[], DataFrame]]]) -> list[Check]:
-    """Each named report query returns rows."""
-    return [
-        Check(name, criteria, (lambda q=query: row_count(q())), lambda v: v > 0)
-        for name, (criteria, query) in reports.items()
+def check_reports(measures: Callable[[], dict]) -> list[Check]:
+    """Each summary report over the clean events returns rows."""
+    reports = [
+        ("report top networks", "top 5 networks return rows", lambda: min(5, measures()["networks"])),
+        ("report class counts", "count per magnitude class returns rows", lambda: measures()["classes"]),
+        ("report band means", "mean magnitude per depth band returns rows", lambda: measures()["bands"]),
+        ("report hourly counts", "five hourly counts return rows", lambda: min(5, measures()["hours"])),
+        ("report tsunami networks", "tsunami count per network returns rows", lambda: measures()["tsunami_networks"]),
     ]
+    return [Check(name, criteria, rows, lambda v: v > 0) for name, criteria, rows in reports]
 
 
-def check_volume(clean: Callable[[], DataFrame], minimum: int) -> Check:
-    return Check("clean volume", f"clean rows > {minimum}", lambda: row_count(clean()), lambda v: v > minimum)
+def check_volume(measures: Callable[[], dict], minimum: int) -> Check:
+    return Check("clean volume", f"clean rows > {minimum}", lambda: measures()["rows"], lambda v: v > minimum)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from quakespark.config import derived_dir, output_dir, use_utc
+from quakespark.config import input_files, output_dir, use_utc
 from quakespark.operators.clean import clean_events, is_clean
 from quakespark.operators.parse import parse_events
 from quakespark.schemas import (
@@ -19,8 +19,7 @@ from quakespark.schemas import (
     WAVEFORM_SCHEMA,
 )
 from quakespark.sources.log import read_log
-from quakespark.sources.follow import follow
-from quakespark.sources.store import read_dataset, write_dataset
+from quakespark.sources.follow import follow, read_batches
 
 
 PARSED_KEEP = ("offset", "partition", "timestamp", "is_object")
@@ -73,6 +72,12 @@ def parse_files(spark: SparkSession, files: list[str]) -> DataFrame:
     return parse_events(spread(read_log(spark, *files)), keep=PARSED_KEEP)
 
 
+def _parsed_batches(spark: SparkSession, source_dir: str) -> list[str]:
+    """The folders of the parsed log, after files that it lacks have been parsed."""
+    files = input_files(spark, table_path(source_dir, "quake_log"))
+    return follow(spark, files, output_dir(spark, source_dir, "parsed_log"), lambda new: parse_files(spark, new))
+
+
 def parsed(spark: SparkSession, source_dir: str, with_object_flag: bool = False) -> DataFrame:
     """Every log message parsed with the wire schema, keyed by offset, with its arrival order.
 
@@ -83,10 +88,7 @@ def parsed(spark: SparkSession, source_dir: str, with_object_flag: bool = False)
     object), which the parse records alongside the fields.
     """
     use_utc(spark)
-    rows = follow(
-        spark, table_path(source_dir, "quake_log"), output_dir(spark, source_dir, "parsed_log"),
-        lambda files: parse_files(spark, files), PARSED_LOG_SCHEMA,
-    )
+    rows = read_batches(spark, _parsed_batches(spark, source_dir), PARSED_LOG_SCHEMA)
     return rows if with_object_flag else rows.drop("is_object")
 
 
@@ -96,10 +98,14 @@ def clean_from_log(spark: SparkSession, source_dir: str, keep: tuple[str, ...] =
 
 
 def write_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Batch ETL: clean the whole log as it is now, write the clean events dataset and read it back."""
-    path = derived_dir(spark, source_dir, "clean_events")
-    write_dataset(clean_from_log(spark, source_dir), path)
-    return read_dataset(spark, path, CLEAN_SCHEMA)
+    """Batch ETL: write the clean events of the whole log as a dataset and read it back.
+
+    Only messages of log files that were added since the last run are cleaned.
+    """
+    use_utc(spark)
+    batches = {path: path for path in _parsed_batches(spark, source_dir)}
+    clean_new = lambda paths: clean_events(read_batches(spark, paths, PARSED_LOG_SCHEMA))
+    return read_batches(spark, follow(spark, batches, output_dir(spark, source_dir, "clean_events"), clean_new), CLEAN_SCHEMA)
 
 
 def clean_with_arrival(spark: SparkSession, source_dir: str) -> DataFrame:

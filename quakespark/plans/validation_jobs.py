@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quakespark.functions import parse_iso_utc
 from quakespark.functions.classify import DEPTH_BANDS
 from quakespark.models import magnitude as mm
-from quakespark.operators import reports
 from quakespark.operators import validation as v
 from quakespark.plans import inputs, model_jobs, stream_jobs, table_jobs
 from quakespark.schemas import EVENT_TABLE_KEY, PREDICTION_KEY
@@ -45,44 +43,29 @@ def validation_report(spark: SparkSession, source_dir: str, run_missing: bool =
         "events": table_jobs.events_table_path(spark, source_dir),
     }
 
-    def clean() -> DataFrame:
-        return inputs.clean(spark, source_dir)
-
-    metric_cache: dict = {}
+    @cache
+    def measures() -> dict:
+        return v.clean_measures(inputs.clean(spark, source_dir), DEPTH_BANDS)
 
+    @cache
     def metrics() -> dict:
-        if not metric_cache:
-            metric_cache.update(mm.regression_metrics(read_table(spark, paths["predictions"], PREDICTION_KEY)).first().asDict())
-        return metric_cache
+        return mm.regression_metrics(read_table(spark, paths["predictions"], PREDICTION_KEY)).first().asDict()
 
     def reloaded() -> DataFrame:
         model = mm.load_model(paths["model"])
         sample = model_jobs.model_input(spark, source_dir).drop("side").orderBy("event_id").limit(RELOAD_ROWS)
         return mm.predict_magnitude(model, sample).select("event_id", "prediction")
 
-    def hourly() -> DataFrame:
-        timed = clean().where(F.col("time_iso").isNotNull() & (F.col("time_iso") != ""))
-        return timed.groupBy(F.hour(parse_iso_utc("time_iso")).alias("h")).count().orderBy("h").limit(5)
-
-    report_queries = {
-        "report top networks": ("top 5 networks return rows", lambda: reports.network_counts(clean(), 5)),
-        "report class counts": ("count per magnitude class returns rows", lambda: clean().groupBy("mag_class").count()),
-        "report band means": ("mean magnitude per depth band returns rows",
-                              lambda: clean().groupBy("depth_band").agg(F.avg("mag"))),
-        "report hourly counts": ("five hourly counts return rows", hourly),
-        "report tsunami networks": ("tsunami count per network returns rows",
-                                    lambda: clean().where(F.col("tsunami_flag") == 1).groupBy("net").count()),
-    }
     checks = [
         v.check_log_not_empty(lambda: inputs.log(spark, source_dir)),
-        v.check_no_null_mag(clean),
-        v.check_band_coverage(clean, DEPTH_BANDS),
+        v.check_no_null_mag(measures),
+        v.check_band_coverage(measures),
         v.check_stored("events", lambda: read_table(spark, paths["events"], EVENT_TABLE_KEY)),
         v.check_stored("predictions", lambda: read_table(spark, paths["predictions"], PREDICTION_KEY)),
         v.check_stored("alerts", lambda: stream_jobs.stored_alerts(spark, source_dir)),
         *v.check_model_metrics(metrics, MAX_RMSE, MIN_R2, MAX_MAE),
         v.check_model_reload(reloaded, RELOAD_ROWS),
-        *v.check_reports(report_queries),
-        v.check_volume(clean, MIN_CLEAN_ROWS),
+        *v.check_reports(measures),
+        v.check_volume(measures, MIN_CLEAN_ROWS),
     ]
     return v.validation_report(spark, checks)

@@ -13,17 +13,17 @@ from quakespark.config import input_files
 from quakespark.sources.store import create_text, list_names, read_text
 
 
-def follow(
-    spark: SparkSession, source: str, path: str, build: Callable[[list[str]], DataFrame], schema: StructType
-) -> DataFrame:
-    """What ``build`` makes of the files of ``source``, kept at ``path`` and built once for each file.
+def follow(spark: SparkSession, files: dict[str, str], path: str, build: Callable[[list[str]], DataFrame]) -> list[str]:
+    """The folders under ``path`` that hold what ``build`` makes of ``files``, built once for each file.
+
+    ``files`` are paths by a key that changes when a file does, as
+    :func:`quakespark.config.input_files` lists them.
 
     Files are built in batches.  A batch counts once the list of its files
     is written, which is the last step, so that a run that stops midway
     leaves nothing behind that is read.  If a file has changed or is gone,
     its batch no longer counts and the batch's other files are built again.
     """
-    files = input_files(spark, source)
     covered: set[str] = set()
     batches = []
     for name in sorted(list_names(spark, f"{path}/batches")):
@@ -36,6 +36,10 @@ def follow(
         build([files[key] for key in new]).write.parquet(f"{path}/data/{name}")
         create_text(spark, f"{path}/batches/{name}", "\n".join(new))
         batches.append(f"{path}/data/{name}")
+    return batches
+
+
+def read_batches(spark: SparkSession, batches: list[str], schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
 
 

@@ -34,20 +34,25 @@ def test_each_check_fails_on_input_built_to_break_it(spark):
 
     # Made-up clean rows: a null magnitude, a row without a known band, too few rows.
     clean = spark.createDataFrame(
-        [("a", None, "shallow", "n1", 1), ("b", 2.0, None, "n1", 0)],
-        "event_id string, mag double, depth_band string, net string, tsunami_flag int",
+        [("a", None, "shallow", "n1", 2, "minor", None), ("b", 2.0, None, "n1", 0, "minor", "2026-10-01T05:00:00")],
+        "event_id string, mag double, depth_band string, net string, tsunami_flag int, mag_class string, time_iso string",
     )
+    measures = v.clean_measures(clean, ["shallow", "intermediate", "deep"])
+    assert measures == {
+        "rows": 2, "null_mags": 1, "banded": 1, "hours": 1, "networks": 1, "classes": 1, "bands": 1, "tsunami_networks": 0,
+    }
+    none = v.clean_measures(clean.limit(0), ["shallow"])
     empty_log = spark.createDataFrame([], "offset long")
     bad_metrics = {"rmse": 2.0, "r2": 0.1, "mae": 1.5}
     checks = [
         v.check_log_not_empty(lambda: empty_log),
-        v.check_no_null_mag(lambda: clean),
-        v.check_band_coverage(lambda: clean, ["shallow", "intermediate", "deep"]),
+        v.check_no_null_mag(lambda: measures),
+        v.check_band_coverage(lambda: measures),
         v.check_stored("events", lambda: spark.read.parquet("/nonexistent/events")),
         *v.check_model_metrics(lambda: bad_metrics, 0.65, 0.70, 0.45),
         v.check_model_reload(lambda: clean.limit(3), 100),
-        *v.check_reports({"report tsunami networks": ("rows", lambda: clean.where("tsunami_flag = 5"))}),
-        v.check_volume(lambda: clean, 500),
+        *v.check_reports(lambda: none),
+        v.check_volume(lambda: measures, 500),
     ]
     results = [v.run_check(c) for c in checks]
     assert [r[1] for r in results] == ["FAIL"] * len(checks), results
