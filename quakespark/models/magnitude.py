@@ -67,7 +67,7 @@ def split_train_test(
 
 
 def magnitude_pipeline(
-    num_trees: int = 100, max_depth: int = 8, seed: int = SEED, max_memory_mb: int = 1024
+    num_trees: int = 100, max_depth: int = 8, seed: int = SEED, max_memory_mb: int = 1024, features: list[str] = FEATURES
 ) -> Pipeline:
     """Assembler, standard scaler (fitted on training rows) and random forest regressor.
 
@@ -77,7 +77,7 @@ def magnitude_pipeline(
     """
     return Pipeline(
         stages=[
-            assembler(),
+            assembler(cols=features),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             RandomForestRegressor(
                 featuresCol="features", labelCol=LABEL, predictionCol="prediction",
@@ -87,7 +87,9 @@ def magnitude_pipeline(
     )
 
 
-TRAINING_PARTITIONS = 64
+# Training rows in one partition; the number of partitions follows from the rows alone.
+PARTITION_ROWS = 1_000_000
+LEAST_PARTITIONS = 64
 
 
 def fit_magnitude_model(train: DataFrame, **params) -> PipelineModel:
@@ -96,7 +98,8 @@ def fit_magnitude_model(train: DataFrame, **params) -> PipelineModel:
     The forest samples rows by their place, so each row gets a fixed one: the
     same rows give the same model on any number of cores.
     """
-    placed = train.repartition(TRAINING_PARTITIONS, "event_id").sortWithinPartitions(*train.columns)
+    partitions = max(LEAST_PARTITIONS, -(-train.count() // PARTITION_ROWS))
+    placed = train.repartition(partitions, "event_id").sortWithinPartitions(*train.columns)
     cached = placed.persist()
     try:
         return magnitude_pipeline(**params).fit(cached)

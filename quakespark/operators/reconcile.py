@@ -65,3 +65,24 @@ def trigger_coverage(messages: DataFrame, samples: DataFrame) -> DataFrame:
         "event_id", F.coalesce("triggered", F.lit(False)).alias("triggered"), "mag",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("stations", "samples")], "peak_amplitude", "peak_station",
     )
+
+
+def repaired_store(logged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored table in line with the log: one row per logged event, and what was done as ``action``.
+
+    ``logged`` has rows of the stored table's columns with their arrival
+    order.  An event's last one replaces all rows stored for it.  Rows of
+    events that the log doesn't have stay (``unmatched``); the others are
+    ``inserted``, ``kept`` (one equal row was stored) or ``updated``.
+    """
+    columns = stored.columns
+    known = logged.where(F.col("event_id").isNotNull()).select(*columns, *ARRIVAL_ORDER)
+    true = latest_per_key(known, ["event_id"], ARRIVAL_ORDER).select(*columns)
+    row = F.struct(*columns)
+    held = stored.groupBy("event_id").agg(F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_held"))
+    action = F.when(F.col("_rows").isNull(), "inserted").when((F.col("_rows") == 1) & F.col("_same"), "kept").otherwise("updated")
+    # Numbers are compared as they will be stored.
+    typed = true.select(*[F.col(c).cast(stored.schema[c].dataType).alias(c) for c in columns]).withColumn("_true", row)
+    replaced = typed.join(held, "event_id", "left").withColumn("_same", F.col("_true").eqNullSafe(F.col("_held")))
+    unmatched = stored.join(true.select("event_id"), "event_id", "left_anti").withColumn("action", F.lit("unmatched"))
+    return replaced.select(*columns, action.alias("action")).unionByName(unmatched)

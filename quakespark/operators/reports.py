@@ -212,3 +212,29 @@ def preview(df: DataFrame, n: int, order_by: list[str], columns: list[str] | Non
     """The first ``n`` rows by ``order_by`` (a bounded top-k), optionally only some columns."""
     top = df.orderBy(*order_by).limit(n)
     return top.select(*columns) if columns else top
+
+
+MAX_ZOOM = 8
+#: The latitude at which a square world map ends.
+MAP_EDGE = 85.0511
+
+
+def map_tiles(events: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
+    """Events, their largest magnitude and its event in every map tile of each zoom level.
+
+    Events are counted once, in the tiles of the highest level; each tile
+    of a lower one adds up those below it.  Of equally large events the
+    smallest id is named.
+    """
+    on_map = events.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    side = 2**max_zoom
+    lat = F.radians(F.greatest(F.lit(-MAP_EDGE), F.least(F.lit(MAP_EDGE), F.col("latitude"))))
+    x = F.floor(side * (F.col("longitude") + 180) / 360)
+    y = F.floor(side * (1 - F.log(F.tan(lat) + 1 / F.cos(lat)) / F.pi()) / 2)
+    inside = lambda c: F.greatest(F.lit(0), F.least(F.lit(side - 1), c)).cast("int")
+    top = F.min(F.struct((-F.col("mag")).alias("minus"), F.col("event_id").alias("id")))
+    finest = on_map.groupBy(inside(x).alias("x"), inside(y).alias("y")).agg(F.count(F.lit(1)).alias("events"), top.alias("top"))
+    levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
+    up = lambda c: F.expr(f"CAST(shiftright({c}, {max_zoom} - zoom) AS INT)").alias(c)
+    tiles = levels.select("zoom", up("x"), up("y"), "events", "top").groupBy("zoom", "x", "y").agg(F.sum("events").alias("events"), F.min("top").alias("top"))
+    return tiles.select("zoom", "x", "y", "events", (-F.col("top.minus")).alias("max_mag"), F.col("top.id").alias("top_event_id"))

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quakespark.operators import reconcile
+from quakespark.config import output_dir
+from quakespark.operators import audit, history, reconcile, reports
+from quakespark.operators.clean import event_table_rows as shape_rows
 from quakespark.operators.reports import sql_over_events
-from quakespark.plans import inputs
+from quakespark.plans import inputs, log_jobs
 from quakespark.plans.inputs import CLEAN_EVENTS_CTES, PARSED_EVENTS_CTES
+from quakespark.plans.log_jobs import DEDUP_CLEAN_CTES
+from quakespark.plans.table_jobs import EVENT_ROWS_CTES, LOAD_DATE
+from quakespark.schemas import ARRIVAL_ORDER, EVENT_TABLE_FIELDS
+from quakespark.sources.store import write_version
 
 
 def store_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -15,6 +21,28 @@ def store_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile.store_status(inputs.clean_with_arrival(spark, source_dir), inputs.event_store(spark, source_dir))
 
 
+def repair_event_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored events table in line with the log, written as the table's newest version, with what was done to each row."""
+    logged = shape_rows(inputs.clean_with_arrival(spark, source_dir), LOAD_DATE, ARRIVAL_ORDER)
+    repaired = reconcile.repaired_store(logged, inputs.event_store(spark, source_dir))
+    return write_version(repaired, output_dir(spark, source_dir, "repaired_events"))
+
+
+def event_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state published for each event and the time it held, kept as a lasting table."""
+    return write_version(history.event_versions(inputs.parsed(spark, source_dir)), output_dir(spark, source_dir, "event_history"))
+
+
+def wire_field_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each field of the logged events is absent, null or mistyped."""
+    return audit.wire_fields(inputs.log(spark, source_dir))
+
+
+def map_tiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earthquakes and the largest one in every map tile, from the whole world down to zoom level 8."""
+    return reports.map_tiles(log_jobs.dedup_clean(spark, source_dir))
+
+
 def waveform_trigger_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which triggered events have station data, from whom and how strong, and which data has no trigger."""
     return reconcile.trigger_coverage(inputs.parsed(spark, source_dir), inputs.waveform_samples(spark, source_dir))
@@ -101,3 +129,42 @@ strongest AS (
 SELECT event_id, t.event_id IS NOT NULL AS triggered, mag, COALESCE(stations, 0) AS stations, COALESCE(samples, 0) AS samples,
   peak_amplitude, peak_station
 FROM triggers t FULL JOIN recorded r USING (event_id) LEFT JOIN strongest s USING (event_id)"""
+
+_FIELDS = ", ".join(EVENT_TABLE_FIELDS)
+_STATE = "mag, place, time_ms, time_iso, latitude, longitude, depth_km, gap, rms, nst, sig, net, mag_type, event_type, alert, tsunami"
+
+REPAIR_EVENT_STORE_SQL = f"""WITH {EVENT_ROWS_CTES},
+true_rows AS (
+  SELECT {_FIELDS} FROM event_rows WHERE event_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+),
+same AS (SELECT event_id FROM (SELECT {_FIELDS} FROM true_rows INTERSECT SELECT {_FIELDS} FROM event_store)),
+held AS (SELECT event_id, count(*) AS held FROM event_store GROUP BY event_id)
+SELECT {_FIELDS}, CASE WHEN held IS NULL THEN 'inserted'
+    WHEN held = 1 AND event_id IN (SELECT event_id FROM same) THEN 'kept' ELSE 'updated' END AS action
+FROM true_rows LEFT JOIN held USING (event_id)
+UNION ALL SELECT {_FIELDS}, 'unmatched' FROM event_store WHERE event_id NOT IN (SELECT event_id FROM true_rows)"""
+
+EVENT_VERSION_HISTORY_SQL = f"""WITH {PARSED_EVENTS_CTES},
+ordered AS (
+  SELECT *, row({_STATE}) AS state, row_number() OVER arrival AS number, lag(row({_STATE})) OVER arrival AS previous,
+    count(*) OVER (PARTITION BY event_id) AS total
+  FROM parsed WHERE event_id IS NOT NULL WINDOW arrival AS (PARTITION BY event_id ORDER BY "timestamp", "partition", "offset")
+),
+opened AS (SELECT * FROM ordered WHERE number = 1 OR state IS DISTINCT FROM previous)
+SELECT event_id, row_number() OVER versions AS version, "timestamp" AS valid_from, lead("timestamp") OVER versions AS valid_to,
+  coalesce(lead(number) OVER versions, total + 1) - number AS messages, event_type, mag, depth_km, sig, place
+FROM opened WINDOW versions AS (PARTITION BY event_id ORDER BY number)"""
+
+MAP_TILES_SQL = f"""WITH {DEDUP_CLEAN_CTES},
+placed AS (
+  SELECT event_id, mag, longitude, radians(greatest(-85.0511, least(85.0511, latitude))) AS p, CAST(z AS INTEGER) AS zoom, 2 ** z AS n
+  FROM dedup_clean, range(9) AS t(z) WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+tiles AS (
+  SELECT event_id, mag, zoom, CAST(greatest(0, least(n - 1, floor(n * (longitude + 180) / 360))) AS INTEGER) AS x,
+    CAST(greatest(0, least(n - 1, floor(n * (1 - ln(tan(p) + 1 / cos(p)) / pi()) / 2))) AS INTEGER) AS y
+  FROM placed
+)
+SELECT zoom, x, y, count(*) AS events, max(mag) AS max_mag, min_by(event_id, (-mag, event_id)) AS top_event_id
+FROM tiles GROUP BY zoom, x, y"""

@@ -27,12 +27,15 @@ _log = logging.getLogger(__name__)
 # Fixed clock of the stand-in prediction rows.
 FIXED_PREDICTED_AT = "2026-11-01 00:00:00"
 RELOAD_ROWS = 100
+# The features that are measured rather than derived from the magnitude.
+RAW_FEATURES = [name for name in mm.FEATURES if name != "sig"]
 
 
 def paths(spark: SparkSession, source_dir: str) -> dict[str, str]:
     """Where the model of the log as it is now is kept, and its predictions and split sizes."""
     return {
         "model": derived_dir(spark, source_dir, "magnitude_model"),
+        "without_sig": derived_dir(spark, source_dir, "magnitude_model_without_sig"),
         "predictions": derived_dir(spark, source_dir, "magnitude_predictions"),
         "sizes": derived_dir(spark, source_dir, "magnitude_split_sizes"),
     }
@@ -110,6 +113,28 @@ def magnitude_model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def magnitude_without_sig(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test events with the magnitudes that two models predict: the full one, and one that doesn't know ``sig``.
+
+    The significance score is derived from the magnitude, so the full model
+    can't judge events without one.  The other model is saved for that.
+    """
+    places = ensure_trained(spark, source_dir)
+    rows = model_input(spark, source_dir)
+    model = mm.fit_magnitude_model(rows.where(F.col("side") == "train"), features=RAW_FEATURES)
+    mm.save_model(model, places["without_sig"])
+    test = rows.where(F.col("side") == "test").select("event_id", mm.LABEL, *mm.FEATURES)
+    predicted = lambda of, name: mm.predict_magnitude(of, test).select("event_id", F.col(mm.LABEL).alias("actual_mag"), F.col("prediction").alias(name))
+    both = predicted(mm.load_model(places["model"]), "predicted_with_sig").join(
+        predicted(model, "predicted_without_sig").drop("actual_mag"), "event_id"
+    )
+    compared = write_version(both, derived_dir(spark, source_dir, "magnitude_comparison"))
+    for name in ("predicted_with_sig", "predicted_without_sig"):
+        found = mm.regression_metrics(compared.select("actual_mag", F.col(name).alias("predicted_mag"))).first()
+        _log.info("%s: rmse %s r2 %s mae %s", name, found["rmse"], found["r2"], found["mae"])
+    return compared
+
+
 def feature_importances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Importance of each of the eight features in the saved model, largest first."""
     places = ensure_trained(spark, source_dir)

@@ -11,20 +11,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quakespark.config import output_dir, use_utc
+from quakespark.models import magnitude
+from quakespark.operators.clean import clean_events, event_table_rows, impute_defaults, is_earthquake
 from quakespark.operators.parse import parse_events
-from quakespark.plans import inputs
+from quakespark.plans import inputs, model_jobs, table_jobs
 from quakespark.plans.inputs import PARSED_EVENTS_CTES, round_sql, table_path
-from quakespark.schemas import ALERT_FIELDS, ALERT_KEY, REGION_STATS_FIELDS, REGION_STATS_KEY
+from quakespark.schemas import (
+    ALERT_FIELDS,
+    ALERT_KEY,
+    ARRIVAL_ORDER,
+    EVENT_TABLE_KEY,
+    EVENT_TABLE_LAYOUT,
+    REGION_STATS_FIELDS,
+    REGION_STATS_KEY,
+    WAVEFORM_SCHEMA,
+)
 from quakespark.sources.follow import stream_dir
-from quakespark.sources.log import read_log_stream
-from quakespark.sources.store import read_table, table_exists
+from quakespark.sources.log import read_file_stream, read_log_stream
+from quakespark.sources.store import create_text, path_exists, read_table, read_text, table_exists, upsert
 from quakespark.streaming import dedup, sinks, windows
 from quakespark.streaming.alerts import alerts
 from quakespark.streaming.events import STREAM_EVENT_COLUMNS, stream_events
+from quakespark.streaming.recordings import trigger_recordings
 
 
 # Largest number of log files one micro-batch takes, so a long backlog is read in bounded batches.
 LOG_FILES_PER_BATCH = 1000
+# Messages from then on reach a new events table as a stream, earlier ones in one batch.
+CUT_OVER = "2026-10-30 00:00:00"
 WINDOW_STATS = (
     "window_start timestamp, window_end timestamp, depth_band string, event_count bigint, max_mag double, "
     "avg_mag double, avg_depth double, tsunami_count bigint"
@@ -46,9 +60,10 @@ def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return parse_events(log)
 
 
-def _place(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Where the stream ``name`` keeps its output and checkpoint, until a known log file changes."""
-    return stream_dir(spark, table_path(source_dir, "quake_log"), output_dir(spark, source_dir, f"streams/{name}"))
+def _place(spark: SparkSession, source_dir: str, name: str, *others: str) -> str:
+    """Where the stream ``name`` keeps its output and checkpoint, until a known file of the log or the ``others`` changes."""
+    sources = [table_path(source_dir, table) for table in ("quake_log", *others)]
+    return stream_dir(spark, sources, output_dir(spark, source_dir, f"streams/{name}"))
 
 
 def _bounds(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,6 +174,56 @@ def live_streams(spark: SparkSession, source_dir: str) -> DataFrame:
     return days[0].unionByName(days[1]).unionByName(days[2])
 
 
+def backfill_then_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the log's history into a new events table in one batch, and stream all later messages into it.
+
+    Returns each stored key with the message that gave its row, and which
+    side took that message.  The stream starts once the backfill is stored.
+    """
+    place = _place(spark, source_dir, "backfill")
+    table, checkpoint = f"{place}/table", f"{place}/checkpoint"
+
+    def load(messages: DataFrame, phase: str) -> None:
+        rows = event_table_rows(clean_events(messages, ARRIVAL_ORDER), table_jobs.LOAD_DATE, ARRIVAL_ORDER)
+        upsert(spark, rows.withColumn("phase", F.lit(phase)), table, EVENT_TABLE_KEY, ARRIVAL_ORDER, EVENT_TABLE_LAYOUT)
+
+    history = F.col("timestamp") < F.lit(CUT_OVER).cast("timestamp")
+    if not path_exists(spark, checkpoint):
+        load(inputs.parsed(spark, source_dir).where(history), "backfill")
+    later = _messages(spark, source_dir).where(~history)
+    sinks.await_streams([sinks.start_batches(later, lambda batch: load(batch, "stream"), checkpoint)])
+    return read_table(spark, table, EVENT_TABLE_KEY).select(*EVENT_TABLE_KEY, "sig", "offset", "phase")
+
+
+def stream_trigger_recordings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each waveform trigger with the station packets that arrive within an hour of it, joined as streams."""
+    place = _place(spark, source_dir, "recordings", "waveform_samples")
+    packets = read_file_stream(spark, table_path(source_dir, "waveform_samples"), WAVEFORM_SCHEMA, LOG_FILES_PER_BATCH)
+    pairs = trigger_recordings(_messages(spark, source_dir), packets)
+    sinks.await_streams([sinks.start_file_sink(pairs, f"{place}/pairs", f"{place}/checkpoint")])
+    return spark.read.schema(pairs.schema).parquet(f"{place}/pairs")
+
+
+def stream_magnitude_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every streamed earthquake with the magnitude that the saved model estimates from its raw measurements.
+
+    The stream keeps to the model that was saved when it first started.
+    """
+    place = _place(spark, source_dir, "scores")
+    if not path_exists(spark, f"{place}/model"):
+        saved = model_jobs.paths(spark, source_dir)["without_sig"]
+        if not path_exists(spark, f"{saved}/metadata"):
+            model_jobs.magnitude_without_sig(spark, source_dir)
+        create_text(spark, f"{place}/model", saved)
+    model = magnitude.load_model(read_text(spark, f"{place}/model"))
+    located = [F.col(c).isNotNull() for c in ("latitude", "longitude", "depth_km")]
+    earthquakes = _messages(spark, source_dir).where(is_earthquake() & located[0] & located[1] & located[2])
+    rows = impute_defaults(earthquakes).select("offset", "event_id", "mag", *model_jobs.RAW_FEATURES)
+    scored = magnitude.predict_magnitude(model, rows).select("offset", "event_id", "mag", F.col("prediction").alias("predicted_mag"))
+    sinks.await_streams([sinks.start_file_sink(scored, f"{place}/scores", f"{place}/checkpoint")])
+    return spark.read.schema(scored.schema).parquet(f"{place}/scores")
+
+
 # Expected-result SQL (DuckDB dialect over quake_log), used to test the jobs above.
 _R = round_sql
 _STREAM_CTES = f"""{PARSED_EVENTS_CTES},
@@ -240,3 +305,21 @@ LIVE_STREAMS_SQL = f"""WITH {STORED_ALERTS_CTES}, {_REGION_STATS_CTES}
 SELECT 'alerts' AS sink, alert_date AS day, count(*) AS row_count, max(mag) AS max_mag FROM stored_alerts GROUP BY alert_date
 UNION ALL SELECT 'region_stats', stat_date, count(*), max(max_mag) FROM region_stats GROUP BY stat_date
 UNION ALL SELECT 'monitor', CAST(event_ts AS DATE), count(*), max(mag) FROM stream GROUP BY CAST(event_ts AS DATE)"""
+
+
+BACKFILL_THEN_STREAM_SQL = f"""WITH {table_jobs.EVENT_ROWS_CTES}
+SELECT depth_band, event_date, mag, event_id, sig, "offset",
+  CASE WHEN "timestamp" < TIMESTAMP '{CUT_OVER}' THEN 'backfill' ELSE 'stream' END AS phase
+FROM event_rows QUALIFY row_number() OVER (PARTITION BY depth_band, event_date, mag, event_id
+                                          ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1"""
+
+STREAM_TRIGGER_RECORDINGS_SQL = f"""WITH {PARSED_EVENTS_CTES},
+packets AS (
+  SELECT DISTINCT packet_id, event_id, station_id, received_at,
+    greatest(CASE WHEN NOT isnan(bhz) THEN abs(bhz) END, CASE WHEN NOT isnan(bhn) THEN abs(bhn) END,
+             CASE WHEN NOT isnan(bhe) THEN abs(bhe) END) AS peak_amplitude
+  FROM waveform_samples
+)
+SELECT "offset", packet_id, p.event_id, station_id, mag, "timestamp" AS triggered_at, received_at, peak_amplitude
+FROM parsed p JOIN packets w ON p.event_id = w.event_id AND abs(epoch_us("timestamp") - epoch_us(received_at)) <= 3600000000
+WHERE event_type = 'earthquake' AND mag >= 2.5"""

@@ -43,14 +43,14 @@ def read_batches(spark: SparkSession, batches: list[str], schema: StructType) ->
     return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
 
 
-def stream_dir(spark: SparkSession, source: str, root: str) -> str:
-    """The folder under ``root`` where a stream over ``source`` keeps its output and checkpoint.
+def stream_dir(spark: SparkSession, sources: list[str], root: str) -> str:
+    """The folder under ``root`` where a stream over ``sources`` keeps its output and checkpoint.
 
     Spark's file stream knows files by name and so misses what changes
     within one.  The folder stays the same while files are only added; once
     a known file has changed or is gone, the stream starts again in a new one.
     """
-    files = input_files(spark, source)
+    files = {key: path for source in sources for key, path in input_files(spark, source).items()}
     for name in sorted(list_names(spark, root), reverse=True):
         lists = f"{root}/{name}/files"
         known = {key for part in list_names(spark, lists) for key in read_text(spark, f"{lists}/{part}").splitlines()}

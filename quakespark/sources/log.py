@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quakespark.functions import utf8
 from quakespark.schemas import LOG_SCHEMA
@@ -68,7 +69,12 @@ def read_log_stream(
     beside the stream's checkpoint.
     """
     start = F.lit(True) if latest_from is None else _after_end(spark, path, latest_from)
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    return read_file_stream(spark, path, LOG_SCHEMA, max_files_per_trigger).where(start)
+
+
+def read_file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded read of a table kept as Parquet files, in a folder or as a single file."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     jvm = spark.sparkContext._jvm
@@ -77,7 +83,7 @@ def read_log_stream(
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         reader = reader.option("pathGlobFilter", hpath.getName())
         path = hpath.getParent().toString()
-    return reader.parquet(path).where(start)
+    return reader.parquet(path)
 
 
 def read_kafka_log_stream(

@@ -9,6 +9,8 @@ from it after a stop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,6 +96,12 @@ def start_file_sink(rows: DataFrame, path: str, checkpoint: str, available_now:
     return _trigger(writer, None, available_now).outputMode("append").start()
 
 
+def start_batches(rows: DataFrame, write: Callable[[DataFrame], None], checkpoint: str) -> StreamingQuery:
+    """Hand every micro-batch of what has arrived to ``write``, which must change nothing when given one again."""
+    writer = rows.writeStream.foreachBatch(lambda batch, _: write(batch)).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
 def start_clean_sink(
     log: DataFrame, path: str, checkpoint: str, trigger: str | None = TRIGGER, available_now: bool = False
 ) -> StreamingQuery:
