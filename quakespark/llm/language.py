@@ -24,8 +24,8 @@ from quakespark.llm.texts import arrow_schema, as_bytes, id_and_text, id_and_tex
 UNDETERMINED = "und"
 TRAINING_DOCS = 20_000
 LENGTHS = (5, 4, 3, 2, 1)
-WORDS_PER_LANGUAGE = 30_000
-GRAMS_PER_LANGUAGE = 30_000
+#: Size of the model: words, and n-grams of all lengths, that it keeps for each language.
+WORDS, GRAMS = 30_000, 30_000
 REMEMBERED_WORDS = 300_000
 LETTER = regex.compile(r"\p{L}")
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}'’]*")
@@ -78,8 +78,11 @@ class Model(dict):
         return self.languages[best], float(share[best] / share.sum())
 
 
-def learn(docs: DataFrame, limit: int = TRAINING_DOCS) -> Model:
-    """A model from `text` and `lang` of at most `limit` documents that have both."""
+def learn(docs: DataFrame, limit: int = TRAINING_DOCS, words_kept: int = WORDS, grams_kept: int = GRAMS) -> Model:
+    """A model from `text` and `lang` of at most `limit` documents that have both.
+
+    It keeps the `words_kept` most frequent words and the `grams_kept` most frequent n-grams of each language, which
+    bounds what every executor holds. Rarer words are scored by their n-grams."""
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     chosen = training_rows(labelled.select(F.col("doc_id").cast("long").alias("doc_id")).distinct(), limit)
     sample = labelled.select(*id_and_text_columns(), "lang").join(chosen, "doc_id")
@@ -107,7 +110,7 @@ def learn(docs: DataFrame, limit: int = TRAINING_DOCS) -> Model:
     # The most frequent units of each language, so that the model's size is bounded.
     kept = None
     for lang in languages:
-        for units, size in (("unit = 0", WORDS_PER_LANGUAGE), ("unit > 0", GRAMS_PER_LANGUAGE)):
+        for units, size in (("unit = 0", words_kept), ("unit > 0", grams_kept)):
             top = counts.where((F.col("lang") == lang) & F.expr(units) & (F.col("count") > 1)).orderBy(F.desc("count"), "unit", "gram").limit(size)
             kept = top if kept is None else kept.unionByName(top)
     tables: dict[int, dict[str, int]] = {unit: {} for unit in (0, *LENGTHS)}
@@ -133,7 +136,8 @@ _loaded: dict[str, Model] = {}
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """`doc_id`, `lang_pred` and `score` (0 to 1) of every document. A text that is null or has no letter is
-    `und` with score 0, as is every text if nothing was learned."""
+    `und` with score 0, as is every text if nothing was learned. Of equally likely languages the first by name is
+    taken; repeated rows get the same result."""
     data = docs.sparkSession.sparkContext.broadcast(pickle.dumps((model.languages, model.tables, model.logs)))
     name = uuid.uuid4().hex
 

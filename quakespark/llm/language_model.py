@@ -91,6 +91,28 @@ def _bounds(shards: int) -> np.ndarray:
     return np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
 
 
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """The answers of one shard to the chunks that sent it their hashes, and its summary."""
+    hashes = [np.frombuffer(h, np.uint64) for h in rows["hashes"]]
+    counts = [np.frombuffer(zstandard.decompress(c), "<u4") for c in rows["counts"]]
+    distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    role = np.repeat(rows["role"].to_numpy(), [len(h) for h in hashes])
+    every = np.concatenate(counts)
+    # A chunk's own counts fit 32 bits, totals of a large corpus don't.
+    kept, deleted = (np.bincount(place[role == r], every[role == r], len(distinct)).astype("<i8") for r in (COUNTED, DELETED))
+    total = kept + deleted
+    back, at = [], 0
+    for own, of_role in zip(hashes, rows["role"]):
+        here = place[at : at + len(own)]
+        at += len(own)
+        found = np.concatenate([total[here], kept[here]]) if of_role == DELETED else total[here]
+        back.append(zstandard.compress(found.tobytes(), 1))
+    shard = int(rows["shard"].iloc[0])
+    answers = pd.DataFrame({"chunk": rows["chunk"], "shard": shard, "counts": back, "known": 0})
+    summary = pd.DataFrame({"chunk": [None], "shard": [shard], "counts": [b""], "known": [int((total > 0).sum())]})
+    return pd.concat([answers.astype({"chunk": "Int64"}), summary.astype({"chunk": "Int64"})])
+
+
 def _counts(chunks: DataFrame, shards: int) -> DataFrame:
     """For each `chunk` and `shard`, `counts` of its distinct hashes in training texts, in their order; in deleted
     chunks followed by the counts without deleted texts. Rows without a chunk hold a shard's number of distinct
@@ -111,26 +133,7 @@ def _counts(chunks: DataFrame, shards: int) -> DataFrame:
                         "hashes": [o[0] for o in own], "counts": [o[1] for o in own],
                     }, schema=schema)
 
-    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = [np.frombuffer(h, np.uint64) for h in rows["hashes"]]
-        counts = [np.frombuffer(zstandard.decompress(c), "<u4") for c in rows["counts"]]
-        distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
-        role = np.repeat(rows["role"].to_numpy(), [len(h) for h in hashes])
-        every = np.concatenate(counts)
-        kept, deleted = (np.bincount(place[role == r], every[role == r], len(distinct)).astype("<u4") for r in (COUNTED, DELETED))
-        total = kept + deleted
-        back, at = [], 0
-        for own, of_role in zip(hashes, rows["role"]):
-            here = place[at : at + len(own)]
-            at += len(own)
-            found = np.concatenate([total[here], kept[here]]) if of_role == DELETED else total[here]
-            back.append(zstandard.compress(found.tobytes(), 1))
-        shard = int(rows["shard"].iloc[0])
-        answers = pd.DataFrame({"chunk": rows["chunk"], "shard": shard, "counts": back, "known": 0})
-        summary = pd.DataFrame({"chunk": [None], "shard": [shard], "counts": [b""], "known": [int((total > 0).sum())]})
-        return pd.concat([answers.astype({"chunk": "Int64"}), summary.astype({"chunk": "Int64"})])
-
-    return chunks.mapInArrow(send, ddl).groupBy("shard").applyInPandas(add_up, "chunk long, shard int, counts binary, known long")
+    return chunks.mapInArrow(send, ddl).groupBy("shard").applyInPandas(_add_up, "chunk long, shard int, counts binary, known long")
 
 
 @dataclass(frozen=True)
@@ -157,8 +160,8 @@ def _answered(row: dict, kinds: int = 1) -> Iterator[tuple[np.ndarray, np.ndarra
     found = []
     for kind, hashes in enumerate((tokens.token, tokens.pair)):
         place = np.unique(hashes, return_inverse=True)[1]
-        parts = [np.frombuffer(zstandard.decompress(a["counts"]), "<u4") for a in row["answers"] if a["shard"] % 2 == kind]
-        found.append([np.concatenate([p.reshape(kinds, -1)[k] for p in parts])[place].astype(np.int64) for k in range(kinds)])
+        parts = [np.frombuffer(zstandard.decompress(a["counts"]), "<i8") for a in row["answers"] if a["shard"] % 2 == kind]
+        found.append([np.concatenate([p.reshape(kinds, -1)[k] for p in parts])[place] for k in range(kinds)])
     for token, pair in zip(*found):
         yield token, np.roll(token, 1), pair, tokens.ends
 

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakespark.llm.cuckoo import CuckooFilter, build
@@ -24,9 +25,9 @@ from quakespark.llm.texts import arrow_schema, as_bytes, id_and_text, materializ
 SPACES = b" \t\n\r\x0b\x0c"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 MIN_CHARS = 20
-SHARDS = 256
-#: Filters of more bytes in all are not sent to every executor; the exact tables then do the whole work.
-MAX_FILTER_BYTES = 64 << 20
+#: Repeated keys that a shard's filter is first made for, and filters that executors hold at once, in bytes.
+SHARD_KEYS = 200_000
+FILTER_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,7 @@ class LineIndex:
     references: DataFrame  # key, doc_id: one row for each document and key in it
     counts: DataFrame  # key, n_docs, keeper (largest document id)
     filters: DataFrame  # shard, held: the cuckoo filter of the shard's repeated keys
+    shards: int
     min_docs: int
 
 
@@ -69,15 +71,15 @@ def _hashes(keys: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(bytes(k[:8]) for k in keys), np.uint64)
 
 
-def _shard():
-    return F.conv(F.hex(F.substring("key", 9, 2)), 16, 10).cast("int") % SHARDS
+def _shard(shards: int) -> Column:
+    return F.conv(F.hex(F.substring("key", 9, 2)), 16, 10).cast("int") % shards
 
 
-def _filters(repeated: DataFrame) -> DataFrame:
+def _filters(repeated: DataFrame, shards: int) -> DataFrame:
     def one(shard: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"shard": shard["shard"][:1], "held": [build(_hashes(shard["key"])).dump()]})
 
-    return repeated.select(_shard().alias("shard"), "key").groupBy("shard").applyInPandas(one, "shard int, held binary")
+    return repeated.select(_shard(shards).alias("shard"), "key").groupBy("shard").applyInPandas(one, "shard int, held binary")
 
 
 def _changed_filters(index: LineIndex, counts: DataFrame, changed: DataFrame) -> DataFrame:
@@ -94,19 +96,23 @@ def _changed_filters(index: LineIndex, counts: DataFrame, changed: DataFrame) ->
         fits = held.insert(_hashes(keys.loc[keys["is"], "key"]))
         return pd.DataFrame({"shard": [shard], "held": [held.dump()], "full": [not fits]})
 
-    moved = moved.select(_shard().alias("shard"), "key", "is")
+    moved = moved.select(_shard(index.shards).alias("shard"), "key", "is")
     updated = materialize(index.filters.groupBy("shard").cogroup(moved.groupBy("shard")).applyInPandas(update, "shard int, held binary, full boolean"))
     # A filter that has become too small is built anew from the exact counts.
     full = updated.where("full").select("shard")
-    rebuilt = _filters(counts.where(F.col("n_docs") >= index.min_docs).join(full, _shard() == full["shard"], "left_semi"))
+    rebuilt = _filters(counts.where(F.col("n_docs") >= index.min_docs).join(full, _shard(index.shards) == full["shard"], "left_semi"), index.shards)
     return updated.where("NOT full").select("shard", "held").unionByName(rebuilt)
 
 
 def new_index(docs: DataFrame, min_docs: int = 3, min_chars: int = MIN_CHARS) -> LineIndex:
-    """The index of a first set of documents. Lines found in `min_docs` documents or more are repeated."""
+    """The index of a first set of documents. Lines found in `min_docs` documents or more are repeated.
+
+    There are as many shards as this set's repeated keys need. Filters grow with documents that are added later."""
     references = materialize(line_references(docs, min_chars))
     counts = materialize(_counted(references))
-    return LineIndex(references, counts, materialize(_filters(counts.where(F.col("n_docs") >= min_docs))), min_docs)
+    repeated = counts.where(F.col("n_docs") >= min_docs)
+    shards = repeated.count() // SHARD_KEYS + 1
+    return LineIndex(references, counts, materialize(_filters(repeated, shards)), shards, min_docs)
 
 
 def insert(index: LineIndex, docs: DataFrame, min_chars: int = MIN_CHARS) -> LineIndex:
@@ -115,7 +121,7 @@ def insert(index: LineIndex, docs: DataFrame, min_chars: int = MIN_CHARS) -> Lin
     both = index.counts.unionByName(_counted(added)).groupBy("key")
     counts = materialize(both.agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper")))
     filters = _changed_filters(index, counts, added.select("key").distinct())
-    return LineIndex(materialize(index.references.unionByName(added)), counts, materialize(filters), index.min_docs)
+    return LineIndex(materialize(index.references.unionByName(added)), counts, materialize(filters), index.shards, index.min_docs)
 
 
 def remove(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
@@ -125,29 +131,42 @@ def remove(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     references = materialize(index.references.join(gone, "doc_id", "left_anti").select("key", "doc_id"))
     recounted = _counted(references.join(changed, "key", "left_semi"))
     counts = materialize(index.counts.join(changed, "key", "left_anti").unionByName(recounted))
-    return LineIndex(references, counts, materialize(_changed_filters(index, counts, changed)), index.min_docs)
+    return LineIndex(references, counts, materialize(_changed_filters(index, counts, changed)), index.shards, index.min_docs)
 
 
 def _maybe_repeated(index: LineIndex) -> DataFrame:
-    """The references whose key passes the filters: all of repeated keys and few others."""
-    size = index.filters.agg(F.sum(F.length("held"))).first()[0] or 0
-    if size > MAX_FILTER_BYTES:
-        return index.references
-    held = index.references.sparkSession.sparkContext.broadcast({r.shard: r.held for r in index.filters.collect()})
+    """The references whose key passes the filters: all of repeated keys and few others. Filters that are too large
+    to be held at once are applied in turn, each to the references of its shards."""
+    sizes = index.filters.select("shard", F.length("held").alias("size")).orderBy("shard").collect()
+    passes: list[list[int]] = []
+    room = 0
+    for shard, size in sizes:
+        if size > room:
+            passes.append([])
+            room = FILTER_BYTES
+        passes[-1].append(shard)
+        room -= size
+    found = [_passing(index.filters, index.references.where(_shard(index.shards).isin(own)), own, index.shards) for own in passes]
+    return reduce(DataFrame.unionByName, found, index.references.limit(0))
+
+
+def _passing(filters: DataFrame, references: DataFrame, shards: list[int], count: int) -> DataFrame:
+    """Those of the references, all of the given `shards` out of `count`, whose key is in its shard's filter."""
+    own = filters.where(F.col("shard").isin(shards)).collect()
+    held = references.sparkSession.sparkContext.broadcast({row.shard: row.held for row in own})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = {shard: CuckooFilter.load(bytes(data)) for shard, data in held.value.items()}
+        loaded = {shard: CuckooFilter.load(bytes(data)) for shard, data in held.value.items()}
         for batch in batches:
             keys = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint64).reshape(-1, 2)
-            shards = (keys[:, 1] & np.uint64(0xFFFF)).astype(np.uint16).byteswap() % SHARDS
+            shard = (keys[:, 1] & np.uint64(0xFFFF)).astype(np.uint16).byteswap().astype(np.int64) % count
             found = np.zeros(len(keys), bool)
-            order = np.argsort(shards, kind="stable")
-            for own in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-                if len(own) and (held_here := filters.get(int(shards[own[0]]))):
-                    found[own] = held_here.contains(keys[own, 0])
+            order = np.argsort(shard, kind="stable")
+            for here in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []:
+                found[here] = loaded[int(shard[here[0]])].contains(keys[here, 0])
             yield batch.filter(pa.array(found))
 
-    return index.references.mapInArrow(run, index.references.schema)
+    return references.mapInArrow(run, references.schema)
 
 
 def drop_lines(docs: DataFrame, index: LineIndex, min_chars: int = MIN_CHARS) -> DataFrame:

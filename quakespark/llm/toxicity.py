@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from quakespark.llm.texts import arrow_schema, as_bytes, id_and_text_columns, map_texts, slices, training_rows, with_rest
 
 TRAINING_DOCS = 20_000
-MAX_ENTRIES = 5_000
+#: Toxic documents that an entry must occur in.
+LEAST_DOCS = 3
 PREFIXES = range(3, 8)
 #: Cyrillic and Greek letters, digits and signs that are written for the Latin letter in the second row.
 HOMOGLYPHS = str.maketrans("аеорсухіѕјԁһαερονικτυ013457@$", "aeopcyxisjdhaeponiktuoieastas")
@@ -117,13 +118,13 @@ def learn(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> Lex
         counts.unpersist()
         return Lexicon({})
     odds = F.log((F.col("toxic") + 0.5) / (size.toxic + 1)) - F.log((F.col("clean") + 0.5) / (size.clean + 1))
-    frequent = counts.where((F.col("entry") != "") & (F.col("toxic") >= max(3, size.toxic // 100))).withColumn("weight", odds)
+    frequent = counts.where((F.col("entry") != "") & (F.col("toxic") >= LEAST_DOCS)).withColumn("weight", odds)
     # Ten times likelier in toxic texts, by the estimate less one standard error.
     sure = F.col("weight") - F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5)) > math.log(10)
-    best = frequent.where(sure).orderBy(F.desc(F.col("weight") * F.log1p("toxic")), "entry").limit(MAX_ENTRIES).collect()
+    best = frequent.where(sure).collect()  # no more than `limit` documents hold
     counts.unpersist()
     weights: dict[str, float] = {}
-    for row in sorted(best, key=lambda r: len(r.entry)):
+    for row in sorted(best, key=lambda r: (len(r.entry), r.entry)):
         # A longer beginning adds nothing to a shorter one that is as telling.
         if not any(row.entry[:n] in weights for n in range(2, len(row.entry))):
             weights[row.entry] = row.weight
@@ -134,7 +135,7 @@ def learn(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> Lex
             yield counted((toxic, {phrase for _, phrase in lexicon.matches(text)}) for toxic, text in texts(part))
 
     harmless = totals(sample.mapInArrow(phrases, "entry string, toxic long, clean long")).where("clean >= 3 AND clean > 4 * toxic")
-    lexicon.exceptions = {row.entry for row in harmless.orderBy(F.desc("clean"), "entry").limit(MAX_ENTRIES).collect()}
+    lexicon.exceptions = {row.entry for row in harmless.collect()}
 
     def densities(part: pa.RecordBatch) -> dict:
         return {"toxic": part.column("toxic"), "density": [lexicon.density(t.decode("utf-8", "replace")) for t in as_bytes(part.column("text"))]}

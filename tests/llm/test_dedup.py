@@ -203,7 +203,10 @@ def cleaned_lines(rows, indexed=None) -> Counter:
     return want
 
 
-def test_repeated_lines(docs, rows):
+@pytest.mark.parametrize("shard_keys, filter_bytes", [(200_000, 64 << 20), (3, 1)])
+def test_repeated_lines(docs, rows, monkeypatch, shard_keys, filter_bytes):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", shard_keys)
+    monkeypatch.setattr(line_dedup, "FILTER_BYTES", filter_bytes)
     got = bag(line_dedup.drop_lines(docs, line_dedup.new_index(docs)), "doc_id", "text", "n_lines", "n_dropped")
     assert got == cleaned_lines(rows)
     assert any(dropped for *_, dropped in got)
