@@ -84,7 +84,8 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality statistics of each document and whether it survives line-first cleaning."""
-    return quality.clean_lines(read_documents(spark, folder), with_text=False)
+    docs = read_documents(spark, folder)
+    return quality.clean_lines(docs, with_text=False, notices=quality.learn_notices(docs))
 
 
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
