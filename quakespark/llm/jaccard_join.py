@@ -72,7 +72,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH,
     nodes = materialize(linkable.groupBy("node", "n_shingles").agg(F.min(F.struct("doc_id", "copy")).alias("one")))
     members = materialize(in_blocks(materialize(nodes.join(clusters, "node")), block_shingles))
     wanted = members.select("node", "cluster", "blocks", F.col("one.doc_id").alias("doc_id"), F.col("one.copy").alias("copy"))
-    texts = materialize(id_and_text(docs).withColumn("copy", F.xxhash64("text")).join(wanted.hint("merge"), ["doc_id", "copy"]).dropDuplicates(["node"]))
+    texts = materialize(id_and_text(docs).withColumn("copy", F.xxhash64("text")).join(wanted.hint("shuffle_hash"), ["doc_id", "copy"]).dropDuplicates(["node"]))
     links = links_in_clusters(texts, percent, width)
 
     group = nodes.join(components(links), "node", "left").select("node", F.coalesce("component", "node").alias("group"), F.col("one.doc_id").alias("first"))

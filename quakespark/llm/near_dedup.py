@@ -256,8 +256,8 @@ def near_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = B
     classes = materialize(found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same, "n_shingles", "signature").agg(F.min("doc_id").alias("node")))
     clusters = components(_index_links(classes.select("node", "signature"))).withColumnRenamed("component", "cluster")
     members = materialize(in_blocks(materialize(classes.join(clusters, "node").select("node", "cluster", "n_shingles")), block_shingles))
-    # Only texts that share an index key with another are needed again. These may be a large share of all.
-    texts = materialize(id_and_text(docs).withColumnRenamed("doc_id", "node").join(members.hint("merge"), "node").dropDuplicates(["node"]))
+    # Only texts that share an index key with another are needed again. These may be a large share of all; texts pass the join unsorted.
+    texts = materialize(id_and_text(docs).withColumnRenamed("doc_id", "node").join(members.hint("shuffle_hash"), "node").dropDuplicates(["node"]))
     links = links_in_clusters(texts, percent, width)
 
     named = classes.join(components(links), "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
