@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quakespark.llm.components import components
 from quakespark.llm.hashing import mix, pair_hashes, powers, word_bounds, word_hashes
+from quakespark.llm.prefilter import listed
 from quakespark.llm.signature_tree import similar_links
 from quakespark.llm.texts import arrow_schema, flat, id_and_text, materialize, slices
 
@@ -29,7 +30,7 @@ CHUNKS, CHUNK = 14, 8
 PERCENT = 80
 #: Shingles and texts compared in one task; larger clusters are compared in blocks of about this size.
 BLOCK_SHINGLES, BLOCK_TEXTS = 2_000_000, 5_000
-SLICE = 2 << 20
+SLICE = 1 << 20
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 2**63, CHUNKS * CHUNK).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _WEIGHTS = _rng.integers(0, 2**63, (CHUNKS, CHUNK)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -256,8 +257,9 @@ def near_groups(docs: DataFrame, percent: int = PERCENT, block_shingles: int = B
     classes = materialize(found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same, "n_shingles", "signature").agg(F.min("doc_id").alias("node")))
     clusters = components(_index_links(classes.select("node", "signature"))).withColumnRenamed("component", "cluster")
     members = materialize(in_blocks(materialize(classes.join(clusters, "node").select("node", "cluster", "n_shingles")), block_shingles))
-    # Only texts that share an index key with another are needed again. These may be a large share of all; texts pass the join unsorted.
-    texts = materialize(id_and_text(docs).withColumnRenamed("doc_id", "node").join(members.hint("shuffle_hash"), "node").dropDuplicates(["node"]))
+    # Only texts that share an index key with another are needed again.
+    some = id_and_text(docs).where(listed(members.select(F.xxhash64("node").alias("node")), F.xxhash64("doc_id")))
+    texts = materialize(some.withColumnRenamed("doc_id", "node").join(members, "node").dropDuplicates(["node"]))
     links = links_in_clusters(texts, percent, width)
 
     named = classes.join(components(links), "node", "left").select(*same, F.coalesce("component", "node").alias("component"))

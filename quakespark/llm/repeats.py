@@ -37,7 +37,7 @@ ANCHOR = 24
 CELL = 92
 #: The same for strings of words: the shortest passage of over 50 words.
 WORDS, WORD_ANCHOR, WORD_CELL = 51, 6, 12
-SLICE = 2 << 20
+SLICE = 1 << 20
 _PLACE_BITS = np.uint64(32)
 _INVERSE = pow(BASE, -1, 2**64)
 _STEP = np.uint64(0x9FB21C651E98DF25)
