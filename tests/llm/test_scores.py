@@ -57,6 +57,19 @@ def test_menus_and_notices_in_any_language(spark):
     assert all(found[i].kept for i in range(70))
 
 
+def test_any_number_of_notices(spark):
+    # Invented notices, each in ten pages of its own, among 1.2 million that no page has.
+    rng = random.Random(9)
+    notices = [f"{sentence(rng, 5)} {i}" for i in range(30)]
+    prose = [sentence(rng, 60) for _ in range(300)]
+    docs = spark.createDataFrame([(i, f"{text}\n{notices[i % 30]}") for i, text in enumerate(prose)], "doc_id long, text string")
+    learned = quality.learn_notices(docs)
+    assert {r.line for r in learned.collect()} == {quality.line_hash(n.encode().split()) for n in notices}
+    others = spark.range(1_200_000).select(F.xxhash64("id").alias("line"))
+    found = quality.clean_lines(docs, notices=others.unionByName(learned)).orderBy("doc_id").collect()
+    assert [r.clean_text for r in found] == prose
+
+
 #: Invented languages, each with words of its own.
 LANGUAGES = {"xa": "lor mip dan tuv keb", "xb": "össa ürin zähl krün", "xc": "quell zorra ñalo pirra"}
 
