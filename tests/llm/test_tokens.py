@@ -24,6 +24,14 @@ def words():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+def test_pieces_merge_alike_alone_and_together():
+    vocabulary = bpe.Vocabulary(tokenizer_file("word_bpe_49k.json"))
+    rng = random.Random(6)
+    found = ["".join(rng.choices("aabeeinorstthéß漢", k=rng.choice([1, 2, 5, 9, 30, 250]))).encode() for _ in range(500)]
+    for count in (0, 1, 500):
+        assert [np.frombuffer(i, "<u4").tolist() for i in vocabulary.merge_all(found[:count])] == [vocabulary.merge(p) for p in found[:count]]
+
+
 def test_random_texts_encode_alike(words):
     encoder = bpe.Encoder(bpe.Vocabulary(tokenizer_file("word_bpe_49k.json")), None)
     rng = random.Random(5)
