@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -272,3 +273,12 @@ def test_empty_tables(no_docs):
     assert jaccard_join.similar_groups(no_docs).count() == 0
     assert line_dedup.drop_lines(no_docs, line_dedup.new_index(no_docs)).count() == 0
     assert repeats.remove_repeats(no_docs).count() == 0
+
+
+def test_memory_of_a_slice_of_cells():
+    data = np.random.default_rng(4).integers(97, 123, repeats.SLICE, np.uint8)
+    tracemalloc.start()
+    repeats.Cells(data, np.array([0, len(data)]), repeats.WIDTH, repeats.CELL)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
