@@ -73,7 +73,8 @@ def magnitude_pipeline(
 
     ``max_memory_mb`` bounds the split statistics gathered per pass; a
     larger budget grows more tree nodes per pass over the data without
-    changing the fitted trees.
+    changing the fitted trees.  Each row's node in each tree is kept between
+    passes, so that no pass walks the trees from their roots again.
     """
     return Pipeline(
         stages=[
@@ -82,6 +83,7 @@ def magnitude_pipeline(
             RandomForestRegressor(
                 featuresCol="features", labelCol=LABEL, predictionCol="prediction",
                 numTrees=num_trees, maxDepth=max_depth, seed=seed, maxMemoryInMB=max_memory_mb,
+                cacheNodeIds=True,
             ),
         ]
     )

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from quakespark.models import magnitude as mm
 from quakespark.models import zones
 from quakespark.plans import model_jobs, zone_jobs
 from tests.conftest import assert_same_rows, duck, scale_dir
@@ -160,3 +161,7 @@ def test_silhouette_of_more_than_ten_thousand_clusters(spark):
     # Only the two points of cluster 0 score: 0.01 apart in squares, and 1 and 0.81 from the next cluster.
     want = ((1 - 0.01 / 1) + (1 - 0.01 / 0.81)) / len(rows)
     assert zones.silhouette(points.repartition(8)).first()["silhouette"] == pytest.approx(want, rel=1e-6)
+
+
+def test_forest_keeps_the_nodes_of_rows_between_passes(spark):
+    assert mm.magnitude_pipeline().getStages()[-1].getCacheNodeIds()
