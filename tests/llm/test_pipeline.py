@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from quakespark.llm import repeats
+from quakespark.llm.texts import materialize
 from tests.llm.conftest import corpus, sentence
 
 
@@ -43,3 +45,35 @@ def test_near_copies_share_shingles_of_five_words(spark, tmp_path):
     texts = [" ".join(words) for words in (first, edited[0], second, edited[1])]
     docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
     assert {row.doc_id for row in corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()} == {1, 2, 3}
+
+
+def _python_steps(plan) -> int:
+    """The most Python steps that one task of a plan runs, each of which has a worker process of its own."""
+    most = 0
+
+    def walk(node) -> int:
+        nonlocal most
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.initialPlan())
+        children = node.children()
+        below = max((walk(children.apply(i)) for i in range(children.size())), default=0)
+        own = below + any(kind in node.nodeName() for kind in ("Python", "Arrow", "Pandas"))
+        most = max(most, own)
+        return 0 if "Exchange" in node.nodeName() else own
+
+    walk(plan)
+    return most
+
+
+def test_tasks_of_passage_removal_have_one_python_worker(spark, tmp_path, monkeypatch):
+    steps = []
+
+    def noted(rows):
+        steps.append(_python_steps(rows._jdf.queryExecution().executedPlan()))
+        return materialize(rows)
+
+    monkeypatch.setattr(corpus_pipeline, "materialize", noted)
+    monkeypatch.setattr(repeats, "materialize", noted)
+    docs = materialize(spark.createDataFrame(corpus(seed=3), "doc_id long, text string"))
+    noted(corpus_pipeline.drop_passages(spark, docs, str(tmp_path)))
+    assert max(steps) == 1
