@@ -242,6 +242,19 @@ def test_repeated_passages(docs, rows, width):
     assert Counter((*row[:4], bytes(row[4])) for row in found) == want
 
 
+def test_repeated_passages_where_many_cells_share_a_core(docs, rows, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 2)
+    test_repeated_passages(docs, rows, 100)
+
+
+def test_strings_at_the_edges_of_a_passage_are_not_listed_one_by_one(spark):
+    # Invented texts that share 1,000 bytes.
+    passage, *others = (sentence(random.Random(i), 400).encode()[:1000].decode(errors="ignore") for i in range(5))
+    texts = [(i, i, f"{others[i]}{passage}{others[i + 2]}") for i in range(2)]
+    found = repeats.repeated_strings(spark.createDataFrame(texts, "row long, doc_id long, text string")).collect()
+    assert len(found) == 2 and all(len(row.spans) < 25 for row in found)
+
+
 @pytest.mark.parametrize("width, cell", [(20, 5), (51, 12)])
 def test_repeated_passages_of_words(docs, rows, width, cell):
     texts = [[(m.start(), m.end(), m[0]) for m in re.finditer(rb"[^ \t\n\r\x0b\x0c]+", (text or "").encode())] for _, text in rows]
